@@ -1,0 +1,110 @@
+"""Parquet tables that are updated bucket by bucket."""
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roadrisk.functions.columns import ColumnOrName
+from roadrisk.sources.folders import Folder
+from roadrisk.sources.scratch import materialize_with
+
+Combine = Callable[[DataFrame], DataFrame]
+
+
+class BucketedTable:
+    """A stored table with one writer, whose updates rewrite only the buckets that they touch.
+
+    An update writes new folders and then publishes a small list of the current folder of every
+    bucket. Nothing is overwritten or deleted, so a stop at any moment leaves the last version
+    whole, and a DataFrame that was read earlier keeps its rows.
+
+    Rows that are merged with each other must agree in `bucket_by`. The number of buckets is fixed
+    by the first write, and defaults to the session's number of shuffle partitions.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        bucket_by: Sequence[ColumnOrName],
+        buckets: int | None = None,
+    ) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._versions = Folder(spark, self._folder.child("_versions"))
+        self._bucket_by = bucket_by
+        wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets: int = self._latest().get("buckets", wanted)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some."""
+        latest = self._latest()
+        if not latest:
+            raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
+        wanted = range(self.buckets) if buckets is None else buckets
+        names = filter(None, (latest["folders"].get(str(bucket)) for bucket in wanted))
+        reader = self._spark.read.schema(StructType.fromJson(latest["schema"]))
+        return reader.parquet(*map(self._folder.child, names))
+
+    def merge(self, updates: DataFrame, combine: Combine) -> list[int]:
+        """Let `combine` reduce the updates together with the stored rows of their buckets.
+
+        Returns the buckets that were rewritten.
+        """
+        return self._update(updates, lambda stored, new: combine(stored.unionByName(new)))
+
+    def upsert(self, updates: DataFrame, key: Sequence[str]) -> list[int]:
+        """Insert rows, replacing the stored ones with the same `key`. Nulls in it count as equal."""
+
+        def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
+            same_key = [stored[name].eqNullSafe(new[name]) for name in key]
+            return stored.join(new, same_key, "left_anti").unionByName(new)
+
+        return self._update(updates, replace_matches)
+
+    def replace(self, rows: DataFrame, buckets: Collection[int] | None = None) -> None:
+        """Make `rows` the whole content of all buckets, or of the given ones, to which they belong."""
+        latest = self._latest()
+        name = f"data-{uuid.uuid4().hex}"
+        target = Folder(self._spark, self._folder.child(name))
+        # Rebalancing gives a small bucket one file, and spreads a large one over many tasks.
+        bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(target.path)
+
+        dropped = set(map(str, range(self.buckets) if buckets is None else buckets))
+        folders = {b: at for b, at in latest.get("folders", {}).items() if b not in dropped}
+        for child in target.names():
+            if child.startswith("bucket="):
+                folders[child.removeprefix("bucket=")] = f"{name}/{child}"
+        version = {
+            "number": latest.get("number", 0) + 1,
+            "buckets": self.buckets,
+            "schema": rows.schema.jsonValue(),
+            "folders": folders,
+        }
+        self._versions.publish_text(f"{version['number']:012d}.json", json.dumps(version))
+
+    def current_folders(self) -> list[str]:
+        """The folders of the latest version. Once older ones have no readers, the rest can go."""
+        return [self._folder.child(name) for name in self._latest().get("folders", {}).values()]
+
+    def _update(
+        self, updates: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> list[int]:
+        updates, touched = materialize_with(updates, F.collect_set(self._bucket()))
+        exists = bool(self._latest())
+        if touched or not exists:
+            nothing = self._spark.read.schema(updates.schema).parquet()
+            self.replace(apply(self.read(touched) if exists else nothing, updates), touched)
+        return sorted(touched)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), self.buckets)
+
+    def _latest(self) -> dict:
+        names = [name for name in self._versions.names() if name.endswith(".json")]
+        return json.loads(self._versions.read_text(names[-1])) if names else {}
