@@ -12,6 +12,9 @@ import pyarrow as pa
 # Searches are worked off in chunks of this many slots, about 32 MB.
 _SLOTS_PER_CHUNK = 2_000_000
 
+# Gives the cost and the tie of the labels of near slots after following arcs to far slots.
+Extend = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def values(table: pa.Table, name: str) -> np.ndarray:
     """A column as an array."""
@@ -81,6 +84,10 @@ class Labels:
         self.cost = np.full(slots, np.inf)
         self.tie = np.zeros(slots, np.int64)
 
+    def equal(self, slots: np.ndarray, cost: np.ndarray, tie: np.ndarray) -> np.ndarray:
+        """Which of the candidates are exactly as good as their slot's label."""
+        return (cost == self.cost[slots]) & (tie == self.tie[slots])
+
     def beaten(self, slots: np.ndarray, cost: np.ndarray, tie: np.ndarray) -> np.ndarray:
         """Which of the candidates are better than their slot's label."""
         held = self.cost[slots]
@@ -102,14 +109,11 @@ class Labels:
         self,
         frontier: np.ndarray,
         fan: Fan,
-        extend: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+        extend: Extend,
         bounds: Callable[[], np.ndarray],
     ) -> None:
-        """Spread labels until none improves. Labels above their search's bound go no further.
-
-        `extend` gives the cost and tie of slots' labels after following one arc each.
-        """
+        """Spread labels until none improves. Labels above their search's bound go no further."""
         while frontier.size:
             frontier = frontier[self.cost[frontier] <= bounds()[frontier // fan.size]]
             parent, arc, reached = fan.expand(frontier)
-            frontier = self.offer(reached, *extend(frontier[parent], arc))
+            frontier = self.offer(reached, *extend(frontier[parent], arc, reached))

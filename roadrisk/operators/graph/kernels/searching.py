@@ -24,8 +24,15 @@ FOUND = pa.schema(
 
 
 @dataclass(frozen=True)
-class RegionSearch:
-    """Spreads starting labels, and reports those at targets, watched nodes and exits."""
+class Method:
+    """How searches are run.
+
+    Attributes:
+        bottleneck: a path costs as much as its dearest edge, instead of the sum of all.
+        stretch: stop once no target's cost could fall by more than this factor.
+        trace_targets: report the trail of nodes back to the origin at targets.
+        trace_exits: report it at all other nodes too, so that it can continue in the next region.
+    """
 
     bottleneck: bool = False
     stretch: float = 1.0
@@ -33,85 +40,95 @@ class RegionSearch:
     trace_exits: bool = False
 
     def run(self, rows: pa.Table, arcs: pa.Table) -> pa.Table:
+        """Spread the starting labels, and report those at targets, watched nodes and exits."""
         piece = Piece(arcs)
-        found = [self._search(piece, *chunk) for chunk in piece.chunks(rows)]
+        found = [_Chunk(self, piece, *chunk).search() for chunk in piece.chunks(rows)]
         return pa.concat_tables([FOUND.empty_table(), *found])
 
-    def _search(self, piece: Piece, rows: pa.Table, slots: np.ndarray, heads: pa.Table) -> pa.Table:
-        starts = values(rows, "starts")
-        seeds, targets = rows.filter(starts), slots[~starts]
-        labels = Labels(heads.num_rows * piece.size)
-        arc_cost, arc_tie, arc_level = (values(piece.arcs, c) for c in ("cost", "tie", "level"))
-        budget, ceiling = values(heads, "bound"), values(heads, "ceiling")
-        combine = np.maximum if self.bottleneck else np.add
-        has_ceilings = np.isfinite(ceiling).any()
-        owner = targets // piece.size
-        all_here = np.bincount(owner, minlength=heads.num_rows) == values(heads, "target_count")
-
-        def bounds() -> np.ndarray:
-            farthest = np.where(all_here, 0.0, np.inf)
-            np.maximum.at(farthest, owner, labels.cost[targets])
-            return np.minimum(budget, farthest / self.stretch)
-
-        def extend(near: np.ndarray, arc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            cost = combine(labels.cost[near], arc_cost[arc])
-            if has_ceilings:
-                cost[arc_level[arc] > ceiling[near // piece.size]] = np.inf
-            return cost, labels.tie[near] + arc_tie[arc]
-
-        frontier = labels.offer(slots[starts], values(seeds, "cost"), values(seeds, "tie"))
-        labels.relax(frontier, piece.onward, extend, bounds)
-
-        bound, exits = bounds(), piece.reached_by("exits")
+
+class _Chunk:
+    """Searches that advance together through one region."""
+
+    def __init__(
+        self, method: Method, piece: Piece, rows: pa.Table, slots: np.ndarray, heads: pa.Table
+    ) -> None:
+        self.method, self.piece, self.heads = method, piece, heads
+        self.seeds, self.seed_slots = rows.filter(rows["starts"]), slots[values(rows, "starts")]
+        self.targets = slots[values(rows, "wanted")]
+        self.labels = Labels(heads.num_rows * piece.size)
+        self.arcs = {name: values(piece.arcs, name) for name in ("cost", "tie", "level")}
+        self.budget, self.ceiling = values(heads, "bound"), values(heads, "ceiling")
+        tolls = values(rows, "toll")
+        self.tolls = np.bincount(slots, tolls, self.labels.cost.size) if tolls.any() else None
+        here = np.bincount(self.targets // piece.size, minlength=heads.num_rows)
+        self.sees_all_targets = (here > 0) & (here == values(heads, "target_count"))
+
+    def search(self) -> pa.Table:
+        labels, piece, seeds = self.labels, self.piece, self.seeds
+        frontier = labels.offer(self.seed_slots, values(seeds, "cost"), values(seeds, "tie"))
+        labels.relax(frontier, piece.onward, self._extend, self._bounds)
+
+        bound, exits = self._bounds(), piece.reached_by("exits")
         listed = np.flatnonzero(exits | piece.reached_by("watched"))
         search, at = np.nonzero(labels.cost.reshape(-1, piece.size)[:, listed] <= bound[:, None])
-        found = np.union1d(search * piece.size + listed[at], targets)
+        passed = search * piece.size + listed[at]
+        found = np.concatenate([self.targets, passed[~np.isin(passed, self.targets)]])
         found = found[np.isfinite(labels.cost[found])]
+        wanted = np.isin(found, self.targets)
+        traced = found[(wanted & self.method.trace_targets) | self.method.trace_exits]
+        trails = pa.array(self._trails(traced) if traced.size else [], FOUND.field("trail").type)
+
         search, node = np.divmod(found, piece.size)
-        wanted = np.isin(found, targets)
-        traced = np.flatnonzero((wanted & self.trace_targets) | self.trace_exits)
-        trails = pa.nulls(found.size, FOUND.field("trail").type)
-        if traced.size:
-            by_row = dict(zip(traced, _trails(piece, labels, found[traced], seeds, slots[starts])))
-            trails = [by_row.get(row) for row in range(found.size)]
-        columns = heads.select(["objective", "search", "ceiling"]).take(search).columns
-        columns += [bound[search], piece.ids[node], labels.cost[found], labels.tie[found], trails]
+        columns = self.heads.select(["objective", "search", "ceiling"]).take(search).columns
+        columns += [bound[search], piece.ids[node], labels.cost[found], labels.tie[found]]
+        columns += [pa.concat_arrays([trails, pa.nulls(found.size - traced.size, trails.type)])]
         columns += [exits[node] & (labels.cost[found] <= bound[search]), wanted]
         return pa.table(columns, schema=FOUND)
 
-
-def _trails(
-    piece: Piece, labels: Labels, ends: np.ndarray, seeds: pa.Table, seed_slots: np.ndarray
-) -> list[list[int]]:
-    """For each end, the least list of node ids that leads back to the origin at its exact label.
-
-    All ends walk back together, always to the lowest node whose label explains their own. Each
-    unbeaten seed on the way offers its own trail as a continuation.
-    """
-    arc_cost, arc_tie = values(piece.arcs, "cost"), values(piece.arcs, "tie")
-    walkers, slots = [np.arange(ends.size)], [ends]
-    while slots[-1].size:
-        parent, arc, before = piece.back.expand(slots[-1])
-        after = slots[-1][parent]
-        explains = labels.cost[before] + arc_cost[arc] == labels.cost[after]
-        explains &= labels.tie[before] + arc_tie[arc] == labels.tie[after]
-        parent, before = parent[explains], before[explains]
-        first = np.flatnonzero(np.diff(parent, prepend=-1))
-        walkers.append(walkers[-1][parent[first]])
-        slots.append(np.minimum.reduceat(before, first))
-
-    walker = np.concatenate(walkers)
-    order = np.argsort(walker, kind="stable")
-    walker, walked = walker[order], np.concatenate(slots)[order]
-    nodes = piece.ids[walked % piece.size].tolist()
-    begins = np.searchsorted(walker, np.arange(ends.size))
-
-    unbeaten = labels.cost[seed_slots] == values(seeds, "cost")
-    unbeaten &= labels.tie[seed_slots] == values(seeds, "tie")
-    onward = dict(zip(seed_slots[unbeaten], seeds["trail"].filter(unbeaten).to_pylist()))
-    trails = [None] * ends.size
-    for step in np.flatnonzero(np.isin(walked, seed_slots[unbeaten])):
-        end = walker[step]
-        trail = nodes[begins[end] : step] + onward[walked[step]]
-        trails[end] = min(trails[end] or trail, trail)
-    return trails
+    def _bounds(self) -> np.ndarray:
+        farthest = np.where(self.sees_all_targets, 0.0, np.inf)
+        np.maximum.at(farthest, self.targets // self.piece.size, self.labels.cost[self.targets])
+        return np.minimum(self.budget, farthest / self.method.stretch)
+
+    def _extend(
+        self, near: np.ndarray, arc: np.ndarray, far: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        combine = np.maximum if self.method.bottleneck else np.add
+        cost = combine(self.labels.cost[near], self.arcs["cost"][arc])
+        if self.tolls is not None:
+            cost += self.tolls[far]
+        if np.isfinite(self.ceiling).any():
+            cost[self.arcs["level"][arc] > self.ceiling[near // self.piece.size]] = np.inf
+        return cost, self.labels.tie[near] + self.arcs["tie"][arc]
+
+    def _trails(self, ends: np.ndarray) -> list[list[int]]:
+        """For each end, the least list of node ids that leads back to the origin at its label.
+
+        All ends walk back together, always to the lowest node whose label explains their own.
+        Each unbeaten seed on the way offers its own trail as a continuation.
+        """
+        walkers, slots = [np.arange(ends.size)], [ends]
+        while slots[-1].size:
+            parent, arc, before = self.piece.back.expand(slots[-1])
+            after = slots[-1][parent]
+            explains = self.labels.equal(after, *self._extend(before, arc, after))
+            parent, before = parent[explains], before[explains]
+            first = np.flatnonzero(np.diff(parent, prepend=-1))
+            walkers.append(walkers[-1][parent[first]])
+            slots.append(np.minimum.reduceat(before, first))
+
+        walker = np.concatenate(walkers)
+        order = np.argsort(walker, kind="stable")
+        walker, walked = walker[order], np.concatenate(slots)[order]
+        nodes = self.piece.ids[walked % self.piece.size].tolist()
+        begins = np.searchsorted(walker, np.arange(ends.size))
+
+        seeds, seed_slots = self.seeds, self.seed_slots
+        unbeaten = self.labels.equal(seed_slots, values(seeds, "cost"), values(seeds, "tie"))
+        onward = dict(zip(seed_slots[unbeaten], seeds["trail"].filter(unbeaten).to_pylist()))
+        trails = [None] * ends.size
+        for step in np.flatnonzero(np.isin(walked, seed_slots[unbeaten])):
+            end = walker[step]
+            trail = nodes[begins[end] : step] + onward[walked[step]]
+            trails[end] = min(trails[end] or trail, trail)
+        return trails

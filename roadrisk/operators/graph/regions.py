@@ -7,13 +7,15 @@ and a route that runs along a tile border does not bounce between two regions.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadrisk.functions.grid import cell_index
-from roadrisk.sources.scratch import materialize
+from roadrisk.sources.scratch import materialize, no_rows, store, store_with
 
 # Tiles are 2**level grid cells wide.
 _LOWEST_LEVEL = 2
@@ -53,6 +55,8 @@ class Regions:
         members: every `region` in which a `node_id` occurs, and whether that `is_home` to it.
     """
 
+    ARC_COLUMNS: ClassVar = (*_GROUP, "node_id", "other_id", "exits")
+
     arcs: DataFrame
     members: DataFrame
     tiling: Tiling
@@ -86,7 +90,7 @@ class Regions:
             .groupBy("node_id", "region")
             .agg(F.bool_or("is_home").alias("is_home"))
         )
-        return cls(arcs, materialize(members), tiling)
+        return cls(arcs, store(members), tiling)
 
     def flag(self, nodes: DataFrame, name: str) -> "Regions":
         """Give the arcs an attribute that says whether they lead to one of the distinct `nodes`."""
@@ -98,15 +102,22 @@ class Regions:
         rows: DataFrame,
         weigh: Callable[[DataFrame], DataFrame],
         kernel: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-    ) -> DataFrame:
+        schema: pa.Schema,
+    ) -> tuple[DataFrame, int]:
         """Run `kernel` on the rows of a few hundred searches together with one region's arcs.
 
-        Rows carry `objective`, `search`, `node_id` and `starts`. One that starts a search goes to
-        its node's home, any other to all regions of its node. A busy region is split into lanes,
-        each with its own copy of the arcs; `weigh` prepares that copy for the lane's `objective`.
+        Rows carry `objective`, `search`, `node_id` and `starts`. They go to all regions of their
+        node, but start a search only in its home. A busy region is split into lanes, each with its
+        own copy of the arcs; `weigh` prepares that copy for the lane's `objective`.
+
+        Returns the kernel's rows, stored, and the number of those whose `exits` is true.
         """
-        placed = materialize(rows.join(self.members, "node_id").filter("is_home OR NOT starts"))
+        placed, starting = store_with(
+            rows.join(self.members, "node_id").withColumn("starts", F.expr("starts AND is_home")),
+            F.count_if("starts"),
+        )
+        if not starting:
+            return no_rows(rows.sparkSession, from_arrow_schema(schema)), 0
         searches = F.approx_count_distinct(F.when(F.col("starts"), F.col("search")))
         needed = F.greatest(
             searches / self.tiling.searches_per_lane, F.count("*") / self.tiling.rows_per_lane
@@ -126,7 +137,10 @@ class Regions:
             side.toDF(*side.columns).repartition(tasks, *_GROUP).groupBy(_GROUP)
             for side in (work, weigh(self.arcs.join(copies, "region")))
         )
-        return left.cogroup(right).applyInArrow(kernel, schema)
+        found = left.cogroup(right).applyInArrow(
+            lambda labels, arcs: kernel(labels, arcs), from_arrow_schema(schema)
+        )
+        return store_with(found, F.count_if("exits"))
 
 
 def _arcs(edges: DataFrame, attributes: Sequence[str], cell_size: float) -> DataFrame:

@@ -11,18 +11,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadrisk.operators.graph.kernels.searching import FOUND, RegionSearch
+from roadrisk.operators.graph.kernels.searching import FOUND, Method
 from roadrisk.operators.graph.regions import Regions
-from roadrisk.sources.scratch import store, store_with
+from roadrisk.sources.scratch import store
 
 SEARCH = ["objective", "search"]
 _SLOT = [*SEARCH, "node_id"]
 _LABEL = ["cost", "tie", "trail"]
-_SEED_DEFAULTS = {"cost": 0.0, "tie": 0, "bound": math.inf, "ceiling": math.inf}
+_LIMITS = ["bound", "ceiling"]
 
 
 @dataclass(frozen=True)
@@ -49,106 +48,116 @@ def spread(
     regions: Regions,
     objectives: Sequence[Objective],
     seeds: DataFrame,
-    targets: DataFrame | None = None,
     *,
+    targets: DataFrame | None = None,
+    tolls: DataFrame | None = None,
     watch: str = "false",
-    method: RegionSearch = RegionSearch(),
+    method: Method = Method(),
     narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run searches to the end, and return `cost`, `tie` and `trail` by search and `node_id`.
 
-    A search is named by its `objective` and a number, `search`. Its seeds give the `node_id` where
-    it starts and optionally a first `tie`, a `bound` on the cost and a `ceiling`. The result has
-    the final label of every seed, of every target that is reached and, within the bound, of every
-    node behind an arc for which `watch` holds. Rows for other nodes are to be ignored.
-
-    With `targets`, seeds carry their search's `target_count`, and a search goes no farther than
-    its farthest target. If searches outgrow their first region, `narrow` may drop the targets that
-    they can never reach.
+    A search is named by its `objective` and a number, `search`; all tables have these two columns
+    and a `node_id`. The result holds the final label of every seed, of every target that is
+    reached and, within the bound, of every watched node. Rows for other nodes are to be ignored.
+
+    Args:
+        seeds: where searches start, optionally with a first `tie`, a `bound` on the cost and a
+            `ceiling`. If there are targets, also with their search's `target_count`.
+        targets: a search goes no farther than its farthest target.
+        tolls: an extra `toll` that one search pays for entering a node.
+        watch: a condition on arcs. The nodes that such arcs lead to are watched.
+        narrow: drops targets that can never be reached. It is called only if a search outgrows
+            its first region.
     """
-    defaults = {name: F.lit(v) for name, v in _SEED_DEFAULTS.items() if name not in seeds.columns}
-    frontier = seeds.withColumns(defaults).withColumns(
-        {"tie": F.col("tie").cast("long"), "trail": F.array("node_id")}
-    )
-    known = frontier.select(*_SLOT, *_LABEL, "bound", "ceiling")
     weigh = partial(_weigh, objectives=objectives, watch=watch)
-    results = [known]
+    seeds = _as_labels(seeds)
+    results, state = [seeds], None
+    rows = _with_landmarks(seeds, targets, tolls)
     while True:
-        rows = _work(frontier, targets)
-        found, leaving = store_with(
-            regions.visit(rows, weigh, _as_function(method), from_arrow_schema(FOUND)),
-            F.count_if("exits"),
-        )
+        found, leaving = regions.visit(rows, weigh, method.run, FOUND)
         results.append(found)
         if not leaving:
             break
-        running = found.filter("exits").select(SEARCH).distinct()
-        known = store(_merge(known, found, running))
-        frontier = known.filter("fresh")
-        if targets is not None:
-            targets = targets.join(running, SEARCH, "left_semi")
-            targets, narrow = store(narrow(targets) if narrow else targets), None
-            frontier = _bounded(frontier, targets, known, method.stretch)
-        frontier, improved = store_with(frontier.filter("cost <= bound"), F.count("*"))
-        if not improved:
-            break
-        method = replace(method, trace_targets=method.trace_exits)
+        if state is None:
+            state = _with_landmarks(seeds, narrow(targets) if narrow else targets, tolls)
+            method = replace(method, trace_targets=method.trace_exits)
+        state = store(_merge(state, found))
+        rows = _next_pass(state, targets is not None, method.stretch)
 
     labels = reduce(DataFrame.union, [result.select(*_SLOT, *_LABEL) for result in results])
-    return labels.groupBy(_SLOT).agg(F.min(F.struct(*_LABEL)).alias("best")).select(*_SLOT, "best.*")
-
-
-def _as_function(method: RegionSearch) -> Callable:
-    return lambda rows, arcs: method.run(rows, arcs)
+    best = F.min(F.struct(*_LABEL)).alias("best")
+    return labels.groupBy(_SLOT).agg(best).select(*_SLOT, "best.*")
+
+
+def _as_labels(seeds: DataFrame) -> DataFrame:
+    optional = {"tie": 0, "bound": math.inf, "ceiling": math.inf, "target_count": 0}
+    given = {name: F.col(name) if name in seeds.columns else F.lit(v) for name, v in optional.items()}
+    return seeds.select(
+        *_SLOT,
+        F.lit(0.0).alias("cost"),
+        given.pop("tie").cast("long").alias("tie"),
+        F.array("node_id").alias("trail"),
+        *[value.alias(name) for name, value in given.items()],
+    )
 
 
-def _work(frontier: DataFrame, targets: DataFrame | None) -> DataFrame:
-    starts = frontier.withColumn("starts", F.lit(True))
-    columns = [*_SLOT, *_LABEL, "bound", "ceiling", "starts"]
-    if targets is None:
-        return starts.select(*columns, F.lit(-1).alias("target_count"))
-    ends = targets.select(*_SLOT, F.lit(False).alias("starts"))
-    return starts.select(*columns, "target_count").unionByName(ends, allowMissingColumns=True)
+def _with_landmarks(
+    seeds: DataFrame, targets: DataFrame | None, tolls: DataFrame | None
+) -> DataFrame:
+    """One table of the nodes that matter: where a search `starts`, is `wanted` or pays a `toll`."""
+    parts = [seeds.selectExpr("*", "true AS starts", "false AS wanted", "0D AS toll")]
+    if targets is not None:
+        parts.append(targets.selectExpr(*_SLOT, "false AS starts", "true AS wanted", "0D AS toll"))
+    if tolls is not None:
+        parts.append(tolls.selectExpr(*_SLOT, "false AS starts", "false AS wanted", "toll"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _weigh(arcs: DataFrame, objectives: Sequence[Objective], watch: str) -> DataFrame:
-    def by_objective(field: str) -> Column:
+    def by_objective(field: str) -> str:
         cases = " ".join(f"WHEN '{each.name}' THEN {getattr(each, field)}" for each in objectives)
-        return F.expr(f"CASE objective {cases} END")
-
-    cost = by_objective("cost").cast("double")
-    refusal = F.raise_error("an edge's cost is negative or not finite")
-    usable = (F.col("backward") == by_objective("backward")) & by_objective("allowed")
-    return arcs.filter(usable).select(
-        "region",
-        "objective",
-        "lane",
-        "node_id",
-        "other_id",
-        "exits",
-        F.expr(watch).alias("watched"),
-        F.when((cost >= 0) & (cost < math.inf), cost).otherwise(refusal).alias("cost"),
-        by_objective("tie").cast("long").alias("tie"),
-        by_objective("level").cast("double").alias("level"),
+        return f"(CASE objective {cases} END)"
+
+    cost = f"double{by_objective('cost')}"
+    usable = arcs.filter(f"backward = {by_objective('backward')} AND {by_objective('allowed')}")
+    return usable.selectExpr(
+        *Regions.ARC_COLUMNS,
+        f"{watch} AS watched",
+        f"if({cost} >= 0 AND {cost} < double('inf'), {cost},"
+        " raise_error('an edge cost is negative or not finite')) AS cost",
+        f"bigint{by_objective('tie')} AS tie",
+        f"double{by_objective('level')} AS level",
     )
 
 
-def _merge(known: DataFrame, found: DataFrame, running: DataFrame) -> DataFrame:
-    """The best rim and target labels of the running searches; `fresh` if yet to be spread."""
-    columns = [*_SLOT, *_LABEL, "bound", "ceiling"]
+def _merge(state: DataFrame, found: DataFrame) -> DataFrame:
+    """The landmarks and rim labels of the searches that go on. A new best at a rim `starts`."""
+    running = found.filter("exits").select(SEARCH).distinct()
+    arrived = found.filter("exits OR wanted").selectExpr(*_SLOT, *_LABEL, *_LIMITS, "exits AS starts")
+    label = F.when(F.isnotnull("cost"), F.struct(*_LABEL, "starts", *_LIMITS))
     return (
-        known.select(*columns, F.lit(False).alias("fresh"))
-        .union(found.filter("exits OR wanted").select(*columns, "exits"))
+        state.withColumn("starts", F.lit(False))
+        .unionByName(arrived, allowMissingColumns=True)
         .join(running, SEARCH, "left_semi")
         .groupBy(_SLOT)
-        .agg(F.min(F.struct(*_LABEL, "fresh", "bound", "ceiling")).alias("best"))
-        .select(*_SLOT, "best.*")
+        .agg(
+            F.min(label).alias("best"),
+            (F.count_if("wanted") > 0).alias("wanted"),
+            F.coalesce(F.sum("toll"), F.lit(0.0)).alias("toll"),
+        )
+        .select(*_SLOT, "best.*", "wanted", "toll")
+        .fillna(False, ["starts"])
     )
 
 
-def _bounded(frontier: DataFrame, targets: DataFrame, known: DataFrame, stretch: float) -> DataFrame:
+def _next_pass(state: DataFrame, has_targets: bool, stretch: float) -> DataFrame:
+    """The rows for the next pass, without the labels that can no longer improve any target."""
+    rows = state.filter("starts OR wanted OR toll > 0")
+    if not has_targets:
+        return rows.withColumn("target_count", F.lit(0))
     needs = (
-        targets.join(known, _SLOT, "left")
+        state.filter("wanted")
         .groupBy(SEARCH)
         .agg(
             F.count("*").alias("target_count"),
@@ -156,4 +165,5 @@ def _bounded(frontier: DataFrame, targets: DataFrame, known: DataFrame, stretch:
         )
     )
     bound = F.least("bound", F.col("farthest") / stretch)
-    return frontier.join(needs, SEARCH).withColumn("bound", bound)
+    useful = F.col("starts") & (F.col("cost") <= bound)
+    return rows.join(needs, SEARCH).withColumns({"bound": bound, "starts": useful})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import each_of
 from roadrisk.functions.numbers import whole_units
-from roadrisk.operators.graph.kernels.searching import RegionSearch
+from roadrisk.operators.graph.kernels.searching import Method
 from roadrisk.operators.graph.reach import reach_marks
 from roadrisk.operators.graph.regions import DEFAULT_TILING, Regions, Tiling
 from roadrisk.operators.graph.search import SEARCH, Objective, spread
@@ -53,7 +53,7 @@ class RoadNetwork:
         self,
         pairs: DataFrame,
         objectives: Sequence[Objective],
-        method: RegionSearch = RegionSearch(),
+        method: Method = Method(),
     ) -> DataFrame:
         """Add `objective`, the least `cost` and its `tie` to the distinct pairs that a path joins.
 
@@ -63,7 +63,9 @@ class RoadNetwork:
         """
         return self._connect(pairs, objectives, method).drop("trail")
 
-    def routes(self, pairs: DataFrame, objectives: Sequence[Objective]) -> DataFrame:
+    def routes(
+        self, pairs: DataFrame, objectives: Sequence[Objective], tolls: DataFrame | None = None
+    ) -> DataFrame:
         """Like `costs`, plus each path's `node_ids`. The objectives' tie must count edges.
 
         Among paths of equal cost and length the one with the lowest preceding node wins, working
@@ -71,14 +73,14 @@ class RoadNetwork:
         search that knows their cost, so node lists never travel far beyond a route.
         """
         first, untraced = materialize_with(
-            self._connect(pairs, objectives, RegionSearch(trace_targets=True)),
+            self._connect(pairs, objectives, Method(trace_targets=True), tolls),
             F.count_if(F.isnull("trail")),
         )
         routes = first.filter(F.isnotnull("trail"))
         if untraced:
             again = first.filter(F.isnull("trail")).withColumnRenamed("cost", "bound")
-            method = RegionSearch(trace_targets=True, trace_exits=True)
-            traced = self._connect(again.drop("tie", "trail"), objectives, method)
+            method = Method(trace_targets=True, trace_exits=True)
+            traced = self._connect(again.drop("tie", "trail"), objectives, method, tolls)
             routes = routes.unionByName(materialize(traced.drop("bound")))
         backward = F.col("objective").isin([each.name for each in objectives if each.backward])
         node_ids = F.when(backward, F.col("trail")).otherwise(F.reverse("trail"))
@@ -106,7 +108,11 @@ class RoadNetwork:
         return route_hops(routes).join(links, EDGE_ENDS)
 
     def _connect(
-        self, pairs: DataFrame, objectives: Sequence[Objective], method: RegionSearch
+        self,
+        pairs: DataFrame,
+        objectives: Sequence[Objective],
+        method: Method,
+        tolls: DataFrame | None = None,
     ) -> DataFrame:
         if "objective" not in pairs.columns:
             pairs = pairs.withColumn("objective", each_of(each.name for each in objectives))
@@ -126,7 +132,15 @@ class RoadNetwork:
         )
         targets = requests.select(*SEARCH, "node_id", *PAIR)
         narrow = None if "bound" in pairs.columns else self._plausible
-        labels = spread(self.regions, objectives, seeds, targets, method=method, narrow=narrow)
+        labels = spread(
+            self.regions,
+            objectives,
+            seeds,
+            targets=targets,
+            tolls=tolls,
+            method=method,
+            narrow=narrow,
+        )
         return requests.join(labels, [*SEARCH, "node_id"]).select(
             *pairs.columns, "cost", "tie", "trail"
         )

@@ -1,5 +1,6 @@
 """The nearest node of each point: exact, and at any distance."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from roadrisk.functions.sphere import EARTH_RADIUS_M, cartesian, great_circle_m, is_position
 from roadrisk.operators.spatial import voxels
 from roadrisk.operators.spatial.voxels import VOXEL
-from roadrisk.sources.scratch import materialize, materialize_with, store, store_with
+from roadrisk.sources.scratch import store, store_with
 
 _VOXEL_SIDE_M = 256.0
 _SMALLEST_SIDE_M = 1e-6
 _GROWTH = 16
 _NODES_PER_VOXEL = 1024
+_TOP_BOXES = 256
 
 # Distances that differ by less than this are rounding noise, and count as a tie.
 _NOISE_M = 1e-6
@@ -40,10 +42,19 @@ class NodeIndex:
         as_boxes = self._nodes.withColumns(dict.fromkeys(["low", "high"], F.col("node")))
         self._side = _VOXEL_SIDE_M
         while True:
-            self._leaves, fullest = store_with(self._boxes(as_boxes, self._side), F.max("parts"))
+            sides = _sides_from(self._side)
+            voxel_counts = [
+                F.approx_count_distinct(F.xxhash64(*voxels.voxel_of("node", side).values()))
+                for side in sides
+            ]
+            self._leaves, (fullest, *counts) = store_with(
+                self._boxes(as_boxes, self._side), F.array(F.max("parts"), *voxel_counts)
+            )
             if (fullest or 0) <= nodes_per_voxel or self._side < _SMALLEST_SIDE_M:
                 break
             self._side /= _GROWTH
+        # The tree needs no level above the first that has few boxes.
+        self._sides = sides[: 1 + sum(count > _TOP_BOXES for count in counts)]
         self._nodes = self._nodes.withColumns(voxels.voxel_of("node", self._side))
 
     def snap(self, points: DataFrame) -> DataFrame:
@@ -61,19 +72,16 @@ class NodeIndex:
         )
         nearby = self._closest(around.join(self._nodes, self._key, "left"))
         settled = F.coalesce(F.col("distance_m") < reach - _NOISE_M, F.lit(False))
-        nearest, open_spots = materialize_with(nearby, F.count_if(~settled))
+        nearest, open_spots = store_with(nearby, F.count_if(~settled))
         if open_spots:
             distant = self._descend(nearest.filter(~settled).select(position))
-            nearest = nearest.filter(settled).unionByName(materialize(distant))
+            nearest = nearest.filter(settled).unionByName(distant)
         return points.join(nearest, position, "left")
 
     def _descend(self, spots: DataFrame) -> DataFrame:
         """Branch and bound: open a box only if it could hold something nearer than a known node."""
-        levels = [(self._side, self._leaves)]
-        while (side := levels[-1][0] * _GROWTH) < EARTH_RADIUS_M:
-            levels.append((side, self._boxes(self._leaves, side)))
-
-        # Voxels as wide as the Earth's radius or wider are its eight octants.
+        # Voxels as wide as the Earth are its eight octants, the roots of the tree.
+        parent_side = 2 * EARTH_RADIUS_M
         spots = spots.withColumn("point", cartesian())
         opened = spots
         for index in VOXEL:
@@ -81,14 +89,16 @@ class NodeIndex:
         same_spot = Window.partitionBy(*self._within, "lat", "lon")
         known = F.min(voxels.distance("point", "node")).over(same_spot)
         promising = voxels.gap(("point", "point"), ("low", "high")) <= F.col("known") + _NOISE_M
-        for side, boxes in reversed(levels):
+        for side in reversed(self._sides):
+            boxes = self._leaves if side == self._side else self._boxes(self._leaves, side)
             opened = (
-                opened.join(boxes.withColumns(voxels.voxel_of("node", side * _GROWTH)), self._key)
+                opened.join(boxes.withColumns(voxels.voxel_of("node", parent_side)), self._key)
                 .withColumn("known", known)
                 .filter(promising)
                 .withColumns(voxels.voxel_of("node", side))
                 .select(*spots.columns, *VOXEL)
             )
+            parent_side = side
         return self._closest(opened.join(self._nodes, self._key))
 
     def _boxes(self, boxes: DataFrame, side: float) -> DataFrame:
@@ -115,3 +125,8 @@ class NodeIndex:
             .agg(F.min(F.when(distance.isNotNull(), choice)).alias("best"))
             .select(*self._within, "lat", "lon", "best.node_id", "best.distance_m")
         )
+
+
+def _sides_from(side: float) -> list[float]:
+    levels = math.ceil(math.log(EARTH_RADIUS_M / side, _GROWTH))
+    return [side * _GROWTH**level for level in range(levels)]

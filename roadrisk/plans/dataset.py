@@ -9,6 +9,7 @@ from roadrisk.operators import cleaning, hotspots, scoring
 from roadrisk.operators.routing.network import RoadNetwork
 from roadrisk.operators.routing.trips import snap_trips
 from roadrisk.operators.spatial.nearest import NodeIndex
+from roadrisk.session import side_by_side
 from roadrisk.sources.scratch import scratch_folder
 from roadrisk.sources.tables import read_input, write_stage
 
@@ -75,4 +76,9 @@ class Dataset:
 
     def routing_inputs(self, scored: bool = True) -> tuple[RoadNetwork, DataFrame]:
         """The network, with or without danger, and the snapped trips."""
-        return self.network if scored else RoadNetwork(self.edges), self.snapped_trips
+        network, trips = side_by_side(
+            self.spark,
+            lambda: self.network if scored else RoadNetwork(self.edges),
+            lambda: self.snapped_trips,
+        )
+        return network, trips

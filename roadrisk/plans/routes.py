@@ -68,9 +68,7 @@ def least_peak_danger_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alternative_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer up to three clearly different low-danger routes for every trip that has a path."""
-    data = Dataset(spark, data_dir)
-    network, trips = data.routing_inputs()
-    return alternatives.alternative_routes(network, trips, data["road_nodes"], data.node_index)
+    return alternatives.alternative_routes(*Dataset(spark, data_dir).routing_inputs())
 
 
 def approx_trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """A Spark session set up for the library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these: they only make jobs faster or their output easier to read.
@@ -30,3 +33,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that each fills the cores the others leave idle.
+
+    The steps inherit the caller's job group, tags and scheduler pool.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from roadrisk.functions.columns import ColumnOrName
 from roadrisk.sources.folders import Folder
-from roadrisk.sources.scratch import materialize_with
+from roadrisk.sources.scratch import materialize_with, no_rows
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -98,8 +98,8 @@ class BucketedTable:
         updates, touched = materialize_with(updates, F.collect_set(self._bucket()))
         exists = bool(self._latest())
         if touched or not exists:
-            nothing = self._spark.read.schema(updates.schema).parquet()
-            self.replace(apply(self.read(touched) if exists else nothing, updates), touched)
+            stored = self.read(touched) if exists else no_rows(self._spark, updates.schema)
+            self.replace(apply(stored, updates), touched)
         return sorted(touched)
 
     def _bucket(self) -> Column:

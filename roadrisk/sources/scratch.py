@@ -9,6 +9,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,6 +28,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -1,12 +1,32 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from roadrisk.session import build_session
 from tests import awkward
 from tests.support import write_tables
 
+# On small tables a job mostly waits for Spark's scheduler, so several run at a time.
+CONCURRENT_JOBS = 6
+
+
+@dataclass
+class Run:
+    """What a job returned, and the way to what it stored."""
+
+    spark: SparkSession
+    result: pa.Table
+    out_dir: Path
+
+    def stored(self, name):
+        return self.spark.read.parquet(str(self.out_dir / name))
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +36,10 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -24,23 +47,43 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    """The sample tables: five towns, 20,000 reports and 400 trips."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def folders(tmp_path_factory):
+    """The sample tables, small tables full of corner cases, and tables without a row."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    """Small tables full of corner cases."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, folders):
+    return folders[request.param]
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    """All tables, without a row."""
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def started_jobs(request, spark, folders, tmp_path_factory):
+    """The jobs of all selected tests, running in the background in the order of the tests."""
+
+    def execute(job, data_dir, out_dir):
+        stores = "out_dir" in inspect.signature(job).parameters
+        result = job(spark, data_dir, str(out_dir)) if stores else job(spark, data_dir)
+        return Run(spark, result.toArrow(), out_dir)
+
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    yield {
+        item.nodeid: pool.submit(
+            execute,
+            marker.args[0],
+            folders[item.callspec.params["data_dir"]],
+            tmp_path_factory.mktemp("out"),
+        )
+        for item in request.session.items
+        if (marker := item.get_closest_marker("job"))
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def run(request, data_dir, started_jobs):
+    return started_jobs.pop(request.node.nodeid).result()

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from roadrisk import schemas
@@ -44,6 +45,11 @@ _FILE_SCHEMAS = {
 }
 
 
+def runs_job(job):
+    """Mark a test whose `run` fixture is the outcome of a job on the test's `data_dir`."""
+    return pytest.mark.job.with_args(job)
+
+
 def write_tables(folder, tables):
     """Write a data folder from lists of tuples. Tables that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -86,8 +92,9 @@ def rows(result):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare two results as multisets, allowing for rounding in floating-point values."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        assert actual.column_names == expected.column_names
     actual, expected = (sorted(rows(result), key=_sort_key) for result in (actual, expected))
     wrong = [pair for pair in zip(actual, expected) if not _close(*pair, tolerance)]
     assert not wrong, f"{len(wrong)} rows differ; got {wrong[0][0]}, expected {wrong[0][1]}"
