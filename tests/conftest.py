@@ -15,6 +15,12 @@ from tests.support import write_tables
 # On small tables a job mostly waits for Spark's scheduler, so several run at a time.
 CONCURRENT_JOBS = 6
 
+# Thousands of tiny queries never repay the optimizing compiler.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+    " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 @dataclass
 class Run:
@@ -39,7 +45,7 @@ def spark():
             "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

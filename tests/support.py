@@ -76,6 +76,12 @@ def stated(data_dir, name, **replaced):
     return query(data_dir, statement(name), **replaced)
 
 
+def stated_for_year(data_dir, name, comparison):
+    """Like `stated`, over the raw reports whose year passes a comparison such as '< 2024'."""
+    dated = f"FROM ({statement('checked_reports')}) WHERE year(reported_at) {comparison}"
+    return stated(data_dir, name, raw_reports=query(data_dir, dated).select(schemas.REPORT_COLUMNS))
+
+
 def query(data_dir, sql, **replaced):
     """The result of any SQL over the input tables, as an Arrow table."""
     return database(data_dir, **replaced).sql(sql).to_arrow_table()
