@@ -29,9 +29,10 @@ def connected_components(
         links = _from_both_ends(links)
     levels = []
     while True:
+        # The full sort gives a task that runs again the same batches, and so the same pieces.
         pieces = (
             links.hint("rebalance", "near")
-            .sortWithinPartitions("near")
+            .sortWithinPartitions("near", "a", "b")
             .select("a", "b")
             .mapInArrow(merging.merger(links_per_batch), "member bigint, piece bigint")
         )

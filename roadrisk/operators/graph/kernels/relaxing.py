@@ -1,4 +1,4 @@
-"""Bellman-Ford relaxation of many searches at once within one region.
+"""Relaxing the labels of many searches at once within one region.
 
 A slot stands for one node in one search: `search * node count + node`.
 """
@@ -21,12 +21,17 @@ def values(table: pa.Table, name: str) -> np.ndarray:
     return table[name].to_numpy()
 
 
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins in a sorted array without negative values."""
+    return np.flatnonzero(ordered != np.concatenate([[-1], ordered])[:-1])
+
+
 class Fan:
     """The arcs of a region, looked up by their near end."""
 
     def __init__(self, near: np.ndarray, far: np.ndarray, size: int) -> None:
         self.size = size
-        self._order = np.argsort(near)
+        self._order = np.argsort(near, kind="stable")
         self._degree = np.bincount(near, minlength=size)
         self._end = np.cumsum(self._degree)
         self._stride = far - near
@@ -41,14 +46,23 @@ class Fan:
 
 
 class Piece:
-    """A region's arcs, with the nodes numbered from 0 in the order of their ids."""
+    """A region's arcs. Nodes are numbered cell by cell, so that neighbours share cache lines."""
 
     def __init__(self, arcs: pa.Table) -> None:
-        self.arcs = arcs
         ends = np.concatenate([values(arcs, "node_id"), values(arcs, "other_id")])
-        self.ids, ends = np.unique(ends, return_inverse=True)
-        self.size = self.ids.size
-        self._near, self._far = np.split(ends, 2)
+        self._sorted_ids, ends = np.unique(ends, return_inverse=True)
+        self.size = self._sorted_ids.size
+        cells = np.zeros(self.size, np.int64)
+        cells[ends[: arcs.num_rows]] = values(arcs, "cell")
+        by_cell = np.argsort(cells, kind="stable")
+        self.ids, self._numbers = self._sorted_ids[by_cell], np.argsort(by_cell)
+        near, far = np.split(self._numbers[ends], 2)
+        order = np.argsort(near)
+        self.arcs, self._near, self._far = arcs.take(order), near[order], far[order]
+
+    def number(self, ids: np.ndarray) -> np.ndarray:
+        """The numbers of the nodes with these ids."""
+        return self._numbers[np.searchsorted(self._sorted_ids, ids)]
 
     @cached_property
     def onward(self) -> Fan:
@@ -69,7 +83,7 @@ class Piece:
         searches, first = np.unique(values(starting, "search"), return_index=True)
         rows = rows.filter(np.isin(values(rows, "search"), searches)).sort_by("search")
         search = np.searchsorted(searches, values(rows, "search"))
-        slots = search * self.size + np.searchsorted(self.ids, values(rows, "node_id"))
+        slots = search * self.size + self.number(values(rows, "node_id"))
         width = max(1, _SLOTS_PER_CHUNK // max(1, self.size))
         for low in range(0, searches.size, width):
             start, stop = np.searchsorted(search, [low, low + width])
@@ -102,8 +116,7 @@ class Labels:
         slots, tie = slots[cheapest], tie[cheapest]
         self.tie[slots] = tie
         np.minimum.at(self.tie, slots, tie)
-        slots.sort()
-        return slots[np.diff(slots, prepend=-1) > 0]
+        return slots
 
     def relax(
         self,
@@ -111,9 +124,20 @@ class Labels:
         fan: Fan,
         extend: Extend,
         bounds: Callable[[], np.ndarray],
+        step: float,
     ) -> None:
-        """Spread labels until none improves. Labels above their search's bound go no further."""
+        """Spread labels until none improves. Labels above their search's bound go no further.
+
+        As in delta-stepping, a label waits while its search has one that is cheaper by more than
+        `step`, so few nodes are spread twice.
+        """
         while frontier.size:
-            frontier = frontier[self.cost[frontier] <= bounds()[frontier // fan.size]]
-            parent, arc, reached = fan.expand(frontier)
-            frontier = self.offer(reached, *extend(frontier[parent], arc, reached))
+            frontier = np.sort(frontier, kind="stable")
+            frontier = frontier[run_starts(frontier)]
+            cost, search, bound = self.cost[frontier], frontier // fan.size, bounds()
+            cheapest = np.full(bound.size, np.inf)
+            np.minimum.at(cheapest, search, cost)
+            due = cost <= np.minimum(cheapest + step, bound)[search]
+            near, waiting = frontier[due], frontier[~due & (cost <= bound[search])]
+            parent, arc, far = fan.expand(near)
+            frontier = np.concatenate([waiting, self.offer(far, *extend(near[parent], arc, far))])

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from roadrisk.operators.graph.kernels.relaxing import Labels, Piece, values
+from roadrisk.operators.graph.kernels.relaxing import Labels, Piece, run_starts, values
 
 FOUND = pa.schema(
     {
@@ -66,7 +66,7 @@ class _Chunk:
     def search(self) -> pa.Table:
         labels, piece, seeds = self.labels, self.piece, self.seeds
         frontier = labels.offer(self.seed_slots, values(seeds, "cost"), values(seeds, "tie"))
-        labels.relax(frontier, piece.onward, self._extend, self._bounds)
+        labels.relax(frontier, piece.onward, self._extend, self._bounds, self.arcs["cost"].mean())
 
         bound, exits = self._bounds(), piece.reached_by("exits")
         listed = np.flatnonzero(exits | piece.reached_by("watched"))
@@ -107,20 +107,21 @@ class _Chunk:
         All ends walk back together, always to the lowest node whose label explains their own.
         Each unbeaten seed on the way offers its own trail as a continuation.
         """
-        walkers, slots = [np.arange(ends.size)], [ends]
+        piece, walkers, slots = self.piece, [np.arange(ends.size)], [ends]
         while slots[-1].size:
-            parent, arc, before = self.piece.back.expand(slots[-1])
+            parent, arc, before = piece.back.expand(slots[-1])
             after = slots[-1][parent]
             explains = self.labels.equal(after, *self._extend(before, arc, after))
             parent, before = parent[explains], before[explains]
-            first = np.flatnonzero(np.diff(parent, prepend=-1))
+            first = run_starts(parent)
+            lowest = np.minimum.reduceat(piece.ids[before % piece.size], first)
             walkers.append(walkers[-1][parent[first]])
-            slots.append(np.minimum.reduceat(before, first))
+            slots.append(before[first] // piece.size * piece.size + piece.number(lowest))
 
         walker = np.concatenate(walkers)
         order = np.argsort(walker, kind="stable")
         walker, walked = walker[order], np.concatenate(slots)[order]
-        nodes = self.piece.ids[walked % self.piece.size].tolist()
+        nodes = piece.ids[walked % piece.size].tolist()
         begins = np.searchsorted(walker, np.arange(ends.size))
 
         seeds, seed_slots = self.seeds, self.seed_slots

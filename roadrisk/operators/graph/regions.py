@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadrisk.functions.grid import cell_index
+from roadrisk.operators.joins import skewed_join
 from roadrisk.sources.scratch import materialize, no_rows, store, store_with
 
 # Tiles are 2**level grid cells wide.
 _LOWEST_LEVEL = 2
 _HIGHEST_LEVEL = 11
 
+_LANES_PER_TASK = 2
+_MOST_TASKS = 50_000
+
 _GROUP = ["region", "objective", "lane"]
 
 
@@ -50,12 +54,12 @@ class Regions:
 
     Attributes:
         arcs: each edge seen from both ends, `node_id` and `other_id`, in each `region` that covers
-            `node_id`. It is `backward` when seen from its head, and it `exits` if the region does
-            not hold all edges of `other_id`.
+            the `cell` of `node_id`. It is `backward` when seen from its head, and it `exits` if the
+            region does not hold all edges of `other_id`.
         members: every `region` in which a `node_id` occurs, and whether that `is_home` to it.
     """
 
-    ARC_COLUMNS: ClassVar = (*_GROUP, "node_id", "other_id", "exits")
+    ARC_COLUMNS: ClassVar = (*_GROUP, "cell", "node_id", "other_id", "exits")
 
     arcs: DataFrame
     members: DataFrame
@@ -72,6 +76,7 @@ class Regions:
         arcs = materialize(
             arcs.join(_cover(arcs, 2 * tiling.max_edges), ["row", "column"]).select(
                 F.xxhash64("south", "west", "north", shard).alias("region"),
+                F.expr("(row << 32) + column AS cell"),
                 "node_id",
                 "other_id",
                 "backward",
@@ -114,7 +119,7 @@ class Regions:
         """
         placed, starting = store_with(
             rows.join(self.members, "node_id").withColumn("starts", F.expr("starts AND is_home")),
-            F.count_if("starts"),
+            F.approx_count_distinct(F.expr("if(starts, xxhash64(region, objective, search), null)")),
         )
         if not starting:
             return no_rows(rows.sparkSession, from_arrow_schema(schema)), 0
@@ -127,12 +132,15 @@ class Regions:
             .agg(F.least(F.ceil(needed), searches).alias("lanes"))
             .filter("lanes > 0")
         )
-        work = placed.join(lanes, ["region", "objective"]).withColumn(
+        work = skewed_join(placed, lanes, ["region", "objective"]).withColumn(
             "lane", F.expr("pmod(xxhash64(search), lanes)")
         )
         copies = lanes.selectExpr("region", "objective", "explode(sequence(0, lanes - 1)) AS lane")
         # The tasks are heavy for their few bytes, so Spark must not merge them by size.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(
+            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            min(starting // (_LANES_PER_TASK * self.tiling.searches_per_lane), _MOST_TASKS),
+        )
         left, right = (
             side.toDF(*side.columns).repartition(tasks, *_GROUP).groupBy(_GROUP)
             for side in (work, weigh(self.arcs.join(copies, "region")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.operators.graph.kernels.searching import FOUND, Method
 from roadrisk.operators.graph.regions import Regions
+from roadrisk.operators.joins import skewed_join
 from roadrisk.sources.scratch import store
 
 SEARCH = ["objective", "search"]
@@ -136,10 +137,9 @@ def _merge(state: DataFrame, found: DataFrame) -> DataFrame:
     running = found.filter("exits").select(SEARCH).distinct()
     arrived = found.filter("exits OR wanted").selectExpr(*_SLOT, *_LABEL, *_LIMITS, "exits AS starts")
     label = F.when(F.isnotnull("cost"), F.struct(*_LABEL, "starts", *_LIMITS))
+    rows = state.withColumn("starts", F.lit(False)).unionByName(arrived, allowMissingColumns=True)
     return (
-        state.withColumn("starts", F.lit(False))
-        .unionByName(arrived, allowMissingColumns=True)
-        .join(running, SEARCH, "left_semi")
+        skewed_join(rows, running, SEARCH, "left_semi")
         .groupBy(_SLOT)
         .agg(
             F.min(label).alias("best"),
@@ -166,4 +166,4 @@ def _next_pass(state: DataFrame, has_targets: bool, stretch: float) -> DataFrame
     )
     bound = F.least("bound", F.col("farthest") / stretch)
     useful = F.col("starts") & (F.col("cost") <= bound)
-    return rows.join(needs, SEARCH).withColumns({"bound": bound, "starts": useful})
+    return skewed_join(rows, needs, SEARCH).withColumns({"bound": bound, "starts": useful})

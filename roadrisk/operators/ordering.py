@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadrisk.operators.joins import skewed_join
 from roadrisk.sources.scratch import materialize, materialize_with
 
+ROWS_PER_TASK = 2_000_000
+
 # A 32-bit sequence number has 2**16 blocks of 2**16 values, which bounds both windows below.
 _BLOCK_BITS = 16
 
@@ -56,8 +59,26 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return ranked.drop("range", "offset")
 
 
+def with_rank_in_group(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Number the rows of each group from 1: by a window, unless a group is too large for a task."""
+    rows, total = materialize_with(rows, F.count("*"))
+    crowded = rows.groupBy(*group).count().filter(F.col("count") > rows_per_task)
+    if total <= rows_per_task or crowded.isEmpty():
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    ranked = with_rank(rows, [*map(F.col, group), *order], name)
+    before = ranked.groupBy(*group).agg((F.min(name) - 1).alias("before"))
+    rank = (F.col(name) - F.col("before")).cast("int")
+    return skewed_join(ranked, before, group).select(*rows.columns, rank.alias(name))
+
+
 def first_rows(
-    rows: DataFrame, order: Sequence[Column], limit: int, rows_per_task: int = 2_000_000
+    rows: DataFrame, order: Sequence[Column], limit: int, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """The first `limit` rows in a total order, for limits in the thousands.
 
@@ -79,7 +100,7 @@ def exact_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     ranked = with_rank(rows.select(key, value), [F.col(key), F.col(value)], "rank")
     middles = ranked.groupBy(key).agg((F.min("rank") + F.max("rank")).alias("twice_middle"))
     return (
-        ranked.join(middles, key)
+        skewed_join(ranked, middles, [key])
         .filter(F.abs(F.col("rank") * 2 - F.col("twice_middle")) <= 1)
         .groupBy(key)
         .agg(F.avg(value).alias(name))

@@ -12,6 +12,7 @@ from roadrisk.operators.graph.kernels.searching import Method
 from roadrisk.operators.graph.reach import reach_marks
 from roadrisk.operators.graph.regions import DEFAULT_TILING, Regions, Tiling
 from roadrisk.operators.graph.search import SEARCH, Objective, spread
+from roadrisk.operators.joins import skewed_join
 from roadrisk.operators.scoring import DANGER_UNITS, END_POSITIONS, LENGTH_UNITS
 from roadrisk.schemas import EDGE_ENDS
 from roadrisk.sources.scratch import materialize, materialize_with
@@ -105,7 +106,7 @@ class RoadNetwork:
         links = self.edges.groupBy(EDGE_ENDS).agg(
             *[F.min(name).alias(name) for name in ("length_units", "danger_units")]
         )
-        return route_hops(routes).join(links, EDGE_ENDS)
+        return skewed_join(route_hops(routes), links, EDGE_ENDS)
 
     def _connect(
         self,

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadrisk.operators.joins import skewed_join
 from roadrisk.operators.routing.network import PAIR
 from roadrisk.operators.spatial.nearest import NodeIndex
 from roadrisk.sources.scratch import materialize
@@ -41,7 +42,7 @@ def per_trip(snapped: DataFrame, answers: DataFrame, also_on: Sequence[str] = ()
     """
     key = [*PAIR, *also_on]
     values = [name for name in answers.columns if name not in key]
-    joined = snapped.join(answers.withColumn("found", F.lit(True)), key, "left")
+    joined = skewed_join(snapped, answers.withColumn("found", F.lit(True)), key, "left")
     if "node_ids" in values:
         joined = joined.withColumn("node_ids", F.coalesce("node_ids", F.array()))
     answered = joined.select("trip_id", *also_on, "found", *values)

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roadrisk.operators import hotspot_views, map_extract
 from roadrisk.operators.routing import alternatives, baselines, coverage, detours, routes, tradeoffs
 from roadrisk.plans.dataset import Dataset
+from roadrisk.session import side_by_side
+from roadrisk.sources import geojson
+from roadrisk.sources.scratch import store
 
 
 def snap_trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,11 @@ def plan_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_nodes(trips, routes.both_routes(network, trips))
 
 
+def route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the length, mean danger and number of edges of both routes of every trip."""
+    return routes.trip_metrics(*Dataset(spark, data_dir).routing_inputs())
+
+
 def compare_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every trip what the safe route saves in danger and costs in distance and time."""
     return routes.compare_routes(*Dataset(spark, data_dir).routing_inputs())
@@ -51,6 +59,17 @@ def route_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return data.save("map_points", points)
 
 
+def route_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export every trip's pins and routes, and the hotspot markers, as GeoJSON for a map viewer."""
+    data = Dataset(spark, data_dir, out_dir)
+    points = routes.map_layers(*data.routing_inputs(), data["trips"], data["road_nodes"])
+    features = store(geojson.trip_features(points))
+    markers = geojson.marker_features(hotspot_views.hotspot_markers(data.hotspots))
+    geojson.write_features(features, data.output("trips_geojson"))
+    geojson.write_features(markers, data.output("markers_geojson"))
+    return features
+
+
 def blended_cost_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every trip's best mix of distance and danger for three levels of caution."""
     return tradeoffs.blended_routes(*Dataset(spark, data_dir).routing_inputs())
@@ -91,5 +110,9 @@ def routes_on_built_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each place's graph from the map extract, and cost the trips that stay in the place."""
     data = Dataset(spark, data_dir)
     places = data["place_boundaries"]
-    nodes, edges = map_extract.build_road_network(data["way_nodes"], data["map_nodes"], places)
-    return baselines.routes_within_places(nodes, edges, data.hotspots, data["trips"], places)
+    graphs, hotspots = side_by_side(
+        spark,
+        lambda: map_extract.build_road_network(data["way_nodes"], data["map_nodes"], places),
+        lambda: data.hotspots,
+    )
+    return baselines.routes_within_places(*graphs, hotspots, data["trips"], places)

@@ -10,6 +10,7 @@ HEADER = ",".join(schemas.REPORT_COLUMNS)
 # RFC 4180: a quote inside a field is doubled, and spaces belong to the field.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

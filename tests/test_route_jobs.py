@@ -1,5 +1,6 @@
 """The jobs that report on planned routes, against plain Dijkstra."""
 
+import json
 import statistics
 from collections import Counter, defaultdict
 
@@ -23,6 +24,16 @@ def test_comparison(run, roads):
     assert_same_rows(run.result, roads.comparison())
 
 
+@runs_job(routes.route_metrics)
+def test_metrics_of_both_routes(run, roads):
+    expected = [
+        (trip, name, bool(roads.route(name, *ends)), *roads.figures(name, *ends)[:3])
+        for trip, *ends in roads.trips
+        for name in OBJECTIVES
+    ]
+    assert_same_rows(run.result, expected)
+
+
 @runs_job(routes.shortest_routes)
 def test_shortest_routes(run, roads):
     found = {trip: roads.route("shortest", *ends) for trip, *ends in roads.trips}
@@ -72,8 +83,7 @@ def test_traffic_shift(run, roads):
     assert_same_rows(run.result, expected)
 
 
-@runs_job(routes.route_map_layers)
-def test_map_layers_and_markers_are_stored(run, data_dir, roads):
+def map_points(data_dir, roads):
     places = {row[0]: row[1:] for row in rows(query(data_dir, "FROM trips"))}
     expected = []
     for trip, *ends in roads.trips:
@@ -87,9 +97,33 @@ def test_map_layers_and_markers_are_stored(run, data_dir, roads):
             figures = roads.figures(layer, *ends)[:2]
             nodes = enumerate(roads.route(layer, *ends))
             expected += [(trip, layer, seq, *roads.positions[node], *figures) for seq, node in nodes]
-    assert_same_rows(run.result, expected)
-    markers = run.stored("hotspot_markers")
-    assert_same_rows(markers, stated(data_dir, "top_hotspot_markers"))
+    return expected
+
+
+@runs_job(routes.route_map_layers)
+def test_map_layers_and_markers_are_stored(run, data_dir, roads):
+    assert_same_rows(run.result, map_points(data_dir, roads))
+    assert_same_rows(run.stored("hotspot_markers"), stated(data_dir, "top_hotspot_markers"))
+
+
+@runs_job(routes.route_geojson)
+def test_geojson_holds_every_map_point(run, data_dir, roads):
+    def exported(name):
+        for part in (run.out_dir / name).glob("part-*"):
+            for feature in map(json.loads, part.read_text().splitlines()):
+                shape = feature["geometry"]
+                line = shape["coordinates"] if shape["type"] == "LineString" else None
+                for seq, (lon, lat) in enumerate(line or [shape["coordinates"]]):
+                    yield feature["properties"], seq, lat, lon
+
+    points = [
+        (about["trip_id"], about["layer"], *point, about.get("length_m"), about.get("mean_danger"))
+        for about, *point in exported("trips_geojson")
+    ]
+    assert_same_rows(points, map_points(data_dir, roads))
+    markers = [(lat, lon, about["label"]) for about, _, lat, lon in exported("markers_geojson")]
+    expected = stated(data_dir, "top_hotspot_markers").select(["marker_lat", "marker_lon", "label"])
+    assert_same_rows(markers, expected)
 
 
 def full_run_after_a_limited_one(spark, data_dir, out_dir):
