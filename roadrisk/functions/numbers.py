@@ -22,6 +22,11 @@ def is_number(value: ColumnOrName) -> Column:
     return F.isnotnull(value) & ~F.isnan(value)
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """A value moved into a range; null becomes `low`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A quotient that is 0 where it would be undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -25,7 +25,8 @@ _HIGHEST_LEVEL = 11
 _LANES_PER_TASK = 2
 _MOST_TASKS = 50_000
 
-_GROUP = ["region", "objective", "lane"]
+_WEIGHTED_REGION = ["region", "objective"]
+_GROUP = [*_WEIGHTED_REGION, "lane"]
 
 
 @dataclass(frozen=True)
@@ -117,25 +118,26 @@ class Regions:
 
         Returns the kernel's rows, stored, and the number of those whose `exits` is true.
         """
+        search = F.when(F.col("starts"), F.xxhash64(*_WEIGHTED_REGION, "search"))
+        searches = F.approx_count_distinct(search)
         placed, starting = store_with(
             rows.join(self.members, "node_id").withColumn("starts", F.expr("starts AND is_home")),
-            F.approx_count_distinct(F.expr("if(starts, xxhash64(region, objective, search), null)")),
+            searches,
         )
         if not starting:
             return no_rows(rows.sparkSession, from_arrow_schema(schema)), 0
-        searches = F.approx_count_distinct(F.when(F.col("starts"), F.col("search")))
         needed = F.greatest(
             searches / self.tiling.searches_per_lane, F.count("*") / self.tiling.rows_per_lane
         )
         lanes = (
-            placed.groupBy("region", "objective")
+            placed.groupBy(_WEIGHTED_REGION)
             .agg(F.least(F.ceil(needed), searches).alias("lanes"))
             .filter("lanes > 0")
         )
-        work = skewed_join(placed, lanes, ["region", "objective"]).withColumn(
+        work = skewed_join(placed, lanes, _WEIGHTED_REGION).withColumn(
             "lane", F.expr("pmod(xxhash64(search), lanes)")
         )
-        copies = lanes.selectExpr("region", "objective", "explode(sequence(0, lanes - 1)) AS lane")
+        copies = lanes.selectExpr(*_WEIGHTED_REGION, "explode(sequence(0, lanes - 1)) AS lane")
         # The tasks are heavy for their few bytes, so Spark must not merge them by size.
         tasks = max(
             int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),

@@ -93,13 +93,14 @@ def spread(
 
 def _as_labels(seeds: DataFrame) -> DataFrame:
     optional = {"tie": 0, "bound": math.inf, "ceiling": math.inf, "target_count": 0}
-    given = {name: F.col(name) if name in seeds.columns else F.lit(v) for name, v in optional.items()}
-    return seeds.select(
+    missing = {name: F.lit(value) for name, value in optional.items() if name not in seeds.columns}
+    return seeds.withColumns(missing).selectExpr(
         *_SLOT,
-        F.lit(0.0).alias("cost"),
-        given.pop("tie").cast("long").alias("tie"),
-        F.array("node_id").alias("trail"),
-        *[value.alias(name) for name, value in given.items()],
+        "0D AS cost",
+        "bigint(tie) AS tie",
+        "array(node_id) AS trail",
+        *_LIMITS,
+        "target_count",
     )
 
 
@@ -135,7 +136,7 @@ def _weigh(arcs: DataFrame, objectives: Sequence[Objective], watch: str) -> Data
 def _merge(state: DataFrame, found: DataFrame) -> DataFrame:
     """The landmarks and rim labels of the searches that go on. A new best at a rim `starts`."""
     running = found.filter("exits").select(SEARCH).distinct()
-    arrived = found.filter("exits OR wanted").selectExpr(*_SLOT, *_LABEL, *_LIMITS, "exits AS starts")
+    arrived = found.filter("exits OR wanted").drop("wanted").withColumnRenamed("exits", "starts")
     label = F.when(F.isnotnull("cost"), F.struct(*_LABEL, "starts", *_LIMITS))
     rows = state.withColumn("starts", F.lit(False)).unionByName(arrived, allowMissingColumns=True)
     return (

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 _MORE_THAN_ANY_STAGE_HAS = 2**30
 
 
-def skewed_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skewed_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Look rows up in a table that has few rows per key, letting Spark split their hot keys.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and

@@ -70,7 +70,8 @@ def with_rank_in_group(
     rows, total = materialize_with(rows, F.count("*"))
     crowded = rows.groupBy(*group).count().filter(F.col("count") > rows_per_task)
     if total <= rows_per_task or crowded.isEmpty():
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn(name, F.row_number().over(in_order))
     ranked = with_rank(rows, [*map(F.col, group), *order], name)
     before = ranked.groupBy(*group).agg((F.min(name) - 1).alias("before"))
     rank = (F.col(name) - F.col("before")).cast("int")

@@ -12,7 +12,6 @@ from roadrisk.operators.graph.kernels.searching import Method
 from roadrisk.operators.graph.reach import reach_marks
 from roadrisk.operators.graph.regions import DEFAULT_TILING, Regions, Tiling
 from roadrisk.operators.graph.search import SEARCH, Objective, spread
-from roadrisk.operators.joins import skewed_join
 from roadrisk.operators.scoring import DANGER_UNITS, END_POSITIONS, LENGTH_UNITS
 from roadrisk.schemas import EDGE_ENDS
 from roadrisk.sources.scratch import materialize, materialize_with
@@ -32,19 +31,17 @@ class RoadNetwork:
     """
 
     def __init__(self, edges: DataFrame, tiling: Tiling = DEFAULT_TILING) -> None:
-        attributes = {
-            "length_m": F.col("length_m"),
-            "length_units": whole_units("length_m", LENGTH_UNITS),
-        }
+        weights = {"length_m": F.min("length_m")}
+        weights["length_units"] = whole_units(weights["length_m"], LENGTH_UNITS)
         if "danger_weight" in edges.columns:
-            attributes["danger_weight"] = F.col("danger_weight")
-            attributes["danger_units"] = whole_units("danger_weight", DANGER_UNITS)
+            weights["danger_weight"] = F.min("danger_weight")
+            weights["danger_units"] = whole_units(weights["danger_weight"], DANGER_UNITS)
         if "in_hotspot" in edges.columns:
-            attributes["in_hotspot"] = F.col("in_hotspot")
-        self.edges = materialize(
-            edges.withColumns(attributes).select(*EDGE_ENDS, *END_POSITIONS, *attributes)
-        )
-        self.regions = Regions.of(self.edges, list(attributes), tiling)
+            weights["in_hotspot"] = F.min("in_hotspot")
+        # Parallel edges share their midpoint and so their danger: only the shortest matters.
+        links = edges.groupBy(*EDGE_ENDS, *END_POSITIONS)
+        self.edges = materialize(links.agg(*[value.alias(name) for name, value in weights.items()]))
+        self.regions = Regions.of(self.edges, list(weights), tiling)
 
     @cached_property
     def _marks(self) -> DataFrame:
@@ -89,24 +86,15 @@ class RoadNetwork:
 
     def measure(self, routes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add each route's `edge_count` and total `length_units` and `danger_units`."""
+        units = ["length_units", "danger_units"]
         totals = (
-            self.steps(routes.select(*key, "node_ids"))
+            route_hops(routes.select(*key, "node_ids"))
+            .join(self.edges, EDGE_ENDS)
             .groupBy(*key)
-            .agg(*[F.sum(name).alias(name) for name in ("length_units", "danger_units")])
-        )
-        return (
-            routes.join(totals, list(key), "left")
-            .fillna(0, ["length_units", "danger_units"])
-            .withColumn("edge_count", (F.size("node_ids") - 1).cast("long"))
-        )
-
-    def steps(self, routes: DataFrame) -> DataFrame:
-        """`route_hops` with the length and danger of the shortest edge under each."""
-        # Parallel edges share their midpoint, and so their danger.
-        links = self.edges.groupBy(EDGE_ENDS).agg(
-            *[F.min(name).alias(name) for name in ("length_units", "danger_units")]
+            .agg(*[F.sum(name).alias(name) for name in units])
         )
-        return skewed_join(route_hops(routes), links, EDGE_ENDS)
+        measured = routes.join(totals, list(key), "left").fillna(0, units)
+        return measured.withColumn("edge_count", (F.size("node_ids") - 1).cast("long"))
 
     def _connect(
         self,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.grid import cell_of, site_of
 from roadrisk.functions.labels import primary_road_class
 from roadrisk.functions.numbers import whole_units
+from roadrisk.operators.joins import skewed_join
 from roadrisk.operators.spatial.lines import cells_along, nearest_line
 from roadrisk.schemas import CELL_KEY, EDGE_ENDS, EDGE_KEY, SITE_KEY
 from roadrisk.settings import DANGER_EPSILON, DEFAULT_RULES, RiskRules
@@ -27,7 +28,8 @@ def with_end_positions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the positions of both ends, dropping the edges that have an unknown end."""
     positions = nodes.select("node_id", "lat", "lon")
     for end in "uv":
-        edges = edges.join(positions.toDF(f"edge_{end}", f"{end}_lat", f"{end}_lon"), f"edge_{end}")
+        key = f"edge_{end}"
+        edges = skewed_join(edges, positions.toDF(key, f"{end}_lat", f"{end}_lon"), [key])
     return edges
 
 
@@ -133,7 +135,7 @@ def score_along_line(
     scored: DataFrame, hotspots: DataFrame, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each edge's danger at its midpoint, next to the exact mean over all cells that it crosses."""
-    lines = scored.select(*EDGE_KEY, *END_POSITIONS, F.col("danger_weight").alias("midpoint_danger"))
+    lines = scored.selectExpr(*EDGE_KEY, *END_POSITIONS, "danger_weight AS midpoint_danger")
     return (
         with_danger(cells_along(lines, rules.cell_size), hotspots, rules)
         .groupBy(*EDGE_KEY, "midpoint_danger")

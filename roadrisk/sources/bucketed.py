@@ -58,7 +58,7 @@ class BucketedTable:
         return self._update(updates, lambda stored, new: combine(stored.unionByName(new)))
 
     def upsert(self, updates: DataFrame, key: Sequence[str]) -> list[int]:
-        """Insert rows, replacing the stored ones with the same `key`. Nulls in it count as equal."""
+        """Insert rows in place of the stored ones with the same `key`, where nulls are equal."""
 
         def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
             same_key = [stored[name].eqNullSafe(new[name]) for name in key]
@@ -67,7 +67,7 @@ class BucketedTable:
         return self._update(updates, replace_matches)
 
     def replace(self, rows: DataFrame, buckets: Collection[int] | None = None) -> None:
-        """Make `rows` the whole content of all buckets, or of the given ones, to which they belong."""
+        """Make `rows` the whole table, or the whole of some buckets, to which they must belong."""
         latest = self._latest()
         name = f"data-{uuid.uuid4().hex}"
         target = Folder(self._spark, self._folder.child(name))

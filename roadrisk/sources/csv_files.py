@@ -41,10 +41,8 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     others = [name for name in lines.columns if name != "line"]
-    return (
-        lines.filter((F.trim(line) != "") & (line != HEADER))
-        .select(*others, F.inline(F.array(F.from_csv(line, schemas.REPORT, _DIALECT))))
-    )
+    records = lines.filter((F.trim(line) != "") & (line != HEADER))
+    return records.select(*others, F.inline(F.array(F.from_csv(line, schemas.REPORT, _DIALECT))))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -124,11 +124,12 @@ class FeedQuality(StreamJob):
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         failed = F.col("failed_rule")
+        counts = {name: F.count_if(failed.eqNullSafe(rule)) for name, rule in self._COUNTS.items()}
         totals = (
             with_failed_rule(stream)
             .withColumn("report_day", report_day())
             .groupBy(self._KEY)
-            .agg(*[F.count_if(failed.eqNullSafe(r)).alias(name) for name, r in self._COUNTS.items()])
+            .agg(*[count.alias(name) for name, count in counts.items()])
         )
         # Updates carry running totals and not increments, so storing one twice does no harm.
         updates = totals.writeStream.outputMode("update")

@@ -133,7 +133,8 @@ def _pages(rng):
 def _lines(rng):
     def line(report):
         fields = ["" if value is None else str(value) for value in report[:4]]
-        fields += [report[4] or "", rng.choice(["app", '"web, kiosk"', " app", '""']), str(_time(rng))]
+        source = rng.choice(["app", '"web, kiosk"', " app", '""'])
+        fields += [report[4] or "", source, str(_time(rng))]
         return ",".join([*fields, "extra"][: rng.choice([7] * 8 + [1, 3, 4, 8])])
 
     lines = [line(report) for report in _reports(rng, 300)[:300]]
@@ -226,7 +227,8 @@ def _map_extract(rng):
         for line in range(0, size, 3):
             for street in ([(line, i) for i in range(size)], [(i, line) for i in range(size)]):
                 cut = rng.randrange(1, size - 1)
-                ways += [[lattice[at][0] for at in part] for part in (street[: cut + 1], street[cut:])]
+                members = [lattice[at][0] for at in street]
+                ways += [members[: cut + 1], members[cut:]]
     ways += [ways[0], ways[5][:1], ways[7][:1] * 2 + ways[7][1:], [ways[9][0], 1, ways[2][0]]]
     classes = ["residential"] * 6 + ["primary"] * 3 + ["Footway", "footway", "service", None]
     directions = [None] * 9 + ["no", "yes", "true", "1", "-1", "reverse", "alternating", "Yes"]
@@ -250,13 +252,14 @@ def _places(rng):
     def star(lat, lon, radius, corners):
         angles = [math.tau * corner / corners for corner in range(corners)]
         spans = [(angle, radius * rng.uniform(0.6, 1)) for angle in angles]
-        return [(lat + span * math.sin(angle), lon + span * math.cos(angle)) for angle, span in spans]
+        return [(lat + span * math.sin(turn), lon + span * math.cos(turn)) for turn, span in spans]
 
     district = star(0.002, 0.002, 0.004, 300)
+    bow_tie = [(-0.00511, -0.00523), (0.00517, 0.00509), (-0.00503, 0.00531), (0.00521, -0.005)]
     rings = [
         ("Équateur", star(0.0, 0.0, 0.012, 9)),
         ("North", district[::-1] + district[-1:]),
-        ("North", [(-0.00511, -0.00523), (0.00517, 0.00509), (-0.00503, 0.00531), (0.00521, -0.005)]),
+        ("North", bow_tie),
         (None, [(51.19, 179.99), (51.19, 180.0), (51.21, 180.0), (51.21, 179.99)]),
         ("Pole", [(89.98, 19.0), (89.98, 21.0), (90.0, 20.00107)]),
         ("Rings", [(0.015, 0.015), (0.015, 0.04), (0.04, 0.04), (0.04, 0.015)]),

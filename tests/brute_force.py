@@ -16,7 +16,8 @@ def metres(lat, lon, other_lat, other_lon):
     """Great-circle distance; any argument may be an array."""
     lat, lon, other_lat, other_lon = map(np.radians, (lat, lon, other_lat, other_lon))
     east = np.cos(lat) * np.cos(other_lat) * np.sin((lon - other_lon) / 2) ** 2
-    return 2 * RADIUS_M * np.arcsin(np.sqrt(np.minimum(1, np.sin((lat - other_lat) / 2) ** 2 + east)))
+    north = np.sin((lat - other_lat) / 2) ** 2
+    return 2 * RADIUS_M * np.arcsin(np.sqrt(np.minimum(1, north + east)))
 
 
 def neighbours_within(positions, radius_m):
@@ -87,7 +88,11 @@ def merged_edges(segments):
                 chain.append(next(s for s in leaving[here] if s[1] != before))
             totals = math.fsum(s[2] for s in chain), sorted({s[3] for s in chain})
             chains[start, chain[-1][1]].append(totals)
-    return [(*ends, key, *c) for ends, found in chains.items() for key, c in enumerate(sorted(found))]
+    return [
+        (*pair, key, *chain)
+        for pair, parallel in chains.items()
+        for key, chain in enumerate(sorted(parallel))
+    ]
 
 
 def dijkstra(edges, origin, extend, start=0):

@@ -22,6 +22,10 @@ JVM_OPTIONS = (
 )
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="sample tables within TEST_DATA_DIR")
+
+
 @dataclass
 class Run:
     """What a job returned, and the way to what it stored."""
@@ -53,10 +57,10 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory):
+def folders(pytestconfig, tmp_path_factory):
     """The sample tables, small tables full of corner cases, and tables without a row."""
     return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample")),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }

@@ -119,7 +119,8 @@ def _plain(value):
 
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(v), 0.0 if math.isnan(v) else v) for v in row if isinstance(v, float)]
+    inexact = [value for value in row if isinstance(value, float)]
+    return exact, [(1, 0.0) if math.isnan(value) else (0, value) for value in inexact]
 
 
 def _close(a, b, tolerance):

@@ -107,7 +107,8 @@ def test_strong_components(run, data_dir):
 
 def test_strong_components_of_rings_that_feed_each_other_across_regions(spark):
     nodes = [(i, i // 4 * 0.001, i % 4 * 0.0001) for i in range(40)]
-    links = [(i, i // 4 * 4 + (i + 1) % 4) for i in range(40)] + [(i, i + 4) for i in range(0, 36, 4)]
+    rings = [(i, i // 4 * 4 + (i + 1) % 4) for i in range(40)]
+    links = rings + [(i, i + 4) for i in range(0, 36, 4)]
     links += [(39, 30)]
     found = strong_components(
         spark.createDataFrame(nodes, schemas.NODE),
@@ -122,5 +123,6 @@ def test_components_that_span_many_batches(spark, shuffled):
     ids = random.Random(1).sample(range(-(10**12), 10**12), 3000) if shuffled else range(3000)
     chain = [(ids[i], ids[i + 1]) for i in range(1999) if i != 700]
     links = chain + [(ids[2500], ids[i]) for i in range(2000, 3000)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_batch=200)
+    table = spark.createDataFrame(links, "a long, b long")
+    found = connected_components(table, links_per_batch=200)
     assert_same_rows(found, [(node, min(part)) for part in groups(ids, links) for node in part])

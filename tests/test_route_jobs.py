@@ -1,8 +1,8 @@
 """The jobs that report on planned routes, against plain Dijkstra."""
 
 import json
-import statistics
 from collections import Counter, defaultdict
+from statistics import mean, median
 
 import pytest
 
@@ -67,7 +67,7 @@ def test_benefit_summary(run, roads):
     expected = []
     for band, trips in bands.items():
         rerouted, reduction, overhead, seconds = zip(*trips)
-        averages = statistics.mean(reduction), statistics.median(reduction), statistics.mean(overhead)
+        averages = mean(reduction), median(reduction), mean(overhead)
         expected.append((band, len(trips), sum(rerouted), *averages, sum(seconds) / 60))
     assert_same_rows(run.result, expected)
 
@@ -96,7 +96,7 @@ def map_points(data_dir, roads):
         for layer in OBJECTIVES:
             figures = roads.figures(layer, *ends)[:2]
             nodes = enumerate(roads.route(layer, *ends))
-            expected += [(trip, layer, seq, *roads.positions[node], *figures) for seq, node in nodes]
+            expected += [(trip, layer, seq, *roads.positions[n], *figures) for seq, n in nodes]
     return expected
 
 

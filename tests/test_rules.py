@@ -13,7 +13,7 @@ from roadrisk.operators import cleaning, hotspot_views, hotspots, ingest, orderi
 from roadrisk.operators.routing import routes
 from roadrisk.operators.routing.network import RoadNetwork
 from roadrisk.settings import RiskRules
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows
 
 
 def values_of(spark, expression, inputs, schema):
@@ -22,12 +22,14 @@ def values_of(spark, expression, inputs, schema):
 
 def test_status_must_match_exactly(spark):
     statuses = ["Open - Dup", "Open", "Closed", "closed", "Open-Dup", None]
-    assert values_of(spark, ingest.status_severity("value"), statuses, "string") == [2, 3, 4, 3, 3, 3]
+    severity = ingest.status_severity("value")
+    assert values_of(spark, severity, statuses, "string") == [2, 3, 4, 3, 3, 3]
 
 
 def test_corners_lie_south_west_and_a_border_can_fall_low(spark):
     corner = cell_corner(cell_index("value", 0.001), 0.001)
-    assert values_of(spark, corner, [41.8827, -87.6233, 41.846], "double") == [41.882, -87.624, 41.845]
+    coordinates = [44.3187, -39.6423, 41.846]
+    assert values_of(spark, corner, coordinates, "double") == [44.318, -39.643, 41.845]
 
 
 def test_labels_take_halves_up(spark):
@@ -60,7 +62,8 @@ def test_deduplication_goes_by_cell_and_not_by_distance(spark):
 def test_counts_are_scaled_by_the_largest_hotspot(spark, rules, scores):
     cells = [(10, 3.0), (3, 2.0), (2, 5.0), (50, 1.9)]
     table = spark.createDataFrame(cells, "report_count long, avg_severity double")
-    assert [row.cell_danger_score for row in hotspots.score_hotspots(table, rules).collect()] == scores
+    scored = hotspots.score_hotspots(table, rules)
+    assert [row.cell_danger_score for row in scored.collect()] == scores
 
 
 def test_rules_refuse_nonsense():
@@ -69,7 +72,8 @@ def test_rules_refuse_nonsense():
 
 
 @pytest.mark.parametrize(
-    ("scores", "filled"), [([0.4, 0.4], {17: 2}), ([0.3, 0.309999, 0.31, 0.65], {0: 2, 1: 1, 34: 1})]
+    ("scores", "filled"),
+    [([0.4, 0.4], {17: 2}), ([0.3, 0.309999, 0.31, 0.65], {0: 2, 1: 1, 34: 1})],
 )
 def test_histogram_borders(spark, scores, filled):
     table = spark.createDataFrame(scores, "double").toDF("cell_danger_score")
@@ -78,7 +82,8 @@ def test_histogram_borders(spark, scores, filled):
 
 
 def network_of(spark, edges):
-    table = spark.createDataFrame(edges, "edge_u long, edge_v long, length_m double, danger_weight double")
+    schema = "edge_u long, edge_v long, length_m double, danger_weight double"
+    table = spark.createDataFrame(edges, schema)
     nodes = spark.range(6).selectExpr("id AS node_id", "id * 1e-4 AS lat", "0D AS lon")
     trip = spark.range(1).selectExpr("id AS trip_id", "0L AS origin_node", "5L AS dest_node")
     return RoadNetwork(scoring.with_end_positions(table, nodes)), trip
@@ -105,5 +110,8 @@ def test_ranks_medians_and_top_rows_across_many_partitions(spark):
     assert_same_rows(ranked, [(value, rank) for rank, value in enumerate(sorted(numbers), 1)])
     medians = [(k, float(statistics.median(n for n in numbers if n % 3 // 2 == k))) for k in (0, 1)]
     assert_same_rows(ordering.exact_median(table, "kind", "value", "median"), medians)
+    grouped = ordering.with_rank_in_group(table, ["kind"], [F.col("value")], "rank", 100)
+    kinds = [sorted(n for n in numbers if n % 3 // 2 == kind) for kind in (0, 1)]
+    assert_same_rows(grouped, [(k, n, rank) for k in (0, 1) for rank, n in enumerate(kinds[k], 1)])
     top = ordering.first_rows(table.repartition(20), [F.col("value")], 30, rows_per_task=1)
     assert [row.value for row in top.collect()] == sorted(numbers)[:30]
