@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import ColumnOrName, as_column
 
+CELLS_PER_ROW = 2**32
+
 
 def cell_index(coordinate: ColumnOrName, size: float) -> Column:
     """Number of the cell that holds a coordinate.
@@ -30,6 +32,11 @@ def cell_centre(index: ColumnOrName, size: float) -> Column:
     return (as_column(index) + 0.5) * size
 
 
+def cell_number(lat_index: ColumnOrName, lon_index: ColumnOrName) -> Column:
+    """Both indices of a cell as one number that sorts like the pair, only faster."""
+    return as_column(lat_index) * CELLS_PER_ROW + as_column(lon_index)
+
+
 def cell_of(size: float, lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> dict[str, Column]:
     """`lat_idx` and `lon_idx` of a position, ready for `withColumns`."""
     return {"lat_idx": cell_index(lat, size), "lon_idx": cell_index(lon, size)}

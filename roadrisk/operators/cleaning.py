@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import first_match
-from roadrisk.functions.grid import site_of
+from roadrisk.functions.grid import cell_number, site_of
 from roadrisk.functions.numbers import is_number
 from roadrisk.functions.sphere import is_latitude, is_longitude
 from roadrisk.functions.times import parse_report_time, report_year
@@ -66,10 +66,10 @@ def dedupe_reports(
     this to earlier winners plus new reports gives the winners of everything.
     """
     ties = [F.asc_nulls_last(name) for name in _TIE_BREAKERS if name in reports.columns]
-    by_severity = Window.partitionBy(*SITE_KEY, *per).orderBy(F.desc("severity"), *ties)
+    site = cell_number(*site_of(rules.site_size).values())
+    by_severity = Window.partitionBy(site, *per).orderBy(F.desc("severity"), *ties)
     return (
-        reports.withColumns(site_of(rules.site_size))
-        .withColumn("place", F.row_number().over(by_severity))
+        reports.withColumn("place", F.row_number().over(by_severity))
         .filter(F.col("place") == 1)
         .select(reports.columns)
     )

@@ -22,7 +22,7 @@ from roadrisk.sources.scratch import materialize, no_rows, store, store_with
 _LOWEST_LEVEL = 2
 _HIGHEST_LEVEL = 11
 
-_LANES_PER_TASK = 2
+_LANES_PER_TASK = 4
 _MOST_TASKS = 50_000
 
 _WEIGHTED_REGION = ["region", "objective"]
@@ -35,16 +35,20 @@ class Tiling:
 
     Attributes:
         max_edges: about the most edges in one region.
-        cell_size: side in degrees of the grid that tiles are made of.
+        grid_bits: tiles are made of cells, of which 2**grid_bits span the equator.
         searches_per_lane: how many searches share one copy of a region's edges.
         rows_per_lane: about the most labels and targets that go with that copy.
     """
 
     max_edges: int = 200_000
-    cell_size: float = 2.0**-8
+    grid_bits: int = 16
     searches_per_lane: int = 512
     rows_per_lane: int = 500_000
 
+    def __post_init__(self) -> None:
+        if not _HIGHEST_LEVEL < self.grid_bits < 32:
+            raise ValueError(f"grid_bits must be from {_HIGHEST_LEVEL + 1} to 31")
+
 
 DEFAULT_TILING = Tiling()
 
@@ -71,12 +75,12 @@ class Regions:
         cls, edges: DataFrame, attributes: Sequence[str] = (), tiling: Tiling = DEFAULT_TILING
     ) -> "Regions":
         """Split edges that carry their end positions. `edges` is read twice."""
-        arcs = _arcs(edges, attributes, tiling.cell_size)
+        arcs = _arcs(edges, attributes, tiling)
         # A smallest tile that is still too full, such as one around a hub, is dealt out by hash.
         shard = F.expr("pmod(xxhash64(node_id, other_id), shards)")
         arcs = materialize(
-            arcs.join(_cover(arcs, 2 * tiling.max_edges), ["row", "column"]).select(
-                F.xxhash64("south", "west", "north", shard).alias("region"),
+            arcs.join(_cover(arcs, tiling), ["row", "column"]).select(
+                F.xxhash64("tile", shard).alias("region"),
                 F.expr("(row << 32) + column AS cell"),
                 "node_id",
                 "other_id",
@@ -120,9 +124,9 @@ class Regions:
         """
         search = F.when(F.col("starts"), F.xxhash64(*_WEIGHTED_REGION, "search"))
         searches = F.approx_count_distinct(search)
-        placed, starting = store_with(
+        placed, (starting, visited) = store_with(
             rows.join(self.members, "node_id").withColumn("starts", F.expr("starts AND is_home")),
-            searches,
+            F.array(searches, F.approx_count_distinct("region")),
         )
         if not starting:
             return no_rows(rows.sparkSession, from_arrow_schema(schema)), 0
@@ -139,10 +143,9 @@ class Regions:
         )
         copies = lanes.selectExpr(*_WEIGHTED_REGION, "explode(sequence(0, lanes - 1)) AS lane")
         # The tasks are heavy for their few bytes, so Spark must not merge them by size.
-        tasks = max(
-            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-            min(starting // (_LANES_PER_TASK * self.tiling.searches_per_lane), _MOST_TASKS),
-        )
+        groups = visited + starting // self.tiling.searches_per_lane
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, min(groups // _LANES_PER_TASK, _MOST_TASKS))
         left, right = (
             side.toDF(*side.columns).repartition(tasks, *_GROUP).groupBy(_GROUP)
             for side in (work, weigh(self.arcs.join(copies, "region")))
@@ -153,9 +156,10 @@ class Regions:
         return store_with(found, F.count_if("exits"))
 
 
-def _arcs(edges: DataFrame, attributes: Sequence[str], cell_size: float) -> DataFrame:
+def _arcs(edges: DataFrame, attributes: Sequence[str], tiling: Tiling) -> DataFrame:
+    around = 2**tiling.grid_bits
     cells = {
-        f"{end}_{index}": cell_index(f"{end}_{axis}", cell_size)
+        f"{end}_{index}": cell_index(f"{end}_{axis}", 360 / around)
         for end in "uv"
         for index, axis in (("row", "lat"), ("column", "lon"))
     }
@@ -163,10 +167,13 @@ def _arcs(edges: DataFrame, attributes: Sequence[str], cell_size: float) -> Data
         stack(2, false, edge_u, u_row, u_column, edge_v, v_row, v_column,
                  true, edge_v, v_row, v_column, edge_u, u_row, u_column)
         AS (backward, node_id, row, column, other_id, other_row, other_column)"""
-    return edges.filter("edge_u <> edge_v").withColumns(cells).selectExpr(both_ends, *attributes)
+    arcs = edges.filter("edge_u <> edge_v").withColumns(cells).selectExpr(both_ends, *attributes)
+    # The other end is counted from this one the short way, which may lead over longitude ±180.
+    eastward = f"pmod(other_column - column + {around // 2}, {around}) - {around // 2}"
+    return arcs.withColumn("other_column", F.expr(f"column + {eastward}"))
 
 
-def _cover(arcs: DataFrame, max_arcs: int) -> DataFrame:
+def _cover(arcs: DataFrame, tiling: Tiling) -> DataFrame:
     """For each occupied grid cell, the bounds of the regions that cover it.
 
     A cell's home is the smallest tile that no edge leaves, which keeps a separate town in one
@@ -191,8 +198,11 @@ def _cover(arcs: DataFrame, max_arcs: int) -> DataFrame:
             f"(tile_{index} + 1) * side + margin - 1 AS {high}",
         )
 
-    tile = F.struct("level", "tile_row", "tile_column")
-    same_tile = Window.partitionBy("level", "tile_row", "tile_column")
+    wrapped = f"pmod(tile_column, {2**tiling.grid_bits} >> level)"
+    # One number per tile, which sorts by level first.
+    number = F.expr(f"(bigint(level) << 58) + (tile_row << 29) + {wrapped}")
+    tile = F.col("tile")
+    same_tile = Window.partitionBy(tile)
     same_cell = Window.partitionBy("row", "column")
     stays = "southmost >= south AND northmost <= north AND westmost >= west AND eastmost <= east"
     fits = F.col("shards") == 1
@@ -203,14 +213,15 @@ def _cover(arcs: DataFrame, max_arcs: int) -> DataFrame:
         F.min(F.when(own, tile)).over(same_cell),
     )
     sizes = {
-        "shards": F.ceil(F.sum("arcs").over(same_tile) / max_arcs),
+        "shards": F.ceil(F.sum("arcs").over(same_tile) / (2 * tiling.max_edges)),
         "closed": F.bool_and(F.expr(stays)).over(same_tile),
     }
     # The windows run over grid cells, not edges, and a tile has a fixed number of cells.
     return (
-        tiles.withColumns(sizes)
+        tiles.withColumn("tile", number)
+        .withColumns(sizes)
         .withColumn("is_home", tile == home)
         .withColumn("in_use", F.bool_or("is_home").over(same_tile))
         .filter("in_use")
-        .select("row", "column", "south", "north", "west", "east", "shards", "is_home")
+        .select("row", "column", "tile", "south", "north", "west", "east", "shards", "is_home")
     )

@@ -66,26 +66,30 @@ class NodeIndex:
         """
         position = [*self._within, "lat", "lon"]
         spots = points.filter(is_position()).select(position).distinct()
+        spots = spots.withColumn("point", cartesian())
         reach = self._side / 2
-        around = voxels.voxels_around(
-            spots.withColumn("point", cartesian()), "point", reach, self._side
+        nearby = (
+            voxels.voxels_around(spots, "point", reach, self._side)
+            .join(self._nodes, self._key)
+            .filter(voxels.distance("point", "node") <= reach)
+        )
+        settled = F.isnotnull("node_id")
+        nearest, open_spots = store_with(
+            self._closest(nearby.unionByName(spots, allowMissingColumns=True)), F.count_if(~settled)
         )
-        nearby = self._closest(around.join(self._nodes, self._key, "left"))
-        settled = F.coalesce(F.col("distance_m") < reach - _NOISE_M, F.lit(False))
-        nearest, open_spots = store_with(nearby, F.count_if(~settled))
         if open_spots:
-            distant = self._descend(nearest.filter(~settled).select(position))
+            distant = self._descend(nearest.filter(~settled).select(spots.columns))
             nearest = nearest.filter(settled).unionByName(distant)
-        return points.join(nearest, position, "left")
+        metres = great_circle_m("lat", "lon", "node_lat", "node_lon").alias("distance_m")
+        return points.join(nearest.select(*position, "node_id", metres), position, "left")
 
     def _descend(self, spots: DataFrame) -> DataFrame:
         """Branch and bound: open a box only if it could hold something nearer than a known node."""
         # Voxels as wide as the Earth are its eight octants, the roots of the tree.
         parent_side = 2 * EARTH_RADIUS_M
-        spots = spots.withColumn("point", cartesian())
         opened = spots
         for index in VOXEL:
-            opened = opened.withColumn(index, F.explode(F.lit([-1, 0]).cast("array<bigint>")))
+            opened = opened.withColumn(index, F.expr("explode(array(-1L, 0L))"))
         same_spot = Window.partitionBy(*self._within, "lat", "lon")
         known = F.min(voxels.distance("point", "node")).over(same_spot)
         promising = voxels.gap(("point", "point"), ("low", "high")) <= F.col("known") + _NOISE_M
@@ -116,14 +120,13 @@ class NodeIndex:
         )
 
     def _closest(self, candidates: DataFrame) -> DataFrame:
-        distance = F.col("distance_m")
-        choice = F.struct(F.rint(distance / _NOISE_M), "node_id", distance)
-        metres = great_circle_m("lat", "lon", "node_lat", "node_lon")
+        distance = F.rint(voxels.distance("point", "node") / _NOISE_M)
+        choice = F.struct(distance, "node_id", "node_lat", "node_lon")
+        spot = [*self._within, "lat", "lon", "point"]
         return (
-            candidates.withColumn("distance_m", metres)
-            .groupBy(*self._within, "lat", "lon")
-            .agg(F.min(F.when(distance.isNotNull(), choice)).alias("best"))
-            .select(*self._within, "lat", "lon", "best.node_id", "best.distance_m")
+            candidates.groupBy(spot)
+            .agg(F.min(F.when(F.isnotnull("node_id"), choice)).alias("best"))
+            .select(*spot, "best.node_id", "best.node_lat", "best.node_lon")
         )
 
 

@@ -10,6 +10,9 @@ SCORE_DECIMALS = 6
 # Added to every edge's danger, so that no edge is free even with a base danger of zero.
 DANGER_EPSILON = 1e-9
 
+# About a centimetre. With smaller cells, a row around the Earth would outgrow 32 bits.
+SMALLEST_CELL = 1e-7
+
 # Town traffic at 30 km/h.
 SPEED_MPS = 8.33
 
@@ -37,8 +40,8 @@ class RiskRules:
     base_danger: float = 0.05
 
     def __post_init__(self) -> None:
-        if not (self.site_size > 0 and self.cell_size > 0):
-            raise ValueError("site_size and cell_size must be positive")
+        if not (self.site_size >= SMALLEST_CELL and self.cell_size >= SMALLEST_CELL):
+            raise ValueError(f"site_size and cell_size must be at least {SMALLEST_CELL} degrees")
         if min(self.count_weight, self.severity_weight, self.base_danger) < 0:
             raise ValueError("weights and base_danger must not be negative")
 

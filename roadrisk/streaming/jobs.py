@@ -6,10 +6,10 @@ state never expires; it lives in stored tables or in RocksDB, not on the heap.
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,7 +22,7 @@ from roadrisk.operators.routing.trips import snap_trips
 from roadrisk.operators.spatial.nearest import NodeIndex
 from roadrisk.schemas import EDGE_ENDS, REPORT_COLUMNS
 from roadrisk.sources.bucketed import BucketedTable
-from roadrisk.sources.scratch import store
+from roadrisk.sources.scratch import materialize, store
 from roadrisk.sources.tables import read_stage, write_stage
 from roadrisk.streaming.ledgers import BurstLedger, CleanLedger, HotspotLedger, RequestLedger
 
@@ -67,8 +67,18 @@ class StreamJob(ABC):
         """A path inside the job's folder."""
         return posixpath.join(self.folder, *names)
 
-    def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", self.path(name))
+    def _append(
+        self, rows: DataFrame, name: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataStreamWriter:
+        """Give each batch a folder of its own, which it replaces if it has to run again."""
+
+        def write(batch: DataFrame, number: int) -> None:
+            write_stage(prepare(batch) if prepare else batch, self.path(name, f"batch={number}"))
+
+        return rows.writeStream.outputMode("update").foreachBatch(write)
+
+    def _appended(self, name: str) -> DataFrame:
+        return read_stage(self.spark, self.path(name)).drop("batch")
 
 
 class LedgerFeed(StreamJob):
@@ -95,15 +105,14 @@ class RequestIngest(StreamJob):
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         pages = ingest.decode_pages(stream)
-        # Copies within a page are dropped before the shuffle.
-        reports = ingest.page_reports(pages.withColumn("requests", F.array_distinct("requests")))
+        reports = _when_first_complete(ingest.page_reports(pages), REPORT_COLUMNS, [F.lit(True)])
         return {
-            "reports": self._append(reports.select(REPORT_COLUMNS).dropDuplicates(), "reports"),
+            "reports": self._append(reports, "reports"),
             "refused_pages": self._append(ingest.refused_pages(pages), "refused_pages"),
         }
 
     def result(self) -> DataFrame:
-        return read_stage(self.spark, self.path("reports"))
+        return self._appended("reports")
 
 
 class FeedQuality(StreamJob):
@@ -146,26 +155,32 @@ class HotspotPassages(StreamJob):
         super().__init__(spark, folder)
         hot = scored_edges.filter("in_hotspot").select(*EDGE_ENDS, "danger_weight")
         self._edges = store(hot.distinct())
+        ends = self._edges.selectExpr("stack(2, edge_u, 0L, edge_v, 1L) AS (node_id, offset)")
+        self._ends = store(ends.distinct())
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        def positions_at(end: str) -> DataFrame:
-            """Only positions at that end of some hotspot edge are worth keeping as state."""
-            at_edge = stream.withColumnRenamed("node_id", end)
-            at_edge = at_edge.join(self._edges.select(end), end, "left_semi")
-            return at_edge.dropDuplicates(["trip_id", "seq"])
-
-        seq = F.col("seq").cast("long")
-        entries = positions_at("edge_u").withColumn("step", seq + 1)
-        exits = positions_at("edge_v").select("trip_id", seq.alias("step"), "edge_v")
-        passages = (
-            entries.join(exits, ["trip_id", "step"])
-            .join(self._edges, EDGE_ENDS)
-            .select("trip_id", "seq", *EDGE_ENDS, "passed_at", "danger_weight")
+        # A position may start the hop at its own seq and end the one before. It becomes state
+        # only in the roles that its node has in some hotspot edge.
+        halves = stream.join(self._ends, "node_id").withColumn("seq", F.expr("seq - offset"))
+        starts, ends = F.col("offset") == 0, F.col("offset") == 1
+        hops = _when_first_complete(
+            halves,
+            ["trip_id", "seq"],
+            [starts, ends],
+            F.max(F.when(starts, F.col("node_id"))).alias("edge_u"),
+            F.max(F.when(ends, F.col("node_id"))).alias("edge_v"),
+            F.max(F.when(starts, F.col("passed_at"))).alias("passed_at"),
         )
-        return {"passages": self._append(passages, "passages")}
+        return {"passages": self._append(hops, "passages", self._over_hotspots)}
 
     def result(self) -> DataFrame:
-        return read_stage(self.spark, self.path("passages"))
+        return self._appended("passages")
+
+    def _over_hotspots(self, hops: DataFrame) -> DataFrame:
+        # A batch must be read in full to advance its state, even if no edge could match it.
+        passages = materialize(hops).join(self._edges, EDGE_ENDS)
+        seq = F.col("seq").cast("int")
+        return passages.select("trip_id", seq, *EDGE_ENDS, "passed_at", "danger_weight")
 
 
 class TripRouter(StreamJob):
@@ -179,15 +194,33 @@ class TripRouter(StreamJob):
         self._index = index
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"answers": stream.writeStream.foreachBatch(self._answer)}
+        return {"answers": self._append(stream, "answers", self._answer)}
 
     def result(self) -> DataFrame:
-        return read_stage(self.spark, self.path("answers")).drop("batch")
-
-    def _answer(self, trips: DataFrame, batch: int) -> None:
-        # A batch that runs again replaces its own folder, so no trip is answered twice.
-        answers = safe_route_answers(self._network, snap_trips(trips, self._index))
-        write_stage(answers, self.path("answers", f"batch={batch}"))
+        return self._appended("answers")
+
+    def _answer(self, trips: DataFrame) -> DataFrame:
+        return safe_route_answers(self._network, snap_trips(trips, self._index))
+
+
+def _when_first_complete(
+    stream: DataFrame, key: list[str], parts: list[Column], *values: Column
+) -> DataFrame:
+    """Each key with its aggregated `values`, once: in the batch that brings its last missing part.
+
+    Unlike `dropDuplicates` or a join of two streams, an aggregate merges copies before the shuffle
+    and keeps one row of state per key. A batch keeps its timestamp when it runs again.
+    """
+    batch = F.col("batch_time")
+    arrivals = F.array(*[F.min(F.when(part, batch)) for part in parts])
+    complete = F.forall(arrivals, F.isnotnull) & (F.array_max(arrivals) == F.max(batch))
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(complete.alias("just_completed"), *values)
+        .filter("just_completed")
+        .drop("just_completed")
+    )
 
 
 @contextmanager

@@ -113,7 +113,7 @@ def test_strong_components_of_rings_that_feed_each_other_across_regions(spark):
     found = strong_components(
         spark.createDataFrame(nodes, schemas.NODE),
         spark.createDataFrame(links, "edge_u long, edge_v long"),
-        Tiling(max_edges=30, cell_size=2.0**-12),
+        Tiling(max_edges=30, grid_bits=20),
     )
     assert_same_rows(found, mutual_reach(range(40), links))
 
