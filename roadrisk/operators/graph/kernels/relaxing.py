@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-# Searches are worked off in chunks of this many slots, about 32 MB.
+# Searches are worked off in chunks of this many slots, about 32 MB; fewer in a dense graph.
 _SLOTS_PER_CHUNK = 2_000_000
 
 # Gives the cost and the tie of the labels of near slots after following arcs to far slots.
@@ -84,7 +84,7 @@ class Piece:
         rows = rows.filter(np.isin(values(rows, "search"), searches)).sort_by("search")
         search = np.searchsorted(searches, values(rows, "search"))
         slots = search * self.size + self.number(values(rows, "node_id"))
-        width = max(1, _SLOTS_PER_CHUNK // max(1, self.size))
+        width = max(1, _SLOTS_PER_CHUNK // max(1, self.size, self.arcs.num_rows // 4))
         for low in range(0, searches.size, width):
             start, stop = np.searchsorted(search, [low, low + width])
             heads = starting.take(first[low : low + width])

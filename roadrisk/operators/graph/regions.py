@@ -116,16 +116,18 @@ class Regions:
     ) -> tuple[DataFrame, int]:
         """Run `kernel` on the rows of a few hundred searches together with one region's arcs.
 
-        Rows carry `objective`, `search`, `node_id` and `starts`. They go to all regions of their
-        node, but start a search only in its home. A busy region is split into lanes, each with its
-        own copy of the arcs; `weigh` prepares that copy for the lane's `objective`.
+        Rows carry `objective`, `search` and `node_id`. One that `starts` a search does so in its
+        node's home, and a `landmark` goes to all regions of its node. A busy region is split into
+        lanes, each with its own copy of the arcs, which `weigh` prepares for its `objective`.
 
         Returns the kernel's rows, stored, and the number of those whose `exits` is true.
         """
         search = F.when(F.col("starts"), F.xxhash64(*_WEIGHTED_REGION, "search"))
         searches = F.approx_count_distinct(search)
         placed, (starting, visited) = store_with(
-            rows.join(self.members, "node_id").withColumn("starts", F.expr("starts AND is_home")),
+            rows.join(self.members, "node_id")
+            .withColumn("starts", F.expr("starts AND is_home"))
+            .filter("starts OR landmark"),
             F.array(searches, F.approx_count_distinct("region")),
         )
         if not starting:
@@ -146,6 +148,7 @@ class Regions:
         groups = visited + starting // self.tiling.searches_per_lane
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, min(groups // _LANES_PER_TASK, _MOST_TASKS))
+        # Both sides descend from `lanes`; renaming gives each its own columns, as `cogroup` needs.
         left, right = (
             side.toDF(*side.columns).repartition(tasks, *_GROUP).groupBy(_GROUP)
             for side in (work, weigh(self.arcs.join(copies, "region")))

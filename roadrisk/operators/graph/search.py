@@ -23,6 +23,7 @@ SEARCH = ["objective", "search"]
 _SLOT = [*SEARCH, "node_id"]
 _LABEL = ["cost", "tie", "trail"]
 _LIMITS = ["bound", "ceiling"]
+_IS_LANDMARK = "wanted OR toll > 0"
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ def spread(
     results, state = [seeds], None
     rows = _with_landmarks(seeds, targets, tolls)
     while True:
+        rows = rows.withColumn("landmark", F.expr(_IS_LANDMARK))
         found, leaving = regions.visit(rows, weigh, method.run, FOUND)
         results.append(found)
         if not leaving:
@@ -154,7 +156,7 @@ def _merge(state: DataFrame, found: DataFrame) -> DataFrame:
 
 def _next_pass(state: DataFrame, has_targets: bool, stretch: float) -> DataFrame:
     """The rows for the next pass, without the labels that can no longer improve any target."""
-    rows = state.filter("starts OR wanted OR toll > 0")
+    rows = state.filter(f"starts OR {_IS_LANDMARK}")
     if not has_targets:
         return rows.withColumn("target_count", F.lit(0))
     needs = (

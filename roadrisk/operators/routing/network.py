@@ -64,11 +64,11 @@ class RoadNetwork:
     def routes(
         self, pairs: DataFrame, objectives: Sequence[Objective], tolls: DataFrame | None = None
     ) -> DataFrame:
-        """Like `costs`, plus each path's `node_ids`. The objectives' tie must count edges.
+        """Like `costs`, plus each path's `node_ids`. Objectives must go forward and count edges.
 
-        Among paths of equal cost and length the one with the lowest preceding node wins, working
-        back from where the search ends. Paths that leave their first region are traced by a second
-        search that knows their cost, so node lists never travel far beyond a route.
+        Among paths of equal cost and edge count the one with the lowest preceding node wins,
+        working back from the destination. Paths that leave their first region are traced by a
+        second search that knows their cost, so node lists never travel far beyond a route.
         """
         first, untraced = materialize_with(
             self._connect(pairs, objectives, Method(trace_targets=True), tolls),
@@ -80,9 +80,7 @@ class RoadNetwork:
             method = Method(trace_targets=True, trace_exits=True)
             traced = self._connect(again.drop("tie", "trail"), objectives, method, tolls)
             routes = routes.unionByName(materialize(traced.drop("bound")))
-        backward = F.col("objective").isin([each.name for each in objectives if each.backward])
-        node_ids = F.when(backward, F.col("trail")).otherwise(F.reverse("trail"))
-        return routes.withColumn("node_ids", node_ids).drop("trail")
+        return routes.withColumn("node_ids", F.reverse("trail")).drop("trail")
 
     def measure(self, routes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add each route's `edge_count` and total `length_units` and `danger_units`."""

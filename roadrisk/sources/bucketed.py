@@ -14,6 +14,8 @@ from roadrisk.sources.scratch import materialize_with, no_rows
 
 Combine = Callable[[DataFrame], DataFrame]
 
+_VERSION_FILE = "{:012d}.json"
+
 
 class BucketedTable:
     """A stored table with one writer, whose updates rewrite only the buckets that they touch.
@@ -37,6 +39,8 @@ class BucketedTable:
         self._folder = Folder(spark, path)
         self._versions = Folder(spark, self._folder.child("_versions"))
         self._bucket_by = bucket_by
+        listed = [name for name in self._versions.names() if name.endswith(".json")]
+        self._number = int(listed[-1].removesuffix(".json")) if listed else 0
         wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.buckets: int = self._latest().get("buckets", wanted)
 
@@ -69,6 +73,7 @@ class BucketedTable:
     def replace(self, rows: DataFrame, buckets: Collection[int] | None = None) -> None:
         """Make `rows` the whole table, or the whole of some buckets, to which they must belong."""
         latest = self._latest()
+        successor = _VERSION_FILE.format(self._number + 1)
         name = f"data-{uuid.uuid4().hex}"
         target = Folder(self._spark, self._folder.child(name))
         # Rebalancing gives a small bucket one file, and spreads a large one over many tasks.
@@ -80,13 +85,8 @@ class BucketedTable:
         for child in target.names():
             if child.startswith("bucket="):
                 folders[child.removeprefix("bucket=")] = f"{name}/{child}"
-        version = {
-            "number": latest.get("number", 0) + 1,
-            "buckets": self.buckets,
-            "schema": rows.schema.jsonValue(),
-            "folders": folders,
-        }
-        self._versions.publish_text(f"{version['number']:012d}.json", json.dumps(version))
+        version = {"buckets": self.buckets, "schema": rows.schema.jsonValue(), "folders": folders}
+        self._versions.publish_text(successor, json.dumps(version))
 
     def current_folders(self) -> list[str]:
         """The folders of the latest version. Once older ones have no readers, the rest can go."""
@@ -106,5 +106,8 @@ class BucketedTable:
         return F.pmod(F.xxhash64(*self._bucket_by), self.buckets)
 
     def _latest(self) -> dict:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return json.loads(self._versions.read_text(names[-1])) if names else {}
+        while self._versions.has(_VERSION_FILE.format(self._number + 1)):
+            self._number += 1
+        if not self._number:
+            return {}
+        return json.loads(self._versions.read_text(_VERSION_FILE.format(self._number)))

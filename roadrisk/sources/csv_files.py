@@ -15,6 +15,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark's parser fails on a line with more fields, so such a line first loses its extra ones.
+_MOST_FIELDS = 20_000
+_REPORT_FIELDS = r'^(?:(?:"[^"]*+")*+[^,]*+,?){7}'
+
 # A file whose fields may hold line breaks is read by one task, so files are kept short.
 _ROWS_PER_FILE = 2_000_000
 
@@ -42,7 +46,9 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     others = [name for name in lines.columns if name != "line"]
     records = lines.filter((F.trim(line) != "") & (line != HEADER))
-    return records.select(*others, F.inline(F.array(F.from_csv(line, schemas.REPORT, _DIALECT))))
+    without_extras = F.regexp_extract(line, _REPORT_FIELDS, 0)
+    fields = F.when(F.octet_length(line) < _MOST_FIELDS, line).otherwise(without_extras)
+    return records.select(*others, F.inline(F.array(F.from_csv(fields, schemas.REPORT, _DIALECT))))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -139,7 +139,7 @@ def _lines(rng):
 
     lines = [line(report) for report in _reports(rng, 300)[:300]]
     lines += ["", "  ", "a,abc,1,3", "b,NaN,1,3", "c,1,1,3.0", "d,1,1,30000000000", ",,,,,,"]
-    lines += ["e,1e1,-2.5E-1,+3", "#f,5,5,5"]
+    lines += ["e,1e1,-2.5E-1,+3", "#f,5,5,5", 'g,6,6,3,D40,"a, b",never' + ",x" * 21_000]
     header = ",".join(REPORT_COLUMNS)
     files = {"a.csv": [header, *lines[:40]], "b.csv": [header, *lines[40:], header]}
     named = [(name, text) for name, content in files.items() for text in content]

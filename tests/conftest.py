@@ -80,20 +80,16 @@ def started_jobs(request, spark, folders, tmp_path_factory):
         result = job(spark, data_dir, str(out_dir)) if stores else job(spark, data_dir)
         return Run(spark, result.toArrow(), out_dir)
 
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
-    yield {
-        item.nodeid: pool.submit(
-            execute,
-            marker.args[0],
-            folders[item.callspec.params["data_dir"]],
-            tmp_path_factory.mktemp("out"),
-        )
+    wanted = dict.fromkeys(
+        (marker.args[0], folders[item.callspec.params["data_dir"]])
         for item in request.session.items
         if (marker := item.get_closest_marker("job"))
-    }
+    )
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    yield {key: pool.submit(execute, *key, tmp_path_factory.mktemp("out")) for key in wanted}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def run(request, data_dir, started_jobs):
-    return started_jobs.pop(request.node.nodeid).result()
+    return started_jobs[request.node.get_closest_marker("job").args[0], data_dir].result()
