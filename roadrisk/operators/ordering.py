@@ -46,6 +46,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without moving them to one task.
 
     Ranges of the order are numbered in parallel and shifted by the sizes of the ranges before.
+    Rows that tie stay in one range, so the order should end in something unique.
     """
     numbered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     numbered = numbered.withColumn("range", F.shiftright(name, _ROW_BITS))
@@ -96,9 +97,10 @@ def first_rows(
         rows = rows.repartition(math.ceil(left / rows_per_task))
 
 
-def exact_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def exact_median(rows: DataFrame, key: str, value: str, row_id: str, name: str) -> DataFrame:
     """The median of `value` per `key`, found by rank so that no task holds a whole group."""
-    ranked = with_rank(rows.select(key, value), [F.col(key), F.col(value)], "rank")
+    order = [F.col(key), F.col(value), F.col(row_id)]
+    ranked = with_rank(rows.select(order), order, "rank")
     middles = ranked.groupBy(key).agg((F.min("rank") + F.max("rank")).alias("twice_middle"))
     return (
         skewed_join(ranked, middles, [key])

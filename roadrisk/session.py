@@ -35,6 +35,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many parts to give a stored table or a stream's state, which cannot be merged later.
+
+    It is the session's number of shuffle partitions if that was set, and else follows the cores.
+    """
+    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if chosen := spark.conf.get(name, None):
+        return int(chosen)
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(name)))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that each fills the cores the others leave idle.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadrisk.functions.columns import ColumnOrName
+from roadrisk.session import lasting_partitions
 from roadrisk.sources.folders import Folder
 from roadrisk.sources.scratch import materialize_with, no_rows
 
@@ -25,7 +26,7 @@ class BucketedTable:
     whole, and a DataFrame that was read earlier keeps its rows.
 
     Rows that are merged with each other must agree in `bucket_by`. The number of buckets is fixed
-    by the first write, and defaults to the session's number of shuffle partitions.
+    by the first write, and defaults to `lasting_partitions`.
     """
 
     def __init__(
@@ -41,8 +42,7 @@ class BucketedTable:
         self._bucket_by = bucket_by
         listed = [name for name in self._versions.names() if name.endswith(".json")]
         self._number = int(listed[-1].removesuffix(".json")) if listed else 0
-        wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.buckets: int = self._latest().get("buckets", wanted)
+        self.buckets: int = self._latest().get("buckets", buckets or lasting_partitions(spark))
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all buckets or of some."""

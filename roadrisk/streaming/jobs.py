@@ -21,10 +21,11 @@ from roadrisk.operators.routing.routes import safe_route_answers
 from roadrisk.operators.routing.trips import snap_trips
 from roadrisk.operators.spatial.nearest import NodeIndex
 from roadrisk.schemas import EDGE_ENDS, REPORT_COLUMNS
+from roadrisk.session import lasting_partitions
 from roadrisk.sources.bucketed import BucketedTable
 from roadrisk.sources.scratch import materialize, store
 from roadrisk.sources.tables import read_stage, write_stage
-from roadrisk.streaming.ledgers import BurstLedger, CleanLedger, HotspotLedger, RequestLedger
+from roadrisk.streaming.ledgers import Ledger
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,7 +48,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume with a trigger of Spark's, such as `processingTime="1 minute"`."""
-        with _state_on_disk(stream.sparkSession):
+        with _state_defaults(stream.sparkSession):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.path("progress", name))
                 for name, writer in self.sinks(stream).items()
@@ -84,12 +85,7 @@ class StreamJob(ABC):
 class LedgerFeed(StreamJob):
     """Feeds every batch to a ledger. A batch that is repeated after a failure changes nothing."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        ledger: BurstLedger | CleanLedger | HotspotLedger | RequestLedger,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, ledger: Ledger) -> None:
         super().__init__(spark, folder)
         self._ledger = ledger
 
@@ -224,13 +220,14 @@ def _when_first_complete(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries that start meanwhile use RocksDB, unless the session names a state store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give queries that start meanwhile the state settings that the session leaves open."""
+    defaults = {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": lasting_partitions(spark)}
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in left_open:
+            spark.conf.unset(name)

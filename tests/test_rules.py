@@ -109,7 +109,8 @@ def test_ranks_medians_and_top_rows_across_many_partitions(spark):
     ranked = ordering.with_rank(table.select("value"), [F.col("value")], "rank")
     assert_same_rows(ranked, [(value, rank) for rank, value in enumerate(sorted(numbers), 1)])
     medians = [(k, float(statistics.median(n for n in numbers if n % 3 // 2 == k))) for k in (0, 1)]
-    assert_same_rows(ordering.exact_median(table, "kind", "value", "median"), medians)
+    with_ids = table.withColumn("id", -F.col("value"))
+    assert_same_rows(ordering.exact_median(with_ids, "kind", "value", "id", "median"), medians)
     grouped = ordering.with_rank_in_group(table, ["kind"], [F.col("value")], "rank", 100)
     kinds = [sorted(n for n in numbers if n % 3 // 2 == kind) for kind in (0, 1)]
     assert_same_rows(grouped, [(k, n, rank) for k in (0, 1) for rank, n in enumerate(kinds[k], 1)])

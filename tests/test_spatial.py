@@ -12,6 +12,7 @@ from roadrisk import schemas
 from roadrisk.operators import clusters
 from roadrisk.operators.spatial.nearest import NodeIndex
 from roadrisk.plans import cleaning, hotspots, roads
+from roadrisk.sources.tables import read_input
 from tests.brute_force import groups, metres, neighbours_within, roads_of
 from tests.support import assert_same_rows, rows, runs_job, stated
 
@@ -63,6 +64,15 @@ def test_distance_deduplication(run, data_dir):
     assert_same_rows(run.result, expected)
 
 
+def deduplicate_mostly_by_boxes(spark, data_dir):
+    return clusters.dedupe_by_distance(read_input(spark, data_dir, "raw_reports"), small_clump=1)
+
+
+@runs_job(deduplicate_mostly_by_boxes)
+def test_boxes_find_the_same_links_as_points(run, data_dir):
+    assert_same_rows(run.result, distance_groups(rows(stated(data_dir, "valid_reports"))))
+
+
 def test_distance_deduplication_of_dense_clouds(spark):
     reports = blobs(5, 1)
     expected = list(distance_groups(reports))
