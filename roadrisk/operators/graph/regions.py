@@ -31,7 +31,7 @@ _GROUP = [*_WEIGHTED_REGION, "lane"]
 
 @dataclass(frozen=True)
 class Tiling:
-    """Limits on the work of one task. They affect speed and memory, never results.
+    """Limits on the work of one task. They affect speed and memory, never an exact result.
 
     Attributes:
         max_edges: about the most edges in one region.
