@@ -5,10 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import decontamination, packing, secret_scan, vector_search
+from roadrisk.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    personal_data,
+    repeated_bytes,
+    repeated_passages,
+    secret_scan,
+    toxicity,
+    vector_search,
+)
+from roadrisk.llm.kernels.personal_spans import PATTERNS
+from roadrisk.llm.personal_examples import seed_examples
 from roadrisk.sources.tables import input_path
 
 QUERY_EVERY = 100
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,6 +29,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth that no model learns from. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links at a Jaccard similarity of 0.8 on five-word shingles."""
+    return near_duplicates.jaccard_join(read_table(spark, data_dir, "documents")).drop("row_key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, by a model that leaves a fifth for testing."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, labels.filter(~is_held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with each benchmark item of which it holds 80% of the five-word shingles."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -29,6 +65,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_inner_products(queries, vectors)
 
 
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without any 200 bytes that also occur elsewhere."""
+    docs = read_table(spark, data_dir, "documents")
+    return repeated_bytes.remove_repeated_bytes(docs, keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        _total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -41,6 +89,25 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces, packing.group_count(docs))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its checked matches of personal data counted and digested; all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    model = personal_data.fit_personal_data(seed_examples(docs))
+    by_pattern = F.filter("spans", lambda span: span.found_by == "pattern")
+    return _span_report(personal_data.find_personal_data(docs, model), by_pattern, list(PATTERNS))
+
+
+def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without any 35 words in a row that also occur elsewhere."""
+    docs = read_table(spark, data_dir, "documents")
+    return repeated_passages.remove_repeated_passages(docs).select(
+        "doc_id",
+        "n_words",
+        _total_length(F.col("spans")).alias("n_removed"),
+        F.sha2(F.trim(F.regexp_replace("text", r"\s+", " ")), 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its secrets of known forms counted and digested, and all its spans."""
     found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
@@ -51,16 +118,21 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def _span_report(found: DataFrame, by_pattern: Column, kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans that patterns found, and all spans as kind:start:end."""
 
-    def listed(spans: Column) -> Column:
-        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(names, ",")
-
     def count(kind: str) -> Column:
         return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("bigint")
 
     return found.select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(by_pattern), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
     )
+
+
+def _listed(spans: Column) -> Column:
+    names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(names, ",")
+
+
+def _total_length(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
