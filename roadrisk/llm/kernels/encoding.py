@@ -7,10 +7,12 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from roadrisk.llm.kernels.arrays import offsets_of, pack, portions, unpack
+from roadrisk.llm.kernels.words import Words, mix
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 1 << 20
+_COLUMNS = np.arange(8)
 _BYTES_PER_CALL = 4096
 
 # For each byte value, whether a white-space character may begin with it in UTF-8.
@@ -20,8 +22,8 @@ _MAY_BE_BLANK = np.array([byte <= 0x20 or byte in b"\xc2\xe1\xe2\xe3" for byte i
 class Encoder:
     """Gives the ids that a `tokenizers` definition gives without added special tokens.
 
-    Byte-level BPE never merges across the space before a word, so each distinct word is encoded
-    once and remembered. Any other kind of tokenizer is handed the whole texts.
+    Byte-level BPE never merges across the space before a word, so the ids of recent words are
+    kept in a table of fixed size. Any other kind of tokenizer is handed the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -30,8 +32,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._token_bytes = _bytes_per_token(self._tokenizer)
+        self._definition, self._token_bytes = definition, _bytes_per_token(self._tokenizer)
+        self._hashes = np.zeros(_REMEMBERED_WORDS, np.uint64)
+        self._counts = np.zeros(_REMEMBERED_WORDS, np.uint8)
+        self._ids = np.zeros((_REMEMBERED_WORDS, _COLUMNS.size), ID_TYPE)
+
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._definition,)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which those of each text begin."""
@@ -47,18 +54,31 @@ class Encoder:
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        spaced, others = [], []
-        for word in words:
-            if word not in self._known:
-                stands_apart = word[0] == ord(" ") and word[1:] and not _MAY_BE_BLANK[word[1]]
-                (spaced if stands_apart else others).append(word)
-        for new, encode in ((spaced, self._encode_joined), (others, self._encode_whole)):
-            ids = pack(*encode(pa.array(new, pa.binary())))
-            self._known.update(zip(new, ids.to_numpy(zero_copy_only=False)))
-        return pa.array([self._known[word] for word in words], pa.binary())
+        """The ids of each word, from its slot if it is still there, and else into that slot."""
+        words = Words.whole(distinct)
+        hashes = words.hashes()
+        slots = (mix(hashes + words.heads()) % _REMEMBERED_WORDS).view(np.int64)
+        is_known = self._hashes[slots] == hashes
+        second = words.data[np.minimum(words.starts + 1, words.ends - 1)]
+        stands_apart = (words.data[words.starts] == ord(" ")) & ~_MAY_BE_BLANK[second]
+        spaced, others = (np.flatnonzero(~is_known & own) for own in (stands_apart, ~stands_apart))
+
+        counts = self._counts[slots[is_known]]
+        known = pack(self._ids[slots[is_known]][_COLUMNS < counts[:, None]], offsets_of(counts))
+        joined = pack(*self._encode_joined(distinct.take(spaced)))
+        single = pack(*self._encode_whole(distinct.take(others)))
+        new, ids = np.append(spaced, others), pa.concat_arrays([joined, single])
+        self._remember(slots[new], hashes[new], *unpack(ids, ID_TYPE))
+        order = np.argsort(np.append(np.flatnonzero(is_known), new), kind="stable")
+        return pa.concat_arrays([known, ids]).take(order)
+
+    def _remember(
+        self, slots: np.ndarray, hashes: np.ndarray, ids: np.ndarray, offsets: np.ndarray
+    ) -> None:
+        counts, words = np.diff(offsets), np.unique(slots, return_index=True)[1]
+        words = words[counts[words] <= _COLUMNS.size]
+        self._hashes[slots[words]], self._counts[slots[words]] = hashes[words], counts[words]
+        self._ids[slots[words]] = ids.take(offsets[words, None] + _COLUMNS, mode="clip")
 
     def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, and tell their ids apart by the bytes that they stand for."""

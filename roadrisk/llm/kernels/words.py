@@ -69,6 +69,12 @@ class Words:
         """Runs of letters and digits, and each punctuation mark by itself."""
         return cls._split(texts, _NOT_BLANK, _ALPHANUMERIC)
 
+    @classmethod
+    def whole(cls, texts: ArrowColumn) -> "Words":
+        """Each text as one word."""
+        data, offsets = unpack(texts)
+        return cls(data, offsets, offsets[:-1], offsets[1:], np.arange(offsets.size))
+
     @classmethod
     def _split(cls, texts: ArrowColumn, inside: bytes, joining: bytes) -> "Words":
         data, text_offsets = unpack(texts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadrisk.llm.corpus import doc_id, in_portions, readable_text
+from roadrisk.llm.corpus import broadcast, doc_id, in_portions, readable_text
 from roadrisk.llm.kernels.arrays import Batches, pack, ranges, run_offsets
 from roadrisk.llm.kernels.encoding import ID_TYPE, Encoder
 from roadrisk.llm.kernels.first_fit import first_fit
@@ -36,14 +36,13 @@ def cut_into_pieces(
     and is read only where the job is submitted.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    # As a broadcast, one encoder serves all tasks of a worker and keeps the words it has learned.
+    encoder = broadcast(docs.sparkSession, Encoder(path.read_text(encoding="utf-8")))
 
     def cut(batches: Batches) -> Batches:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
             for rows in in_portions(batch):
-                yield _pieces(rows["doc_id"], *encoder.encode(rows["text"]), capacity, end_id)
+                yield _pieces(rows["doc_id"], *encoder.value.encode(rows["text"]), capacity, end_id)
 
     return docs.select(doc_id(), readable_text()).mapInArrow(cut, _PIECES)
 
