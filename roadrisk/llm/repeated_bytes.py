@@ -18,9 +18,10 @@ from roadrisk.llm.kernels.arrays import Batches, ranges, row_at, struct_lists, u
 from roadrisk.llm.kernels.previous_factors import longest_previous_factors, suffix_array
 from roadrisk.llm.kernels.windows import Sieve
 from roadrisk.llm.shards import SHARD_BYTES, Frequencies, Shards
+from roadrisk.operators.joins import skewed_join
 
 MIN_BYTES = 200
-CROWD = 1024
+SUFFIXES_PER_ARRAY = 250_000
 
 _SEGMENTS_PER_ARRAY = 512
 _STRETCHES = "shard bigint, first bigint, end bigint"
@@ -34,7 +35,7 @@ def remove_repeated_bytes(
     min_bytes: int = MIN_BYTES,
     keep_first: bool = True,
     shard_bytes: int = SHARD_BYTES,
-    crowd: int = CROWD,
+    suffixes_per_array: int = SUFFIXES_PER_ARRAY,
 ) -> DataFrame:
     """Cut every string of `min_bytes` that has occurred earlier, in the same text or another.
 
@@ -44,8 +45,8 @@ def remove_repeated_bytes(
 
     Each row gives `doc_id`, `n_bytes`, the maximal removed `spans` (start, end) and the `kept`
     bytes, which may end inside a character. A null text is empty. Repeated rows are copies of each
-    other, of which one counts as the first. The windows of an anchor that occurs `crowd` times or
-    more are dealt out singly, so that no suffix array grows with a passage's popularity.
+    other, of which one counts as the first. An anchor with more than `suffixes_per_array` is split
+    into single windows, so that no suffix array grows with a passage's popularity.
     """
     shards, sieve = Shards(docs, shard_bytes), Sieve(min_bytes)
     segments = settle(
@@ -60,11 +61,12 @@ def remove_repeated_bytes(
         for group in whole_keys(batches, "anchor", _SEGMENTS_PER_ARRAY):
             yield _spared(group, min_bytes, keep_first)
 
-    counted, is_crowded = segments.withColumn("copies", F.lit(1)), F.col("frequency") >= crowd
-    crowded = _single_windows(_first_copies(counted.filter(is_crowded)), min_bytes)
+    counted = segments.withColumn("copies", F.lit(1))
+    crowds = settle(_crowded_anchors(segments, min_bytes, suffixes_per_array))
+    usual, crowded = (skewed_join(counted, crowds, ["anchor"], how) for how in ("anti", "semi"))
     spared = (
-        _first_copies(counted.filter(~is_crowded))
-        .unionByName(_first_copies(crowded))
+        _first_copies(usual)
+        .unionByName(_first_copies(_single_windows(_first_copies(crowded), min_bytes)))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(spare, _STRETCHES)
@@ -93,6 +95,16 @@ def _segments(sieve: Sieve, rows: pa.Table, frequencies: Frequencies) -> pa.Tabl
     )
 
 
+def _crowded_anchors(segments: DataFrame, window: int, most_suffixes: int) -> DataFrame:
+    """The anchors whose distinct segments hold too many suffixes. Mere copies crowd nothing."""
+    # Frequencies are rounded down by under half, and an occurrence serves under 1.5 × `window`.
+    frequent = segments.filter(F.col("frequency") * 3 * window > most_suffixes)
+    suffixes = (F.col("end") - F.col("first")).alias("suffixes")
+    distinct = frequent.select("anchor", F.xxhash64("content"), suffixes).distinct()
+    loads = distinct.groupBy("anchor").agg(F.sum("suffixes").alias("load"))
+    return loads.filter(F.col("load") > most_suffixes)
+
+
 def _first_copies(segments: DataFrame) -> DataFrame:
     """Let the earliest of equal segments stand for all. Every window of the others is a repeat."""
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "shard", "first")
