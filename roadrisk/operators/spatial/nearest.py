@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.sphere import EARTH_RADIUS_M, cartesian, great_circle_m, is_position
+from roadrisk.operators.joins import skewed_join
 from roadrisk.operators.spatial import voxels
 from roadrisk.operators.spatial.voxels import VOXEL
 from roadrisk.sources.scratch import store, store_with
@@ -21,9 +24,20 @@ _TOP_BOXES = 256
 _NOISE_M = 1e-6
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The `boxes` of voxels of one side, those that are `crowded`, and the `nodes` of the rest."""
+
+    side: float
+    boxes: DataFrame
+    nodes: DataFrame | None = None
+    crowded: DataFrame | None = None
+
+
 class NodeIndex:
     """Nodes sorted into voxels, ready to have any number of point tables snapped to them.
 
+    A voxel with too many nodes is split into smaller ones, and no other is affected by that.
     With `within`, a point is matched only to nodes that agree with it in those columns.
     """
 
@@ -34,28 +48,35 @@ class NodeIndex:
         self._key = [*within, *VOXEL]
         # Of the nodes that share a position only the lowest can win.
         lowest = nodes.groupBy(*within, "lat", "lon").agg(F.min("node_id").alias("node_id"))
-        self._nodes = store(
+        placed = store(
             lowest.withColumn("node", cartesian()).withColumnsRenamed(
                 {"lat": "node_lat", "lon": "node_lon"}
             )
         )
-        as_boxes = self._nodes.withColumns(dict.fromkeys(["low", "high"], F.col("node")))
-        self._side = _VOXEL_SIDE_M
-        while True:
-            sides = _sides_from(self._side)
-            voxel_counts = [
-                F.approx_count_distinct(F.xxhash64(*voxels.voxel_of("node", side).values()))
-                for side in sides
-            ]
-            self._leaves, (fullest, *counts) = store_with(
-                self._boxes(as_boxes, self._side), F.array(F.max("parts"), *voxel_counts)
-            )
-            if (fullest or 0) <= nodes_per_voxel or self._side < _SMALLEST_SIDE_M:
-                break
-            self._side /= _GROWTH
+        members = placed.withColumns(dict.fromkeys(["low", "high"], F.col("node")))
+        sides = _sides_from(side := _VOXEL_SIDE_M)
+        voxel_counts = [
+            F.approx_count_distinct(F.xxhash64(*voxels.voxel_of("node", each).values()))
+            for each in sides
+        ]
+        boxes, (fullest, *counts) = store_with(
+            self._boxes(members, side), F.array(F.max("parts"), *voxel_counts)
+        )
         # The tree needs no level above the first that has few boxes.
-        self._sides = sides[: 1 + sum(count > _TOP_BOXES for count in counts)]
-        self._nodes = self._nodes.withColumns(voxels.voxel_of("node", self._side))
+        self._upper_sides = sides[1 : 1 + sum(count > _TOP_BOXES for count in counts)]
+        self._levels = []
+        members = members.withColumns(voxels.voxel_of("node", side))
+        while (fullest or 0) > nodes_per_voxel and side >= _SMALLEST_SIDE_M:
+            crowded = boxes.filter(F.col("parts") > nodes_per_voxel)
+            crowded = crowded.withColumns(voxels.voxel_of("node", side))
+            crowded = store(crowded.select(*self._key, "low", "high"))
+            rest = skewed_join(members, crowded, self._key, "left_anti")
+            self._levels.append(_Level(side, boxes, rest, crowded))
+            side /= _GROWTH
+            members = skewed_join(members, crowded, self._key, "left_semi")
+            members = store(members.withColumns(voxels.voxel_of("node", side)))
+            boxes, fullest = store_with(self._boxes(members, side), F.max("parts"))
+        self._levels.append(_Level(side, boxes, members))
 
     def snap(self, points: DataFrame) -> DataFrame:
         """Add the `node_id` nearest to each row's `lat` and `lon`, and its `distance_m`.
@@ -67,12 +88,13 @@ class NodeIndex:
         position = [*self._within, "lat", "lon"]
         spots = points.filter(is_position()).select(position).distinct()
         spots = spots.withColumn("point", cartesian())
-        reach = self._side / 2
-        nearby = (
-            voxels.voxels_around(spots, "point", reach, self._side)
-            .join(self._nodes, self._key)
-            .filter(voxels.distance("point", "node") <= reach)
-        )
+        level = self._levels[0]
+        reach = level.side / 2
+        around = voxels.voxels_around(spots, "point", reach, level.side)
+        if level.crowded is not None:
+            beside_crowds = around.join(level.crowded, self._key).filter(_gap_to_box() <= reach)
+            around = around.join(beside_crowds.select(position), position, "left_anti")
+        nearby = around.join(level.nodes, self._key).filter(_distance_to_node() <= reach)
         settled = F.isnotnull("node_id")
         nearest, open_spots = store_with(
             self._closest(nearby.unionByName(spots, allowMissingColumns=True)), F.count_if(~settled)
@@ -91,19 +113,24 @@ class NodeIndex:
         for index in VOXEL:
             opened = opened.withColumn(index, F.expr("explode(array(-1L, 0L))"))
         same_spot = Window.partitionBy(*self._within, "lat", "lon")
-        known = F.min(voxels.distance("point", "node")).over(same_spot)
-        promising = voxels.gap(("point", "point"), ("low", "high")) <= F.col("known") + _NOISE_M
-        for side in reversed(self._sides):
-            boxes = self._leaves if side == self._side else self._boxes(self._leaves, side)
+        known = F.min(_distance_to_node()).over(same_spot)
+        above = [_Level(s, self._boxes(self._levels[0].boxes, s)) for s in self._upper_sides]
+        candidates = []
+        for level in [*reversed(above), *self._levels]:
+            boxes = level.boxes.withColumns(voxels.voxel_of("node", parent_side))
             opened = (
-                opened.join(boxes.withColumns(voxels.voxel_of("node", parent_side)), self._key)
+                opened.join(boxes, self._key)
                 .withColumn("known", known)
-                .filter(promising)
-                .withColumns(voxels.voxel_of("node", side))
+                .filter(_gap_to_box() <= F.col("known") + _NOISE_M)
+                .withColumns(voxels.voxel_of("node", level.side))
                 .select(*spots.columns, *VOXEL)
             )
-            parent_side = side
-        return self._closest(opened.join(self._nodes, self._key))
+            if level.crowded is not None:
+                opened = store(opened)
+            if level.nodes is not None:
+                candidates.append(opened.join(level.nodes, self._key))
+            parent_side = level.side
+        return self._closest(reduce(DataFrame.unionByName, candidates))
 
     def _boxes(self, boxes: DataFrame, side: float) -> DataFrame:
         """Merge boxes by voxel. Each keeps one of its nodes as proof of how near it can be."""
@@ -120,7 +147,7 @@ class NodeIndex:
         )
 
     def _closest(self, candidates: DataFrame) -> DataFrame:
-        distance = F.rint(voxels.distance("point", "node") / _NOISE_M)
+        distance = F.rint(_distance_to_node() / _NOISE_M)
         choice = F.struct(distance, "node_id", "node_lat", "node_lon")
         spot = [*self._within, "lat", "lon", "point"]
         return (
@@ -130,6 +157,14 @@ class NodeIndex:
         )
 
 
+def _distance_to_node() -> Column:
+    return voxels.distance("point", "node")
+
+
+def _gap_to_box() -> Column:
+    return voxels.gap(("point", "point"), ("low", "high"))
+
+
 def _sides_from(side: float) -> list[float]:
     levels = math.ceil(math.log(EARTH_RADIUS_M / side, _GROWTH))
     return [side * _GROWTH**level for level in range(levels)]

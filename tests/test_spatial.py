@@ -128,6 +128,22 @@ def test_nearest_node_anywhere_on_earth(spark, nodes_per_voxel):
     assert_same_rows(found, expected, tolerance=1e-5)
 
 
+def test_a_far_clump_of_nodes_slows_no_other_point(spark):
+    descents = []
+
+    class CountingIndex(NodeIndex):
+        def _descend(self, spots):
+            descents.append(spots.count())
+            return super()._descend(spots)
+
+    town = spark.range(900).selectExpr("id node_id", "id % 30 / 1e3 lat", "(id div 30) / 1e3 lon")
+    clump = spark.range(900, 2000).selectExpr("id", "40 + id / 1e9 lat", "100D lon")
+    points = town.selectExpr("lat + 3e-4 AS lat", "if(node_id < 7, 1, lon + 4e-4) AS lon")
+    alone, beside = (rows(CountingIndex(nodes).snap(points)) for nodes in (town, town.union(clump)))
+    assert_same_rows(beside, alone)
+    assert descents == [7, 7]
+
+
 @runs_job(roads.unmapped_hotspots)
 def test_unmapped_hotspots(run, data_dir):
     mapped = set(rows(stated(data_dir, "placed_edges").select(schemas.CELL_KEY)))
