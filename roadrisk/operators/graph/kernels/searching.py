@@ -16,12 +16,14 @@ FOUND = pa.schema(
         "node_id": pa.int64(),
         "cost": pa.float64(),
         "tie": pa.int64(),
-        "trail": pa.list_(pa.int64()),
+        "leg": pa.list_(pa.struct({"node_id": pa.int64(), "cost": pa.float64()})),
         "exits": pa.bool_(),
         "wanted": pa.bool_(),
     }
 )
 
+_NOWHERE, _UNSEEN = -1, -2
+
 
 @dataclass(frozen=True)
 class Method:
@@ -30,17 +32,21 @@ class Method:
     Attributes:
         bottleneck: a path costs as much as its dearest edge, instead of the sum of all.
         stretch: stop once no target's cost could fall by more than this factor.
-        trace_targets: report the trail of nodes back to the origin at targets.
-        trace_exits: report it at all other nodes too, so that it can continue in the next region.
+        trace: report with each label its leg: the nodes and costs back to a seed of this pass.
+        tally: of a search that ends in this region, report only how many nodes it watched apart
+            from its seeds, as the `tie` of a row without a node.
     """
 
     bottleneck: bool = False
     stretch: float = 1.0
-    trace_targets: bool = False
-    trace_exits: bool = False
+    trace: bool = False
+    tally: bool = False
 
     def run(self, rows: pa.Table, arcs: pa.Table) -> pa.Table:
-        """Spread the starting labels, and report those at targets, watched nodes and exits."""
+        """Spread the starting labels, and report those at targets, watched nodes and exits.
+
+        A target that lies in the region but is not reached has an infinite cost.
+        """
         piece = Piece(arcs)
         found = [_Chunk(self, piece, *chunk).search() for chunk in piece.chunks(rows)]
         return pa.concat_tables([FOUND.empty_table(), *found])
@@ -73,17 +79,23 @@ class _Chunk:
         search, at = np.nonzero(labels.cost.reshape(-1, piece.size)[:, listed] <= bound[:, None])
         passed = search * piece.size + listed[at]
         found = np.concatenate([self.targets, passed[~np.isin(passed, self.targets)]])
-        found = found[np.isfinite(labels.cost[found])]
-        wanted = np.isin(found, self.targets)
-        traced = found[(wanted & self.method.trace_targets) | self.method.trace_exits]
-        trails = pa.array(self._trails(traced) if traced.size else [], FOUND.field("trail").type)
-
+        found = found[np.isfinite(labels.cost[found]) | np.isin(found, self.targets)]
         search, node = np.divmod(found, piece.size)
-        columns = self.heads.select(["objective", "search", "ceiling"]).take(search).columns
-        columns += [bound[search], piece.ids[node], labels.cost[found], labels.tie[found]]
-        columns += [pa.concat_arrays([trails, pa.nulls(found.size - traced.size, trails.type)])]
-        columns += [exits[node] & (labels.cost[found] <= bound[search]), wanted]
-        return pa.table(columns, schema=FOUND)
+        leaves = exits[node] & (labels.cost[found] <= np.nan_to_num(bound)[search])
+        legs = self._legs(found) if self.method.trace else pa.nulls(found.size)
+
+        heads = self.heads.select(["objective", "search", "ceiling"])
+        columns = [*heads.take(search).columns, bound[search], piece.ids[node]]
+        columns += [labels.cost[found], labels.tie[found], legs, leaves]
+        table = pa.table([*columns, np.isin(found, self.targets)], schema=FOUND)
+        if not self.method.tally:
+            return table
+        goes_on = np.isin(search, search[leaves])
+        ended = search[~goes_on & ~np.isin(found, self.seed_slots)]
+        ended, counts = np.unique(ended, return_counts=True)
+        tallies = heads.take(ended).append_column("cost", [np.zeros(ended.size)])
+        tallies = tallies.append_column("tie", [counts])
+        return pa.concat_tables([table.filter(goes_on), tallies], promote_options="default")
 
     def _bounds(self) -> np.ndarray:
         farthest = np.where(self.sees_all_targets, 0.0, np.inf)
@@ -101,35 +113,29 @@ class _Chunk:
             cost[self.arcs["level"][arc] > self.ceiling[near // self.piece.size]] = np.inf
         return cost, self.labels.tie[near] + self.arcs["tie"][arc]
 
-    def _trails(self, ends: np.ndarray) -> list[list[int]]:
-        """For each end, the least list of node ids that leads back to the origin at its label.
-
-        All ends walk back together, always to the lowest node whose label explains their own.
-        Each unbeaten seed on the way offers its own trail as a continuation.
-        """
-        piece, walkers, slots = self.piece, [np.arange(ends.size)], [ends]
-        while slots[-1].size:
-            parent, arc, before = piece.back.expand(slots[-1])
-            after = slots[-1][parent]
-            explains = self.labels.equal(after, *self._extend(before, arc, after))
+    def _legs(self, ends: np.ndarray) -> pa.Array:
+        """From each end back to a seed, always to the lowest node whose label explains its own."""
+        piece = self.piece
+        previous, front = np.where(np.isfinite(self.labels.cost), _UNSEEN, _NOWHERE), ends
+        while (front := np.unique(front[previous[front] == _UNSEEN])).size:
+            parent, arc, before = piece.back.expand(front)
+            explains = self.labels.equal(front[parent], *self._extend(before, arc, front[parent]))
             parent, before = parent[explains], before[explains]
             first = run_starts(parent)
-            lowest = np.minimum.reduceat(piece.ids[before % piece.size], first)
-            walkers.append(walkers[-1][parent[first]])
-            slots.append(before[first] // piece.size * piece.size + piece.number(lowest))
-
-        walker = np.concatenate(walkers)
-        order = np.argsort(walker, kind="stable")
-        walker, walked = walker[order], np.concatenate(slots)[order]
-        nodes = piece.ids[walked % piece.size].tolist()
-        begins = np.searchsorted(walker, np.arange(ends.size))
-
-        seeds, seed_slots = self.seeds, self.seed_slots
-        unbeaten = self.labels.equal(seed_slots, values(seeds, "cost"), values(seeds, "tie"))
-        onward = dict(zip(seed_slots[unbeaten], seeds["trail"].filter(unbeaten).to_pylist()))
-        trails = [None] * ends.size
-        for step in np.flatnonzero(np.isin(walked, seed_slots[unbeaten])):
-            end = walker[step]
-            trail = nodes[begins[end] : step] + onward[walked[step]]
-            trails[end] = min(trails[end] or trail, trail)
-        return trails
+            lowest = piece.number(np.minimum.reduceat(piece.ids[before % piece.size], first))
+            chosen = before[first] // piece.size * piece.size + lowest
+            previous[front] = _NOWHERE
+            previous[front[parent[first]]] = chosen
+            front = chosen
+
+        steps, lengths = [(np.arange(ends.size), ends)], np.zeros(ends.size + 1, np.int32)
+        for walkers, slots in steps:
+            lengths[walkers + 1] += 1
+            if (going := previous[slots] != _NOWHERE).any():
+                steps.append((walkers[going], previous[slots[going]]))
+        offsets, walked = np.cumsum(lengths, dtype=np.int32), np.empty(lengths.sum(), np.int64)
+        for step, (walkers, slots) in enumerate(steps):
+            walked[offsets[walkers] + step] = slots
+        passed = piece.ids[walked % piece.size], self.labels.cost[walked]
+        passed = pa.StructArray.from_arrays(passed, ["node_id", "cost"])
+        return pa.ListArray.from_arrays(offsets, passed)

@@ -5,6 +5,7 @@ that holds all of its edges. Thanks to the margin, most searches end in the home
 and a route that runs along a tile border does not bounce between two regions.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadrisk.functions.grid import cell_index
 from roadrisk.operators.joins import skewed_join
-from roadrisk.sources.scratch import materialize, no_rows, store, store_with
+from roadrisk.sources.scratch import no_rows, store, store_with
 
 # Tiles are 2**level grid cells wide.
 _LOWEST_LEVEL = 2
@@ -25,6 +26,10 @@ _HIGHEST_LEVEL = 11
 _LANES_PER_TASK = 4
 _MOST_TASKS = 50_000
 
+# Arcs are stored in so many buckets per full region, so that a pass reads little beside its own.
+_BUCKETS_PER_REGION = 16
+_MOST_BUCKETS = 8192
+
 _WEIGHTED_REGION = ["region", "objective"]
 _GROUP = [*_WEIGHTED_REGION, "lane"]
 
@@ -38,12 +43,14 @@ class Tiling:
         grid_bits: tiles are made of cells, of which 2**grid_bits span the equator.
         searches_per_lane: how many searches share one copy of a region's edges.
         rows_per_lane: about the most labels and targets that go with that copy.
+        paths_per_lane: about the most partial paths that a search for detours adds in one pass.
     """
 
     max_edges: int = 200_000
     grid_bits: int = 16
     searches_per_lane: int = 512
-    rows_per_lane: int = 500_000
+    rows_per_lane: int = 100_000
+    paths_per_lane: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not _HIGHEST_LEVEL < self.grid_bits < 32:
@@ -60,7 +67,7 @@ class Regions:
     Attributes:
         arcs: each edge seen from both ends, `node_id` and `other_id`, in each `region` that covers
             the `cell` of `node_id`. It is `backward` when seen from its head, and it `exits` if the
-            region does not hold all edges of `other_id`.
+            region does not hold all edges of `other_id`. Regions are stored by `bucket`.
         members: every `region` in which a `node_id` occurs, and whether that `is_home` to it.
     """
 
@@ -74,13 +81,15 @@ class Regions:
     def of(
         cls, edges: DataFrame, attributes: Sequence[str] = (), tiling: Tiling = DEFAULT_TILING
     ) -> "Regions":
-        """Split edges that carry their end positions. `edges` is read twice."""
+        """Split edges that carry their end positions. `edges` is read three times."""
         arcs = _arcs(edges, attributes, tiling)
         # A smallest tile that is still too full, such as one around a hub, is dealt out by hash.
         shard = F.expr("pmod(xxhash64(node_id, other_id), shards)")
-        arcs = materialize(
+        buckets = min(1 + _BUCKETS_PER_REGION * edges.count() // tiling.max_edges, _MOST_BUCKETS)
+        arcs = store(
             arcs.join(_cover(arcs, tiling), ["row", "column"]).select(
                 F.xxhash64("tile", shard).alias("region"),
+                F.pmod(F.xxhash64("tile", shard), buckets).alias("bucket"),
                 F.expr("(row << 32) + column AS cell"),
                 "node_id",
                 "other_id",
@@ -91,13 +100,14 @@ class Regions:
                     " OR other_column NOT BETWEEN west AND east"
                 ).alias("exits"),
                 *attributes,
-            )
+            ),
+            folders_by="bucket",
         )
         ends = "stack(2, node_id, is_home, if(exits, other_id, null), false) AS (node_id, is_home)"
         members = (
-            arcs.selectExpr("region", ends)
+            arcs.selectExpr("region", "bucket", ends)
             .filter(F.isnotnull("node_id"))
-            .groupBy("node_id", "region")
+            .groupBy("node_id", "region", "bucket")
             .agg(F.bool_or("is_home").alias("is_home"))
         )
         return cls(arcs, store(members), tiling)
@@ -113,45 +123,57 @@ class Regions:
         weigh: Callable[[DataFrame], DataFrame],
         kernel: Callable[[pa.Table, pa.Table], pa.Table],
         schema: pa.Schema,
+        divisible: str,
     ) -> tuple[DataFrame, int]:
         """Run `kernel` on the rows of a few hundred searches together with one region's arcs.
 
         Rows carry `objective`, `search` and `node_id`. One that `starts` a search does so in its
         node's home, and a `landmark` goes to all regions of its node. A busy region is split into
         lanes, each with its own copy of the arcs, which `weigh` prepares for its `objective`.
+        If one search has too many rows that are `divisible`, they are dealt over several lanes,
+        each of which gets all its other rows.
 
         Returns the kernel's rows, stored, and the number of those whose `exits` is true.
         """
         search = F.when(F.col("starts"), F.xxhash64(*_WEIGHTED_REGION, "search"))
         searches = F.approx_count_distinct(search)
-        placed, (starting, visited) = store_with(
-            rows.join(self.members, "node_id")
+        placed, (starting, visited, buckets, divisible_rows) = store_with(
+            skewed_join(rows, self.members, ["node_id"])
             .withColumn("starts", F.expr("starts AND is_home"))
             .filter("starts OR landmark"),
-            F.array(searches, F.approx_count_distinct("region")),
+            F.struct(
+                searches,
+                F.approx_count_distinct("region"),
+                F.to_json(F.collect_set(F.when(F.col("starts"), F.col("bucket")))),
+                F.count_if(F.expr(divisible)),
+            ),
         )
         if not starting:
             return no_rows(rows.sparkSession, from_arrow_schema(schema)), 0
+        placed = placed.withColumn("part", F.lit(0))
+        if divisible_rows > self.tiling.rows_per_lane:
+            placed = _in_parts(placed, divisible, self.tiling.rows_per_lane)
         needed = F.greatest(
             searches / self.tiling.searches_per_lane, F.count("*") / self.tiling.rows_per_lane
         )
         lanes = (
             placed.groupBy(_WEIGHTED_REGION)
-            .agg(F.least(F.ceil(needed), searches).alias("lanes"))
+            .agg(F.least(F.ceil(needed), searches * (F.max("part") + 1)).alias("lanes"))
             .filter("lanes > 0")
         )
         work = skewed_join(placed, lanes, _WEIGHTED_REGION).withColumn(
-            "lane", F.expr("pmod(xxhash64(search), lanes)")
+            "lane", F.expr("(pmod(xxhash64(search), lanes) + part) % lanes")
         )
         copies = lanes.selectExpr(*_WEIGHTED_REGION, "explode(sequence(0, lanes - 1)) AS lane")
         # The tasks are heavy for their few bytes, so Spark must not merge them by size.
         groups = visited + starting // self.tiling.searches_per_lane
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, min(groups // _LANES_PER_TASK, _MOST_TASKS))
+        arcs = self.arcs.filter(F.col("bucket").isin(json.loads(buckets)))
         # Both sides descend from `lanes`; renaming gives each its own columns, as `cogroup` needs.
         left, right = (
             side.toDF(*side.columns).repartition(tasks, *_GROUP).groupBy(_GROUP)
-            for side in (work, weigh(self.arcs.join(copies, "region")))
+            for side in (work, weigh(arcs.join(copies, "region")))
         )
         found = left.cogroup(right).applyInArrow(
             lambda labels, arcs: kernel(labels, arcs), from_arrow_schema(schema)
@@ -159,6 +181,16 @@ class Regions:
         return store_with(found, F.count_if("exits"))
 
 
+def _in_parts(rows: DataFrame, divisible: str, rows_per_part: int) -> DataFrame:
+    """Give each divisible row one `part` of its search, and repeat the others for every part."""
+    search = [*_WEIGHTED_REGION, "search"]
+    parts = F.ceil(F.count_if(F.expr(divisible)) / rows_per_part).alias("parts")
+    large = rows.groupBy(search).agg(parts).filter("parts > 1")
+    own = f"if({divisible}, array(pmod(xxhash64(node_id), parts)), sequence(0, parts - 1))"
+    rows = skewed_join(rows, large, search, "left").fillna(1, ["parts"])
+    return rows.withColumn("part", F.explode(F.expr(own)))
+
+
 def _arcs(edges: DataFrame, attributes: Sequence[str], tiling: Tiling) -> DataFrame:
     around = 2**tiling.grid_bits
     cells = {

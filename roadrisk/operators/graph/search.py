@@ -4,27 +4,37 @@ In each pass, tasks spread the searches' labels through single regions. Labels t
 are merged by a shuffle, and those that improve on what was known start the next pass in their
 home region. The number of passes follows the regions that a route crosses, not its edges, and
 only labels at the rims of regions are ever shuffled.
+
+A search for a target that it cannot reach would flood all that it can. So if it passes a target
+by, a scout starts there and goes the other way, and whichever of the two runs dry first settles
+the matter. Targets that no road leads near are found out by the graph's weak components.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.operators.graph.kernels.searching import FOUND, Method
 from roadrisk.operators.graph.regions import Regions
 from roadrisk.operators.joins import skewed_join
-from roadrisk.sources.scratch import store
+from roadrisk.sources.scratch import store, store_with
 
 SEARCH = ["objective", "search"]
 _SLOT = [*SEARCH, "node_id"]
-_LABEL = ["cost", "tie", "trail"]
+_LABEL = ["cost", "tie"]
 _LIMITS = ["bound", "ceiling"]
 _IS_LANDMARK = "wanted OR toll > 0"
 
+# A scout's objective is the pass in which it set out, this mark, and the objective of its search.
+_SCOUT = "~"
+# Components are consulted after so many passes, or at once if so many searches might be lost.
+_PATIENCE_PASSES = 3
+_PATIENCE_SEARCHES = 64
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -55,13 +65,14 @@ def spread(
     tolls: DataFrame | None = None,
     watch: str = "false",
     method: Method = Method(),
-    narrow: Callable[[DataFrame], DataFrame] | None = None,
+    components: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """Run searches to the end, and return `cost`, `tie` and `trail` by search and `node_id`.
+    """Run searches to the end, and return `cost` and `tie` by search and `node_id`.
 
     A search is named by its `objective` and a number, `search`; all tables have these two columns
     and a `node_id`. The result holds the final label of every seed, of every target that is
     reached and, within the bound, of every watched node. Rows for other nodes are to be ignored.
+    If the method traces, it holds only targets, each with its `trail` of nodes back to the seed.
 
     Args:
         seeds: where searches start, optionally with a first `tie`, a `bound` on the cost and a
@@ -69,30 +80,51 @@ def spread(
         targets: a search goes no farther than its farthest target.
         tolls: an extra `toll` that one search pays for entering a node.
         watch: a condition on arcs. The nodes that such arcs lead to are watched.
-        narrow: drops targets that can never be reached. It is called only if a search outgrows
-            its first region.
+        components: gives each node's weak component, and is called only if targets stay missing.
+            It also asks for scouts, and promises that a search is numbered by its one seed's node.
     """
     weigh = partial(_weigh, objectives=objectives, watch=watch)
+    missing = F.col("wanted") & (F.coalesce("cost", F.lit(math.inf)) == math.inf)
+    # A least peak is in doubt for as long as its search goes on, even at a reached target.
+    in_doubt = F.col("wanted") if method.bottleneck else missing
     seeds = _as_labels(seeds)
-    results, state = [seeds], None
-    rows = _with_landmarks(seeds, targets, tolls)
+    rows = state = _with_landmarks(seeds, targets, tolls)
+    passes, scouting, consulted = [], False, False
     while True:
         rows = rows.withColumn("landmark", F.expr(_IS_LANDMARK))
-        found, leaving = regions.visit(rows, weigh, method.run, FOUND)
-        results.append(found)
+        divisible = "wanted AND NOT starts AND toll = 0"
+        found, leaving = regions.visit(rows, weigh, method.run, FOUND, divisible)
+        passes.append(found)
         if not leaving:
             break
-        if state is None:
-            state = _with_landmarks(seeds, narrow(targets) if narrow else targets, tolls)
-            method = replace(method, trace_targets=method.trace_exits)
-        state = store(_merge(state, found))
+        method = replace(method, tally=False)
+        suspect = F.col("sighted") & in_doubt & ~_is_scout()
+        lost = F.approx_count_distinct(F.when(missing, F.xxhash64(*SEARCH)))
+        state, (suspects, lost) = store_with(
+            _merge(state, found, in_doubt if scouting else None), F.array(F.count_if(suspect), lost)
+        )
+        overdue = lost > (0 if len(passes) >= _PATIENCE_PASSES else _PATIENCE_SEARCHES)
+        if components and overdue and not consulted:
+            state, consulted = store(_within_components(state, missing, components())), True
+        if components and suspects:
+            state, scouting = _union([state, _scouts(state.filter(suspect), len(passes))]), True
         rows = _next_pass(state, targets is not None, method.stretch)
 
-    labels = reduce(DataFrame.union, [result.select(*_SLOT, *_LABEL) for result in results])
+    if method.trace:
+        trails = _trails(seeds.join(targets, _SLOT, "left_semi"), passes)
+        return trails.withColumn("trail", F.col("trail.node_id"))
+    labels = _union([seeds, *passes]).filter(F.col("cost") < math.inf)
+    if scouting:
+        reports = labels.filter(_is_scout() & F.col("wanted") & F.lit(method.bottleneck))
+        labels = labels.filter(~_is_scout()).union(_mirrored(reports, _plain_objective()))
     best = F.min(F.struct(*_LABEL)).alias("best")
     return labels.groupBy(_SLOT).agg(best).select(*_SLOT, "best.*")
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def _as_labels(seeds: DataFrame) -> DataFrame:
     optional = {"tie": 0, "bound": math.inf, "ceiling": math.inf, "target_count": 0}
     missing = {name: F.lit(value) for name, value in optional.items() if name not in seeds.columns}
@@ -100,7 +132,6 @@ def _as_labels(seeds: DataFrame) -> DataFrame:
         *_SLOT,
         "0D AS cost",
         "bigint(tie) AS tie",
-        "array(node_id) AS trail",
         *_LIMITS,
         "target_count",
     )
@@ -115,16 +146,18 @@ def _with_landmarks(
         parts.append(targets.selectExpr(*_SLOT, "false AS starts", "true AS wanted", "0D AS toll"))
     if tolls is not None:
         parts.append(tolls.selectExpr(*_SLOT, "false AS starts", "false AS wanted", "toll"))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return _union(parts)
 
 
 def _weigh(arcs: DataFrame, objectives: Sequence[Objective], watch: str) -> DataFrame:
     def by_objective(field: str) -> str:
         cases = " ".join(f"WHEN '{each.name}' THEN {getattr(each, field)}" for each in objectives)
-        return f"(CASE objective {cases} END)"
+        return f"(CASE plain_objective {cases} END)"
 
     cost = f"double{by_objective('cost')}"
-    usable = arcs.filter(f"backward = {by_objective('backward')} AND {by_objective('allowed')}")
+    arcs = arcs.withColumn("plain_objective", _plain_objective())
+    backward = F.expr(by_objective("backward")) != _is_scout()
+    usable = arcs.filter((F.col("backward") == backward) & F.expr(by_objective("allowed")))
     return usable.selectExpr(
         *Regions.ARC_COLUMNS,
         f"{watch} AS watched",
@@ -135,23 +168,111 @@ def _weigh(arcs: DataFrame, objectives: Sequence[Objective], watch: str) -> Data
     )
 
 
-def _merge(state: DataFrame, found: DataFrame) -> DataFrame:
-    """The landmarks and rim labels of the searches that go on. A new best at a rim `starts`."""
-    running = found.filter("exits").select(SEARCH).distinct()
+def _merge(state: DataFrame, found: DataFrame, in_doubt: Column | None) -> DataFrame:
+    """The landmarks and rim labels of the searches that go on. A new best at a rim `starts`.
+
+    A target is `sighted` in the first pass that comes to its region. With `in_doubt`, targets are
+    compared with those of their scouts.
+    """
+    running = found.filter("exits").select(*SEARCH, F.col("exits").alias("running")).distinct()
     arrived = found.filter("exits OR wanted").drop("wanted").withColumnRenamed("exits", "starts")
     label = F.when(F.isnotnull("cost"), F.struct(*_LABEL, "starts", *_LIMITS))
-    rows = state.withColumn("starts", F.lit(False)).unionByName(arrived, allowMissingColumns=True)
-    return (
-        skewed_join(rows, running, SEARCH, "left_semi")
+    rows = _union([state.withColumn("starts", F.lit(False)), arrived])
+    merged = (
+        skewed_join(rows, running, SEARCH, "inner" if in_doubt is None else "left")
         .groupBy(_SLOT)
         .agg(
             F.min(label).alias("best"),
             (F.count_if("wanted") > 0).alias("wanted"),
             F.coalesce(F.sum("toll"), F.lit(0.0)).alias("toll"),
+            (F.count_if(F.expr("wanted AND cost IS NULL")) * F.count("cost") > 0).alias("sighted"),
+            (F.count("running") > 0).alias("running"),
         )
-        .select(*_SLOT, "best.*", "wanted", "toll")
+        .select(*_SLOT, "best.*", "wanted", "toll", "sighted", "running")
         .fillna(False, ["starts"])
     )
+    return (merged if in_doubt is None else _without_settled(merged, in_doubt)).drop("running")
+
+
+def _is_scout() -> Column:
+    return F.col("objective").contains(_SCOUT)
+
+
+def _plain_objective() -> Column:
+    return F.substring_index("objective", _SCOUT, -1)
+
+
+def _mirrored(targets: DataFrame, objective: Column) -> DataFrame:
+    """Turn the target of a search into that of its scout, or the other way round."""
+    swapped = {"objective": objective, "search": F.col("node_id"), "node_id": F.col("search")}
+    return targets.withColumns(swapped)
+
+
+def _scouts(suspects: DataFrame, setting_out: int) -> DataFrame:
+    name = F.concat(F.lit(f"{setting_out}{_SCOUT}"), "objective")
+    targets = _mirrored(suspects.select(_SLOT), name)
+    seeds = _as_labels(targets.withColumn("node_id", F.col("search")).distinct())
+    return _with_landmarks(seeds, targets, None).drop("target_count")
+
+
+def _within_components(state: DataFrame, missing: Column, components: DataFrame) -> DataFrame:
+    """Give up the missing targets that no road joins with their seed."""
+    hopeful = state.filter(missing)
+    for end in ("search", "node_id"):
+        hopeful = skewed_join(hopeful, components.toDF(end, f"{end}_component"), [end])
+    hopeful = hopeful.filter("search_component = node_id_component")
+    return state.filter(~missing).union(hopeful.select(state.columns))
+
+
+def _without_settled(state: DataFrame, in_doubt: Column) -> DataFrame:
+    """Call off a scout once its target is beyond doubt, and both sides once either has ended."""
+    ends = F.array("search", "node_id")
+    in_order = F.when(_is_scout(), F.reverse(ends)).otherwise(ends)
+    pair = Window.partitionBy(_plain_objective(), in_order)
+    both_go_on = F.bool_and("running").over(pair) & F.bool_or(~_is_scout()).over(pair)
+    wanted = F.when(F.bool_and(in_doubt).over(pair), both_go_on).otherwise(~_is_scout())
+    targets = state.filter("wanted").withColumn("wanted", wanted)
+    return targets.union(state.filter("NOT wanted")).filter("running")
+
+
+def _trails(at_seeds: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """Piece each target's trail together from the legs that the passes reported.
+
+    Ties count edges, so the label of every node on a trail is known. Wherever a leg starts with
+    just that label, the trail may go on along it, and the lowest list of node ids wins.
+    """
+    # What is still unknown of a trail ranks last, so that a longer one beats its own beginning.
+    unknown = f"array_repeat(({2**63 - 1} AS node_id, 0D AS cost), int(tie) + 1 - size(trail))"
+    best = F.min(F.struct(*_LABEL, F.concat("trail", F.expr(unknown)).alias("padded"), "trail"))
+    chosen = [*_SLOT, "best.cost", "best.tie", "best.trail"]
+    legs = _union(passes).filter(~_is_scout() & (F.col("cost") < math.inf))
+    no_way = at_seeds.withColumn("leg", F.array(F.struct("node_id", "cost")))
+    reached = _union([legs.filter("wanted"), no_way]).withColumnRenamed("leg", "trail")
+    trails, finished = reached.groupBy(_SLOT).agg(best.alias("best")).select(chosen), []
+    if len(passes) == 1:
+        return trails
+
+    crossing = passes[0].filter("exits").select(*SEARCH, F.col("exits").alias("changed")).distinct()
+    trails = skewed_join(trails, crossing, SEARCH, "left").fillna(False, ["changed"])
+    junction = [*SEARCH, "via", "via_cost", "via_tie"]
+    legs = legs.select(*_SLOT, *_LABEL, "leg").toDF(*junction, "leg")
+    while True:
+        trails, changed = store_with(trails, F.count_if("changed"))
+        finished.append(trails.filter("NOT changed").drop("changed"))
+        if not changed:
+            return _union(finished)
+        trails = trails.filter("changed").withColumnRenamed("trail", "before")
+        steps = trails.select(*_SLOT, "tie", F.posexplode("before").alias("step", "at")).selectExpr(
+            *_SLOT, "step", "at.node_id AS via", "at.cost AS via_cost", "tie - step AS via_tie"
+        )
+        extended = F.concat(F.slice("before", 1, "step"), "leg")
+        trails = (
+            trails.join(skewed_join(steps, legs, junction), _SLOT, "left")
+            .withColumn("trail", F.explode(F.array_compact(F.array("before", extended))))
+            .groupBy(_SLOT)
+            .agg(best.alias("best"), (best["trail"] != F.first("before")).alias("changed"))
+            .select(*chosen, "changed")
+        )
 
 
 def _next_pass(state: DataFrame, has_targets: bool, stretch: float) -> DataFrame:

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_STAGE_HAS = 2**30
+_ROWS_PER_SHARE = 10_000
 
 
 def skewed_join(
@@ -19,3 +21,19 @@ def skewed_join(
     """
     joined = rows.join(table.coalesce(_MORE_THAN_ANY_STAGE_HAS), list(on), how)
     return joined.coalesce(_MORE_THAN_ANY_STAGE_HAS)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], rows_per_share: int = _ROWS_PER_SHARE
+) -> DataFrame:
+    """An inner join that deals the distinct rows of each hot key into shares.
+
+    Adaptive execution judges a partition by its input, so it overlooks a key whose few bytes
+    each fetch something large from `table`.
+    """
+    shares = F.ceil(F.count("*") / rows_per_share).alias("shares")
+    hot = rows.groupBy(*on).agg(shares).filter("shares > 1")
+    left, right = (skewed_join(t, hot, on, "left").fillna(1, ["shares"]) for t in (rows, table))
+    left = left.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "shares").alias("salt"))
+    right = right.select(*table.columns, F.expr("explode(sequence(0, shares - 1)) AS salt"))
+    return left.join(right, [*on, "salt"]).drop("salt")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import each_of
 from roadrisk.functions.numbers import whole_units
+from roadrisk.operators.graph.components import connected_components
 from roadrisk.operators.graph.kernels.searching import Method
-from roadrisk.operators.graph.reach import reach_marks
 from roadrisk.operators.graph.regions import DEFAULT_TILING, Regions, Tiling
 from roadrisk.operators.graph.search import SEARCH, Objective, spread
 from roadrisk.operators.scoring import DANGER_UNITS, END_POSITIONS, LENGTH_UNITS
+from roadrisk.operators.topology import neighbourhood
 from roadrisk.schemas import EDGE_ENDS
-from roadrisk.sources.scratch import materialize, materialize_with
+from roadrisk.sources.scratch import materialize
 
 PAIR = ["origin_node", "dest_node"]
 
@@ -44,8 +45,9 @@ class RoadNetwork:
         self.regions = Regions.of(self.edges, list(weights), tiling)
 
     @cached_property
-    def _marks(self) -> DataFrame:
-        return reach_marks(self.regions)
+    def _components(self) -> DataFrame:
+        links = self.edges.withColumnsRenamed({"edge_u": "a", "edge_v": "b"})
+        return materialize(connected_components(links, near=neighbourhood("u_lat", "u_lon")))
 
     def costs(
         self,
@@ -57,9 +59,9 @@ class RoadNetwork:
 
         Each pair is searched under every objective, unless it names its `objective`. Pairs that
         start at one node share a search; those with their own `ceiling` must bring their own
-        `search` number.
+        `search` number. Such pairs should be known to have a path, as none is given up early.
         """
-        return self._connect(pairs, objectives, method).drop("trail")
+        return self._connect(pairs, objectives, method)
 
     def routes(
         self, pairs: DataFrame, objectives: Sequence[Objective], tolls: DataFrame | None = None
@@ -67,20 +69,10 @@ class RoadNetwork:
         """Like `costs`, plus each path's `node_ids`. Objectives must go forward and count edges.
 
         Among paths of equal cost and edge count the one with the lowest preceding node wins,
-        working back from the destination. Paths that leave their first region are traced by a
-        second search that knows their cost, so node lists never travel far beyond a route.
+        working back from the destination.
         """
-        first, untraced = materialize_with(
-            self._connect(pairs, objectives, Method(trace_targets=True), tolls),
-            F.count_if(F.isnull("trail")),
-        )
-        routes = first.filter(F.isnotnull("trail"))
-        if untraced:
-            again = first.filter(F.isnull("trail")).withColumnRenamed("cost", "bound")
-            method = Method(trace_targets=True, trace_exits=True)
-            traced = self._connect(again.drop("tie", "trail"), objectives, method, tolls)
-            routes = routes.unionByName(materialize(traced.drop("bound")))
-        return routes.withColumn("node_ids", F.reverse("trail")).drop("trail")
+        found = self._connect(pairs, objectives, Method(trace=True), tolls)
+        return materialize(found.withColumn("node_ids", F.reverse("trail")).drop("trail"))
 
     def measure(self, routes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add each route's `edge_count` and total `length_units` and `danger_units`."""
@@ -117,29 +109,17 @@ class RoadNetwork:
         seeds = requests.groupBy(*SEARCH, F.col("start").alias("node_id")).agg(
             F.count("*").alias("target_count"), *limits
         )
-        targets = requests.select(*SEARCH, "node_id", *PAIR)
-        narrow = None if "bound" in pairs.columns else self._plausible
         labels = spread(
             self.regions,
             objectives,
             seeds,
-            targets=targets,
+            targets=requests.select(*SEARCH, "node_id"),
             tolls=tolls,
             method=method,
-            narrow=narrow,
-        )
-        return requests.join(labels, [*SEARCH, "node_id"]).select(
-            *pairs.columns, "cost", "tie", "trail"
-        )
-
-    def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """Drop pairs that provably have no path, whose search would flood all it can reach."""
-        return (
-            pairs.join(self._marks.toDF("origin_node", "origin_up", "origin_down"), "origin_node")
-            .join(self._marks.toDF("dest_node", "dest_up", "dest_down"), "dest_node")
-            .filter("dest_up <= origin_up AND origin_down <= dest_down")
-            .select(pairs.columns)
+            components=None if "search" in pairs.columns else lambda: self._components,
         )
+        found = ["cost", "tie", "trail"] if method.trace else ["cost", "tie"]
+        return requests.join(labels, [*SEARCH, "node_id"]).select(*pairs.columns, *found)
 
 
 def route_hops(routes: DataFrame) -> DataFrame:
