@@ -41,7 +41,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def lasting_partitions(spark: SparkSession) -> int:
-    """How many parts to give a stored table or a stream's state, which cannot be merged later.
+    """How many parts to give a stream's state, which cannot be merged later.
 
     It is the session's number of shuffle partitions if that was set, and else follows the cores.
     """

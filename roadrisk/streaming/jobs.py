@@ -1,15 +1,16 @@
 """Structured Streaming jobs.
 
 None of them has a watermark. Reports and positions arrive weeks late and must still count, so
-state never expires; it lives in stored tables or in RocksDB, not on the heap.
+state never expires; it lives in stored tables or in RocksDB, not on the heap. A batch that runs
+again changes nothing, and no decision depends on a clock.
 """
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,7 +23,8 @@ from roadrisk.operators.routing.trips import snap_trips
 from roadrisk.operators.spatial.nearest import NodeIndex
 from roadrisk.schemas import EDGE_ENDS, REPORT_COLUMNS
 from roadrisk.session import lasting_partitions
-from roadrisk.sources.bucketed import BucketedTable
+from roadrisk.settings import PORTAL_SOURCE
+from roadrisk.sources.revised import RevisedTable
 from roadrisk.sources.scratch import materialize, store
 from roadrisk.sources.tables import read_stage, write_stage
 from roadrisk.streaming.ledgers import Ledger
@@ -39,47 +41,34 @@ class StreamJob(ABC):
         self.folder = str(folder)
 
     @abstractmethod
-    def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's writers by name, not yet started."""
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's writer, not yet started."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The table that the job maintains, as of its last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a trigger of Spark's, such as `processingTime="1 minute"`."""
         with _state_defaults(stream.sparkSession):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=self.path("progress", name))
-                for name, writer in self.sinks(stream).items()
-            ]
+            writer = self.sink(stream).trigger(**trigger)
+            return writer.start(checkpointLocation=self.path("progress"))
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the last run, and stop."""
-        queries = self.start(stream, availableNow=True)
+        query = self.start(stream, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def path(self, *names: str) -> str:
         """A path inside the job's folder."""
         return posixpath.join(self.folder, *names)
 
-    def _append(
-        self, rows: DataFrame, name: str, prepare: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataStreamWriter:
+    def _append(self, name: str, rows: DataFrame, batch: int) -> None:
         """Give each batch a folder of its own, which it replaces if it has to run again."""
-
-        def write(batch: DataFrame, number: int) -> None:
-            write_stage(prepare(batch) if prepare else batch, self.path(name, f"batch={number}"))
-
-        return rows.writeStream.outputMode("update").foreachBatch(write)
-
-    def _appended(self, name: str) -> DataFrame:
-        return read_stage(self.spark, self.path(name)).drop("batch")
+        write_stage(rows, self.path(name, f"batch={batch}"))
 
 
 class LedgerFeed(StreamJob):
@@ -89,8 +78,8 @@ class LedgerFeed(StreamJob):
         super().__init__(spark, folder)
         self._ledger = ledger
 
-    def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"ledger": stream.writeStream.foreachBatch(lambda rows, _: self._ledger.add(rows))}
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(lambda rows, _: self._ledger.add(rows))
 
     def result(self) -> DataFrame:
         return self._ledger.read()
@@ -99,16 +88,22 @@ class LedgerFeed(StreamJob):
 class RequestIngest(StreamJob):
     """Appends each distinct report on a stream of pages once, and sets bad pages aside."""
 
-    def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        pages = ingest.decode_pages(stream)
-        reports = _when_first_complete(ingest.page_reports(pages), REPORT_COLUMNS, [F.lit(True)])
-        return {
-            "reports": self._append(reports, "reports"),
-            "refused_pages": self._append(ingest.refused_pages(pages), "refused_pages"),
-        }
+    def __init__(self, spark: SparkSession, folder: str, source: str = PORTAL_SOURCE) -> None:
+        super().__init__(spark, folder)
+        self._source = source
+        self._table = RevisedTable(spark, self.path("reports"), ["report_id"])
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._ingest)
 
     def result(self) -> DataFrame:
-        return self._appended("reports")
+        return self._table.read()
+
+    def _ingest(self, pages: DataFrame, batch: int) -> None:
+        decoded = store(ingest.decode_pages(pages))
+        self._append("refused_pages", ingest.refused_pages(decoded), batch)
+        reports = ingest.page_reports(decoded, self._source).select(REPORT_COLUMNS)
+        self._table.upsert(reports.distinct(), REPORT_COLUMNS)
 
 
 class FeedQuality(StreamJob):
@@ -125,9 +120,9 @@ class FeedQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._table = BucketedTable(spark, self.path("counts"), [F.trunc("report_day", "month")])
+        self._table = RevisedTable(spark, self.path("counts"), self._KEY)
 
-    def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
         failed = F.col("failed_rule")
         counts = {name: F.count_if(failed.eqNullSafe(rule)) for name, rule in self._COUNTS.items()}
         totals = (
@@ -138,7 +133,7 @@ class FeedQuality(StreamJob):
         )
         # Updates carry running totals and not increments, so storing one twice does no harm.
         updates = totals.writeStream.outputMode("update")
-        return {"counts": updates.foreachBatch(lambda rows, _: self._table.upsert(rows, self._KEY))}
+        return updates.foreachBatch(lambda rows, _: self._table.upsert(rows, self._KEY))
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -147,36 +142,40 @@ class FeedQuality(StreamJob):
 class HotspotPassages(StreamJob):
     """Appends an event for each two consecutive positions that a hotspot edge joins."""
 
+    _KEY = ["trip_id", "seq"]
+
     def __init__(self, spark: SparkSession, folder: str, scored_edges: DataFrame) -> None:
         super().__init__(spark, folder)
         hot = scored_edges.filter("in_hotspot").select(*EDGE_ENDS, "danger_weight")
         self._edges = store(hot.distinct())
         ends = self._edges.selectExpr("stack(2, edge_u, 0L, edge_v, 1L) AS (node_id, offset)")
         self._ends = store(ends.distinct())
+        self._table = RevisedTable(spark, self.path("passages"), self._KEY)
 
-    def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
         # A position may start the hop at its own seq and end the one before. It becomes state
         # only in the roles that its node has in some hotspot edge.
         halves = stream.join(self._ends, "node_id").withColumn("seq", F.expr("seq - offset"))
         starts, ends = F.col("offset") == 0, F.col("offset") == 1
-        hops = _when_first_complete(
-            halves,
-            ["trip_id", "seq"],
-            [starts, ends],
+        # Unlike a join of two streams, an aggregate merges copies before the shuffle.
+        hops = halves.groupBy(self._KEY).agg(
             F.max(F.when(starts, F.col("node_id"))).alias("edge_u"),
             F.max(F.when(ends, F.col("node_id"))).alias("edge_v"),
             F.max(F.when(starts, F.col("passed_at"))).alias("passed_at"),
         )
-        return {"passages": self._append(hops, "passages", self._over_hotspots)}
+        complete = hops.dropna(subset=EDGE_ENDS)
+        return complete.writeStream.outputMode("update").foreachBatch(self._add)
 
     def result(self) -> DataFrame:
-        return self._appended("passages")
+        return self._table.read()
 
-    def _over_hotspots(self, hops: DataFrame) -> DataFrame:
+    def _add(self, hops: DataFrame, _: int) -> None:
+        """Store the complete hops over hotspots. One that is there already is not added again."""
         # A batch must be read in full to advance its state, even if no edge could match it.
-        passages = materialize(hops).join(self._edges, EDGE_ENDS)
+        over = materialize(hops).join(self._edges, EDGE_ENDS)
         seq = F.col("seq").cast("int")
-        return passages.select("trip_id", seq, *EDGE_ENDS, "passed_at", "danger_weight")
+        passages = over.select("trip_id", seq, *EDGE_ENDS, "passed_at", "danger_weight")
+        self._table.upsert(passages, self._KEY)
 
 
 class TripRouter(StreamJob):
@@ -189,34 +188,15 @@ class TripRouter(StreamJob):
         self._network = network
         self._index = index
 
-    def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"answers": self._append(stream, "answers", self._answer)}
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._answer)
 
     def result(self) -> DataFrame:
-        return self._appended("answers")
-
-    def _answer(self, trips: DataFrame) -> DataFrame:
-        return safe_route_answers(self._network, snap_trips(trips, self._index))
-
-
-def _when_first_complete(
-    stream: DataFrame, key: list[str], parts: list[Column], *values: Column
-) -> DataFrame:
-    """Each key with its aggregated `values`, once: in the batch that brings its last missing part.
-
-    Unlike `dropDuplicates` or a join of two streams, an aggregate merges copies before the shuffle
-    and keeps one row of state per key. A batch keeps its timestamp when it runs again.
-    """
-    batch = F.col("batch_time")
-    arrivals = F.array(*[F.min(F.when(part, batch)) for part in parts])
-    complete = F.forall(arrivals, F.isnotnull) & (F.array_max(arrivals) == F.max(batch))
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(complete.alias("just_completed"), *values)
-        .filter("just_completed")
-        .drop("just_completed")
-    )
+        return read_stage(self.spark, self.path("answers")).drop("batch")
+
+    def _answer(self, trips: DataFrame, batch: int) -> None:
+        answers = safe_route_answers(self._network, snap_trips(trips, self._index))
+        self._append("answers", answers, batch)
 
 
 @contextmanager

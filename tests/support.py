@@ -60,6 +60,11 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def rows_on_disk(folder):
+    """How many rows have been written to Parquet files anywhere under a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def database(data_dir, **replaced):
     """A DuckDB connection with the input tables as views, some replaced by Arrow tables."""
     connection = duckdb.connect()
