@@ -1,9 +1,10 @@
 """Validating and deduplicating damage reports."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import first_match
@@ -11,6 +12,7 @@ from roadrisk.functions.grid import cell_number, site_of
 from roadrisk.functions.numbers import is_number
 from roadrisk.functions.sphere import is_latitude, is_longitude
 from roadrisk.functions.times import parse_report_time, report_year
+from roadrisk.operators.ordering import row_in_partition
 from roadrisk.schemas import SITE_KEY
 from roadrisk.settings import DEFAULT_RULES, MAX_SEVERITY, MIN_SEVERITY, POTHOLE, RiskRules
 
@@ -113,16 +115,37 @@ def cleaning_audit(reports: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Data
     )
 
 
-def audit_against(reports: DataFrame, clean: DataFrame) -> DataFrame:
-    """The row of `cleaning_audit` once the clean reports are stored, without another shuffle."""
-    failed = F.col("failed_rule")
-    kept = F.lit(clean.count()).cast("long")
-    return with_failed_rule(reports).agg(
-        F.count("*").alias("input_rows"),
-        *[F.count_if(failed == name).alias(f"removed_{name}") for name in validation_rules()],
-        (F.count_if(failed.isNull()) - kept).alias("removed_duplicates"),
-        kept.alias("kept_rows"),
+def clean_with_audit(
+    reports: DataFrame, save: Callable[[DataFrame], DataFrame], rules: RiskRules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """The clean reports as `save` stores them, and the row of `cleaning_audit`, from one scan.
+
+    A task that runs again after the loss of its executor is observed twice. Each task therefore
+    also reports its first row's number, and if one comes twice the reports are counted anew.
+    """
+    failed, number, seen = F.col("failed_rule"), F.col("number"), Observation()
+    counts = {"input_rows": F.count("*")}
+    counts |= {f"removed_{name}": F.count_if(failed == name) for name in validation_rules()}
+    tasks = F.collect_list(F.when(row_in_partition(number) == 0, number))
+    observed = (
+        with_failed_rule(reports)
+        .withColumn("number", F.monotonically_increasing_id())
+        .observe(
+            seen,
+            *[count.alias(name) for name, count in counts.items()],
+            F.count_if(failed.isNull()).alias("valid"),
+            (F.size(tasks) == F.size(F.array_distinct(tasks))).alias("each_once"),
+        )
     )
+    valid = observed.filter(failed.isNull()).select(reports.columns)
+    clean = save(finalize_reports(dedupe_reports(valid, rules)))
+    # Spark drops an observation together with the rest of a plan that turns out to be empty.
+    if not (kept := clean.count()) or not seen.get["each_once"]:
+        return clean, cleaning_audit(reports, rules)
+    audit = {name: seen.get[name] for name in counts}
+    audit |= {"removed_duplicates": seen.get["valid"] - kept, "kept_rows": kept}
+    figures = [F.lit(count).cast("long").alias(name) for name, count in audit.items()]
+    return clean, reports.sparkSession.range(1, numPartitions=1).select(figures)
 
 
 def repeat_sites(reports: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:

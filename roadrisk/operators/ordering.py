@@ -55,7 +55,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     offsets = numbered.groupBy("range").count().select(
         "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset")
     )
-    rank = F.col("offset") + _row_in_partition(F.col(name)) + 1
+    rank = F.col("offset") + row_in_partition(F.col(name)) + 1
     ranked = numbered.join(F.broadcast(offsets), "range").withColumn(name, rank)
     return ranked.drop("range", "offset")
 
@@ -66,11 +66,14 @@ def with_rank_in_group(
     order: Sequence[Column],
     name: str,
     rows_per_task: int = ROWS_PER_TASK,
+    at_most: float = math.inf,
 ) -> DataFrame:
-    """Number the rows of each group from 1: by a window, unless a group is too large for a task."""
-    rows, total = materialize_with(rows, F.count("*"))
+    """Number the rows of each group from 1: by a window, unless a group is too large for a task.
+
+    Unless `at_most` so many rows are known to fit a task, they are read twice.
+    """
     crowded = rows.groupBy(*group).count().filter(F.col("count") > rows_per_task)
-    if total <= rows_per_task or crowded.isEmpty():
+    if at_most <= rows_per_task or crowded.isEmpty():
         in_order = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumn(name, F.row_number().over(in_order))
     ranked = with_rank(rows, [*map(F.col, group), *order], name)
@@ -88,7 +91,7 @@ def first_rows(
     partitions' winners compete in smaller and smaller fields until one task can take them.
     """
     rows_per_task = max(rows_per_task, 4 * limit)
-    leading = _row_in_partition(F.monotonically_increasing_id()) < limit
+    leading = row_in_partition(F.monotonically_increasing_id()) < limit
     while True:
         winners = rows.sortWithinPartitions(*order).filter(leading)
         rows, left = materialize_with(winners, F.count("*"))
@@ -97,6 +100,18 @@ def first_rows(
         rows = rows.repartition(math.ceil(left / rows_per_task))
 
 
+def leading_bands(rows: DataFrame, band: Column, limit: int) -> DataFrame:
+    """The rows of just so many of the lowest bands that there are `limit`, or else all rows.
+
+    `band` is a coarse, never null form of an order, with a few million values at most. Counting
+    them gives an exact cut-off, so that only the rows before it have to be sorted.
+    """
+    so_far = F.sum("count").over(Window.orderBy("band"))
+    bands = rows.groupBy(band.alias("band")).count().withColumn("so_far", so_far)
+    last = bands.filter(F.col("so_far") >= limit).agg(F.min("band")).first()[0]
+    return rows if last is None else rows.filter(band <= last)
+
+
 def exact_median(rows: DataFrame, key: str, value: str, row_id: str, name: str) -> DataFrame:
     """The median of `value` per `key`, found by rank so that no task holds a whole group."""
     order = [F.col(key), F.col(value), F.col(row_id)]
@@ -110,5 +125,6 @@ def exact_median(rows: DataFrame, key: str, value: str, row_id: str, name: str)
     )
 
 
-def _row_in_partition(row_id: Column) -> Column:
+def row_in_partition(row_id: Column) -> Column:
+    """The place within its partition that a `monotonically_increasing_id` stands for."""
     return row_id.bitwiseAND(2**_ROW_BITS - 1)

@@ -1,12 +1,16 @@
 """Properties of the physical plans that small tables would never expose."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from roadrisk.operators import cleaning, ingest, scoring
+from roadrisk.operators import cleaning, ingest, ordering, profiling, scoring
 from roadrisk.operators.graph.regions import Regions, Tiling
 from roadrisk.operators.joins import skewed_join
+from roadrisk.sources.scratch import store
 from roadrisk.sources.tables import read_input
+from tests.support import assert_same_rows, stated
 
 
 @pytest.fixture
@@ -27,6 +31,35 @@ def test_cleaning_prunes_filters_and_deduplicates_before_its_one_shuffle(spark,
     assert "WindowGroupLimit" in tree.split("Exchange")[1]
 
 
+def test_the_audit_comes_from_the_scan_that_cleans(spark, folders, plan_of):
+    reports = read_input(spark, folders["awkward"], "raw_reports")
+    _, audit = cleaning.clean_with_audit(reports, store)
+    assert "Scan" not in plan_of(audit)
+    assert_same_rows(audit, stated(folders["awkward"], "cleaning_audit"))
+
+
+def test_the_audit_counts_anew_if_a_task_was_seen_twice(spark, folders, monkeypatch, plan_of):
+    # Each row now looks like the first one of the same task.
+    same_number = SimpleNamespace(**vars(F) | {"monotonically_increasing_id": lambda: F.lit(0)})
+    monkeypatch.setattr(cleaning, "F", same_number)
+    reports = read_input(spark, folders["awkward"], "raw_reports")
+    _, audit = cleaning.clean_with_audit(reports, store)
+    assert "Scan" in plan_of(audit)
+
+
+def test_sampling_shuffles_whole_rows_only_once_they_are_drawn(spark, folders, plan_of):
+    reports = read_input(spark, folders["sample"], "raw_reports")
+    tree = plan_of(profiling.sample_reports(reports, 50)).split("\n\n")[0]
+    from_scan_to_draw = tree.split("BroadcastHashJoin")[1].split("Scan parquet")[0]
+    assert "Exchange" not in from_scan_to_draw and "Sort" not in from_scan_to_draw
+
+
+def test_only_the_leading_bands_are_left_to_sort(spark):
+    numbers, band = spark.range(1000), F.expr("id div 10")
+    kept = [ordering.leading_bands(numbers, band, limit).count() for limit in (30, 31, 5000)]
+    assert kept == [30, 40, 1000]
+
+
 def test_a_page_is_parsed_once(spark, folders, plan_of):
     pages = read_input(spark, folders["awkward"], "request_pages")
     assert plan_of(ingest.page_reports(ingest.decode_pages(pages))).count("from_json") == 1
