@@ -1,4 +1,4 @@
-"""The input tables of one data folder, and the results that many jobs start from."""
+"""The input tables of one job, and the results that many jobs start from."""
 
 import posixpath
 from functools import cached_property
@@ -10,20 +10,24 @@ from roadrisk.operators.routing.network import RoadNetwork
 from roadrisk.operators.routing.trips import snap_trips
 from roadrisk.operators.spatial.nearest import NodeIndex
 from roadrisk.session import side_by_side
+from roadrisk.sources.inputs import Inputs
 from roadrisk.sources.scratch import scratch_folder
-from roadrisk.sources.tables import read_input, write_stage
+from roadrisk.sources.tables import write_stage
 
 
 class Dataset:
     """A data folder as one job sees it. Nothing is shared between jobs."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, inputs: Inputs | str, out_dir: str | None = None
+    ) -> None:
         self.spark = spark
-        self._data_dir = data_dir
+        self.inputs = Inputs.of(inputs)
+        self.rules = self.inputs.rules
         self._out_dir = out_dir
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_input(self.spark, self._data_dir, name)
+        return self.inputs.read(self.spark, name)
 
     @cached_property
     def out_dir(self) -> str:
@@ -41,23 +45,23 @@ class Dataset:
     @cached_property
     def defects(self) -> DataFrame:
         """The clean reports, without source and time."""
-        return cleaning.defects(self["raw_reports"])
+        return cleaning.defects(self["raw_reports"], self.rules)
 
     @cached_property
     def hotspots(self) -> DataFrame:
         """The scored hotspots of the raw reports."""
-        return hotspots.detect_hotspots(self["raw_reports"])
+        return hotspots.detect_hotspots(self["raw_reports"], self.rules)
 
     @cached_property
     def edges(self) -> DataFrame:
         """The road edges with known ends, with their positions but without danger."""
         placed = scoring.with_end_positions(self["road_edges"], self["road_nodes"])
-        return scoring.prepare_edges(placed)
+        return scoring.prepare_edges(placed, self.rules)
 
     @cached_property
     def scored_edges(self) -> DataFrame:
         """The road edges with their danger."""
-        return scoring.with_danger(self.edges, self.hotspots)
+        return scoring.with_danger(self.edges, self.hotspots, self.rules)
 
     @cached_property
     def network(self) -> RoadNetwork:

@@ -5,81 +5,95 @@ from pyspark.sql import DataFrame, SparkSession
 from roadrisk.operators import cleaning, clusters, hotspot_views, hotspots, ingest, places
 from roadrisk.plans.dataset import Dataset
 from roadrisk.sources import csv_files
+from roadrisk.sources.inputs import Inputs
 
 
-def detect_hotspots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def detect_hotspots(
+    spark: SparkSession, inputs: Inputs | str, out_dir: str | None = None
+) -> DataFrame:
     """Store the clean reports, and from them the cells with many severe defects, scored."""
-    data = Dataset(spark, data_dir, out_dir)
-    clean = data.save("clean_reports", cleaning.clean_reports(data["raw_reports"]))
-    return data.save("hotspots", hotspots.score_hotspots(hotspots.cell_stats(clean)))
+    data = Dataset(spark, inputs, out_dir)
+    clean = data.save("clean_reports", cleaning.clean_reports(data["raw_reports"], data.rules))
+    cells = hotspots.cell_stats(clean, data.rules)
+    return data.save("hotspots", hotspots.score_hotspots(cells, data.rules))
 
 
-def grid_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the raw reports as CSV, scan the export, and count its valid reports per cell."""
-    data = Dataset(spark, data_dir, out_dir)
-    csv_files.write_reports_csv(data["raw_reports"], data.output("reports_csv"))
-    return hotspots.grid_density(csv_files.read_reports_csv(spark, data.output("reports_csv")))
+def grid_density(
+    spark: SparkSession, inputs: Inputs | str, out_dir: str | None = None
+) -> DataFrame:
+    """Count the valid reports per cell in the given CSV files, or in an export of the raw ones."""
+    data = Dataset(spark, inputs, out_dir)
+    reports = data["raw_reports"]
+    if not data.inputs.reports_csv:
+        csv_files.write_reports_csv(reports, data.output("reports_csv"))
+        reports = csv_files.read_reports_csv(spark, data.output("reports_csv"))
+    return hotspots.grid_density(reports, data.rules)
 
 
-def cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_stats(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Count and average the clean reports of every occupied cell."""
-    return hotspots.cell_stats(Dataset(spark, data_dir).defects)
+    data = Dataset(spark, inputs)
+    return hotspots.cell_stats(data.defects, data.rules)
 
 
-def hotspot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_coverage(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Give the share of occupied cells that are hotspots, and their highest and mean danger."""
-    return hotspots.hotspot_coverage(cell_stats(spark, data_dir))
+    return hotspots.hotspot_coverage(cell_stats(spark, inputs), Inputs.of(inputs).rules)
 
 
-def combined_feed_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_feed_hotspots(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the hotspots of all four report feeds, deduplicating across them."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
+    source = data.inputs.source
     return hotspots.pooled_hotspots(
         {
-            "portal": ingest.normalize_requests(data["service_requests"]),
-            "pages": ingest.page_reports(ingest.decode_pages(data["request_pages"])),
+            "portal": ingest.normalize_requests(data["service_requests"], source),
+            "pages": ingest.page_reports(ingest.decode_pages(data["request_pages"]), source),
             "exports": csv_files.parse_report_lines(data["report_lines"]),
             "raw": data["raw_reports"],
-        }
+        },
+        data.rules,
     )
 
 
-def yearly_hotspot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_hotspot_changes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Show year by year which hotspots are new, which persist and which have cleared."""
-    return hotspots.yearly_changes(Dataset(spark, data_dir)["raw_reports"])
+    data = Dataset(spark, inputs)
+    return hotspots.yearly_changes(data["raw_reports"], data.rules)
 
 
-def hotspot_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_parameter_sweep(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Count the hotspots under 48 combinations of cell size and thresholds."""
-    return hotspots.parameter_sweep(Dataset(spark, data_dir).defects)
+    return hotspots.parameter_sweep(Dataset(spark, inputs).defects)
 
 
-def danger_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def danger_histogram(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Count the hotspots in 35 bins of danger score."""
-    return hotspot_views.danger_histogram(Dataset(spark, data_dir).hotspots)
+    return hotspot_views.danger_histogram(Dataset(spark, inputs).hotspots)
 
 
-def top_hotspot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hotspot_markers(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Make map markers for the 300 most dangerous cells."""
-    return hotspot_views.hotspot_markers(Dataset(spark, data_dir).hotspots)
+    data = Dataset(spark, inputs)
+    return hotspot_views.hotspot_markers(data.hotspots, rules=data.rules)
 
 
-def hotspot_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_tile_pyramid(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Roll the hotspots up into map tiles for eleven zoom levels."""
-    return hotspot_views.tile_pyramid(Dataset(spark, data_dir).hotspots)
+    return hotspot_views.tile_pyramid(Dataset(spark, inputs).hotspots)
 
 
-def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_zones(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Join touching hotspots into zones of damage, and describe each zone."""
-    return hotspot_views.hotspot_zones(Dataset(spark, data_dir).hotspots)
+    return hotspot_views.hotspot_zones(Dataset(spark, inputs).hotspots)
 
 
-def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_clusters(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find dense clusters of clean reports of any shape, without a grid."""
-    return clusters.density_clusters(Dataset(spark, data_dir).defects)
+    return clusters.density_clusters(Dataset(spark, inputs).defects)
 
 
-def place_hotspot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_hotspot_ranking(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """List the ten most dangerous hotspots of every town and district."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return places.place_hotspot_ranking(data.hotspots, data["place_boundaries"])

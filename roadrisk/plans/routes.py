@@ -3,116 +3,141 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import hotspot_views, map_extract
-from roadrisk.operators.routing import alternatives, baselines, coverage, detours, routes, tradeoffs
+from roadrisk.operators.routing import (
+    alternatives,
+    baselines,
+    coverage,
+    detours,
+    estimates,
+    routes,
+    tradeoffs,
+)
 from roadrisk.plans.dataset import Dataset
 from roadrisk.session import side_by_side
 from roadrisk.sources import geojson
+from roadrisk.sources.inputs import Inputs
 from roadrisk.sources.scratch import store
 
 
-def snap_trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+def snap_trip_ends(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Snap both ends of every trip to the nearest road node, however far away it is."""
-    return Dataset(spark, data_dir).snapped_trips
+    return Dataset(spark, inputs).snapped_trips
 
 
-def shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortest_routes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the shortest path of every trip. No reports are needed."""
-    return routes.shortest_routes(*Dataset(spark, data_dir).routing_inputs(scored=False))
+    return routes.shortest_routes(*Dataset(spark, inputs).routing_inputs(scored=False))
 
 
-def safest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def safest_routes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the path with the least total danger of every trip."""
-    return routes.safest_routes(*Dataset(spark, data_dir).routing_inputs())
+    return routes.safest_routes(*Dataset(spark, inputs).routing_inputs())
 
 
-def plan_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_routes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """List the shortest and the safe route of every trip, node by node."""
-    network, trips = Dataset(spark, data_dir).routing_inputs()
+    network, trips = Dataset(spark, inputs).routing_inputs()
     return routes.route_nodes(trips, routes.both_routes(network, trips))
 
 
-def route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_metrics(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Measure the length, mean danger and number of edges of both routes of every trip."""
-    return routes.trip_metrics(*Dataset(spark, data_dir).routing_inputs())
+    return routes.trip_metrics(*Dataset(spark, inputs).routing_inputs())
 
 
-def compare_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_danger_bins(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Place the mean danger of both routes of every routed trip on the hotspots' histogram."""
+    data = Dataset(spark, inputs)
+    routed = routes.trip_metrics(*data.routing_inputs()).filter("found")
+    dangers = routed.select("trip_id", "objective", "mean_danger")
+    return hotspot_views.place_on_histogram(dangers, hotspot_views.danger_histogram(data.hotspots))
+
+
+def compare_routes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Show for every trip what the safe route saves in danger and costs in distance and time."""
-    return routes.compare_routes(*Dataset(spark, data_dir).routing_inputs())
+    data = Dataset(spark, inputs)
+    return routes.compare_routes(*data.routing_inputs(), data.inputs.speed_mps)
 
 
-def route_benefit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_benefit_summary(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Summarise the gains and costs of safe routing by trip length."""
-    return routes.benefit_summary(*Dataset(spark, data_dir).routing_inputs())
+    data = Dataset(spark, inputs)
+    return routes.benefit_summary(*data.routing_inputs(), data.inputs.speed_mps)
 
 
-def route_traffic_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_traffic_shift(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Show which streets would gain and lose traffic if every trip took its safe route."""
-    return routes.traffic_shift(*Dataset(spark, data_dir).routing_inputs())
+    return routes.traffic_shift(*Dataset(spark, inputs).routing_inputs())
 
 
-def route_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_map_layers(
+    spark: SparkSession, inputs: Inputs | str, out_dir: str | None = None
+) -> DataFrame:
     """Store what a map of each trip shows: pins, centre, both routes and the hotspot markers."""
-    data = Dataset(spark, data_dir, out_dir)
+    data = Dataset(spark, inputs, out_dir)
     points = routes.map_layers(*data.routing_inputs(), data["trips"], data["road_nodes"])
-    data.save("hotspot_markers", hotspot_views.hotspot_markers(data.hotspots))
+    data.save("hotspot_markers", hotspot_views.hotspot_markers(data.hotspots, rules=data.rules))
     return data.save("map_points", points)
 
 
-def route_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_geojson(
+    spark: SparkSession, inputs: Inputs | str, out_dir: str | None = None
+) -> DataFrame:
     """Export every trip's pins and routes, and the hotspot markers, as GeoJSON for a map viewer."""
-    data = Dataset(spark, data_dir, out_dir)
+    data = Dataset(spark, inputs, out_dir)
     points = routes.map_layers(*data.routing_inputs(), data["trips"], data["road_nodes"])
     features = store(geojson.trip_features(points))
-    markers = geojson.marker_features(hotspot_views.hotspot_markers(data.hotspots))
+    markers = hotspot_views.hotspot_markers(data.hotspots, rules=data.rules)
     geojson.write_features(features, data.output("trips_geojson"))
-    geojson.write_features(markers, data.output("markers_geojson"))
+    geojson.write_features(geojson.marker_features(markers), data.output("markers_geojson"))
     return features
 
 
-def blended_cost_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def blended_cost_routes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find every trip's best mix of distance and danger for three levels of caution."""
-    return tradeoffs.blended_routes(*Dataset(spark, data_dir).routing_inputs())
+    return tradeoffs.blended_routes(*Dataset(spark, inputs).routing_inputs())
 
 
-def safest_within_detour(spark: SparkSession, data_dir: str) -> DataFrame:
+def safest_within_detour(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find every trip's least dangerous route of those at most 20% longer than the shortest."""
-    return detours.safest_within_detour(*Dataset(spark, data_dir).routing_inputs())
+    return detours.safest_within_detour(*Dataset(spark, inputs).routing_inputs())
 
 
-def least_peak_danger_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def least_peak_danger_routes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find every trip's route whose worst edge is mildest, and whether it avoids all hotspots."""
-    return tradeoffs.least_peak_routes(*Dataset(spark, data_dir).routing_inputs())
+    return tradeoffs.least_peak_routes(*Dataset(spark, inputs).routing_inputs())
 
 
-def alternative_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alternative_routes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Offer up to three clearly different low-danger routes for every trip that has a path."""
-    return alternatives.alternative_routes(*Dataset(spark, data_dir).routing_inputs())
+    return alternatives.alternative_routes(*Dataset(spark, inputs).routing_inputs())
 
 
-def approx_trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trip_distances(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Estimate every trip's road distance, never too low and at most 25% too high."""
-    return tradeoffs.approx_distances(*Dataset(spark, data_dir).routing_inputs(scored=False))
+    return estimates.approx_distances(*Dataset(spark, inputs).routing_inputs(scored=False))
 
 
-def reachable_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def reachable_network(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Count the nodes within three minutes of each origin, with and without hotspot edges."""
-    return coverage.reachable_network(*Dataset(spark, data_dir).routing_inputs())
+    data = Dataset(spark, inputs)
+    budget_m = coverage.REACH_SECONDS * data.inputs.speed_mps
+    return coverage.reachable_network(*data.routing_inputs(), budget_m)
 
 
-def distance_to_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_to_hotspot(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Give every road node its driving distance to the next hotspot edge, for early warnings."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return coverage.distance_to_hotspot(data.network, data["road_nodes"])
 
 
-def routes_on_built_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def routes_on_built_network(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Build each place's graph from the map extract, and cost the trips that stay in the place."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     places = data["place_boundaries"]
     graphs, hotspots = side_by_side(
         spark,
         lambda: map_extract.build_road_network(data["way_nodes"], data["map_nodes"], places),
         lambda: data.hotspots,
     )
-    return baselines.routes_within_places(*graphs, hotspots, data["trips"], places)
+    return baselines.routes_within_places(*graphs, hotspots, data["trips"], places, data.rules)
