@@ -7,7 +7,7 @@ only labels at the rims of regions are ever shuffled.
 
 A search for a target that it cannot reach would flood all that it can. So if it passes a target
 by, a scout starts there and goes the other way, and whichever of the two runs dry first settles
-the matter. Targets that no road leads near are found out by the graph's weak components.
+the matter. Targets that it never even comes near are ruled out by the graph's weak components.
 """
 
 import math
@@ -129,11 +129,7 @@ def _as_labels(seeds: DataFrame) -> DataFrame:
     optional = {"tie": 0, "bound": math.inf, "ceiling": math.inf, "target_count": 0}
     missing = {name: F.lit(value) for name, value in optional.items() if name not in seeds.columns}
     return seeds.withColumns(missing).selectExpr(
-        *_SLOT,
-        "0D AS cost",
-        "bigint(tie) AS tie",
-        *_LIMITS,
-        "target_count",
+        *_SLOT, "0D AS cost", "bigint(tie) AS tie", *_LIMITS, "target_count"
     )
 
 
@@ -203,7 +199,7 @@ def _plain_objective() -> Column:
 
 
 def _mirrored(targets: DataFrame, objective: Column) -> DataFrame:
-    """Turn the target of a search into that of its scout, or the other way round."""
+    """Turn the target of a search into that of its scout, or back again."""
     swapped = {"objective": objective, "search": F.col("node_id"), "node_id": F.col("search")}
     return targets.withColumns(swapped)
 

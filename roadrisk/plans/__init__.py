@@ -1,5 +1,6 @@
 """Complete jobs: each takes a session and a folder of input tables, and returns its result.
 
+In place of the folder, `Inputs` can name other settings and a user's own CSV or JSON files.
 Jobs that store something also take `out_dir`. Without it they write to a new folder under
 `spark.checkpoint.dir`.
 """

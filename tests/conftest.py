@@ -26,6 +26,11 @@ def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="sample tables within TEST_DATA_DIR")
 
 
+def pytest_sessionstart():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the sample tables")
+
+
 @dataclass
 class Run:
     """What a job returned, and the way to what it stored."""
