@@ -7,7 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.llm.kernels.arrays import portions, unpack
@@ -16,6 +16,7 @@ from roadrisk.sources.scratch import store
 # Kernels take about so much text at a time, which keeps their arrays in the processor's cache.
 PORTION_BYTES = 1 << 20
 
+_PARTS_PER_TASK = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,13 +66,24 @@ def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def part_count(spark: SparkSession, total: int, part_size: int) -> int:
     """Into how many parts of at most `part_size` to cut `total` units of work.
 
     Little work is cut up to 32 times finer, as far as that fills the shuffle partitions.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, math.ceil(total / part_size), min(partitions, 32 * total // part_size))
+    finer = min(shuffle_partitions(spark), 32 * total // part_size)
+    return max(1, math.ceil(total / part_size), finer)
+
+
+def by_part(rows: DataFrame, number: str, parts: int) -> GroupedData:
+    """Group rows by the `number` of their part. Tasks get parts in turn, as hashing is uneven."""
+    tasks = min(parts, max(shuffle_partitions(rows.sparkSession), parts // _PARTS_PER_TASK))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def local_counts(fingerprints: np.ndarray, buckets: int) -> pa.Table:
     """A shard's distinct fingerprints and their counts, in one row per `bucket`."""
     keys, counts = np.unique(_keys(fingerprints, buckets), return_counts=True)
     cuts = run_offsets(keys >> 32)
-    bucket = (keys[cuts[:-1]] >> 32).astype(np.int64)
+    bucket = (keys[cuts[:-1]] >> 32).astype(np.int32)
     return pa.table({"bucket": bucket, **_packed(keys, counts, cuts)})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadrisk.llm.corpus import broadcast, doc_id, in_portions, readable_text
+from roadrisk.llm.corpus import broadcast, by_part, doc_id, in_portions, readable_text
 from roadrisk.llm.kernels.arrays import Batches, pack, ranges, run_offsets
 from roadrisk.llm.kernels.encoding import ID_TYPE, Encoder
 from roadrisk.llm.kernels.first_fit import first_fit
@@ -74,9 +74,9 @@ def pack_pieces(
         return group.append_column("sequence_id", [ids]).append_column("offset", [offsets])
 
     # A group's number is also the id of its first sequence.
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "copy"), F.lit(groups))
-    dealt = pieces.withColumn("sequence_id", group)
-    return dealt.groupBy("sequence_id").applyInArrow(pack_group, schema).drop("copy")
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "copy"), groups).cast("int")
+    dealt = by_part(pieces.withColumn("sequence_id", group), "sequence_id", groups)
+    return dealt.applyInArrow(pack_group, schema).drop("copy")
 
 
 def assemble_sequences(

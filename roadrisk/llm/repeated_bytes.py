@@ -24,7 +24,7 @@ MIN_BYTES = 200
 SUFFIXES_PER_ARRAY = 250_000
 
 _SEGMENTS_PER_ARRAY = 512
-_STRETCHES = "shard bigint, first bigint, end bigint"
+_STRETCHES = "shard int, first bigint, end bigint"
 _SEGMENTS = f"{_STRETCHES}, doc_id bigint, anchor bigint, frequency bigint, content binary"
 _RESULT = """doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>,
     kept binary"""

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.corpus import broadcast, part_count, settle
+from roadrisk.llm.corpus import broadcast, by_part, part_count, settle
 from roadrisk.llm.kernels import suffix_trees, windows
 from roadrisk.llm.kernels.arrays import (
     Batches,
@@ -73,8 +73,8 @@ def remove_repeated_passages(
     def grow(group: pa.Table) -> pa.Table:
         return _repeats(group, len(suffix_trees.level_depths(min_words)) - 1)
 
-    dealt = stretches.mapInArrow(deal, "group bigint, labels binary, places binary, known binary")
-    repeats = settle(dealt.groupBy("group").applyInArrow(grow, "shard bigint, firsts binary"))
+    dealt = stretches.mapInArrow(deal, "group int, labels binary, places binary, known binary")
+    repeats = settle(by_part(dealt, "group", groups).applyInArrow(grow, "shard int, firsts binary"))
     kept = shards.map_with_notes(repeats, partial(_cut, min_words), _RESULT)
     return kept.withColumn("text", F.col("text").cast("string"))
 
@@ -134,7 +134,7 @@ def _dealt(labels: np.ndarray, places: np.ndarray, heavy: np.ndarray, groups: in
     tree = Subtrees.build(labels)
     firsts, sizes = tree.internal_nodes(len(labels))
     sent = np.delete(tree.leaves, ranges(firsts + 1, sizes - 1))
-    homes = (mix(suffix_trees.subtree_roots(labels[:, sent], heavy)) % groups).astype(np.int64)
+    homes = (mix(suffix_trees.subtree_roots(labels[:, sent], heavy)) % groups).astype(np.int32)
     by_home = np.argsort(homes, kind="stable")
     sent, homes = sent[by_home], homes[by_home]
     cuts = run_offsets(homes)
@@ -146,7 +146,7 @@ def _dealt(labels: np.ndarray, places: np.ndarray, heavy: np.ndarray, groups: in
             "known": pa.nulls(cuts.size - 1, pa.binary()),
         }
     )
-    anywhere = (mix(places[:1].view(np.uint64)) % groups).astype(np.int64)
+    anywhere = (mix(places[:1].view(np.uint64)) % groups).astype(np.int32)
     known = np.sort(places[tree.suffixes(firsts, sizes)]).tobytes()
     yield pa.record_batch({"group": anywhere, "labels": [b""], "places": [b""], "known": [known]})
 
@@ -157,7 +157,8 @@ def _repeats(group: pa.Table, levels: int) -> pa.Table:
     tree = Subtrees.build(unpack(group["labels"], np.uint64)[0].reshape(-1, levels).T.copy())
     found = np.sort(np.append(places[tree.suffixes(*tree.internal_nodes(levels))], known))
     cuts = run_offsets(found >> 32)
-    return pa.table({"shard": found[cuts[:-1]] >> 32, "firsts": pack(np.uint32(found), cuts)})
+    shards = (found[cuts[:-1]] >> 32).astype(np.int32)
+    return pa.table({"shard": shards, "firsts": pack(found.astype(np.uint32), cuts)})
 
 
 def _cut(window: int, rows: pa.Table, repeats: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.corpus import doc_id, part_count, row_key, whole_text
+from roadrisk.llm.corpus import by_part, doc_id, part_count, row_key, whole_text
 from roadrisk.llm.kernels import census
 
 SHARD_BYTES = 4 << 20
@@ -16,7 +16,7 @@ SHARD_BYTES = 4 << 20
 Frequencies = Callable[[np.ndarray], np.ndarray]
 
 _BYTES_PER_ROW = 64
-_COUNTS = "shard bigint, bucket bigint, keys binary, counts binary"
+_COUNTS = "shard int, bucket int, keys binary, counts binary"
 
 
 class Shards:
@@ -30,7 +30,8 @@ class Shards:
         rows = docs.select(doc_id(), whole_text(), row_key())
         size = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
         self._count = part_count(docs.sparkSession, size, shard_bytes)
-        self._rows = rows.withColumn("shard", F.pmod(F.xxhash64("row_key"), F.lit(self._count)))
+        shard = F.pmod(F.xxhash64("row_key"), self._count).cast("int")
+        self._shards = by_part(rows.withColumn("shard", shard), "shard", self._count)
 
     def map_with_notes(
         self, notes: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -40,7 +41,7 @@ class Shards:
         def apply(rows: pa.Table, own_notes: pa.Table) -> pa.Table:
             return kernel(_in_order(rows), own_notes)
 
-        both = self._rows.groupBy("shard").cogroup(notes.groupBy("shard"))
+        both = self._shards.cogroup(by_part(notes, "shard", self._count))
         return both.applyInArrow(apply, schema)
 
     def map_with_census(
@@ -63,8 +64,8 @@ class Shards:
         def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
             return kernel(rows, partial(census.look_up, answers, buckets))
 
-        counts = self._rows.groupBy("shard").applyInArrow(count, _COUNTS)
-        answers = counts.groupBy("bucket").applyInArrow(census.total_counts, _COUNTS)
+        counts = self._shards.applyInArrow(count, _COUNTS)
+        answers = by_part(counts, "bucket", buckets).applyInArrow(census.total_counts, _COUNTS)
         return self.map_with_notes(answers, apply, schema)
 
 

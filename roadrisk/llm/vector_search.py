@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadrisk.llm.corpus import shuffle_partitions
 from roadrisk.llm.kernels.arrays import Batches
 from roadrisk.llm.kernels.cover_trees import CoverTree, Search
 
@@ -50,7 +51,7 @@ def top_inner_products(
     query_trees, query_blocks, query_width = _trees(queries, queries_per_tree)
     data_trees, data_blocks, data_width = _trees(data, vectors_per_tree)
     width = max(query_width, data_width)
-    partitions = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(data.sparkSession)
     shares = min(data_blocks, math.ceil(partitions / query_blocks))
 
     def search(batches: Batches) -> Batches:
