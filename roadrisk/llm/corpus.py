@@ -86,6 +86,16 @@ def by_part(rows: DataFrame, number: str, parts: int) -> GroupedData:
     return rows.repartitionById(tasks, number).groupBy(number)
 
 
+def bounded_sample(rows: DataFrame, draw: Column, size: int, population: int) -> DataFrame:
+    """Up to `size` rows with the lowest 64-bit hashes `draw`, in that order.
+
+    Hashes too high to have a real chance among `population` rows are dropped first. Otherwise
+    every task would send its own best `size` rows to one place.
+    """
+    bar = min((4 * size + 100) * 2**64 // max(population, 1), 2**64 - 1) - 2**63
+    return rows.filter(draw <= bar).orderBy(draw).limit(size)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder, and have Spark release the shuffles that made them.
 

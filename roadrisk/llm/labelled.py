@@ -4,7 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.corpus import readable_text
+from roadrisk.llm.corpus import bounded_sample, readable_text
+from roadrisk.sources.scratch import store_with
 
 # Spans count code points from 0 and exclude their end.
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -15,10 +16,11 @@ MAX_EXAMPLE_CHARS = 1000
 
 
 def training_sample(examples: DataFrame, max_examples: int, max_chars: int) -> pa.Table:
-    """Up to `max_examples` of the examples of at most `max_chars`, in a fixed random order.
+    """Up to `max_examples` distinct examples of at most `max_chars`, in a fixed random order.
 
     Null spans, and spans with a null field, are ignored.
     """
     complete = F.filter("spans", lambda s: s.kind.isNotNull() & (s.start < s.end)).alias("spans")
     short = examples.select(readable_text(), complete).filter(F.length("text") <= max_chars)
-    return short.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
+    short, count = store_with(short.distinct(), F.count("*"))
+    return bounded_sample(short, F.xxhash64("text", "spans"), max_examples, count).toArrow()

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.corpus import readable_text
+from roadrisk.llm.corpus import bounded_sample, readable_text
 from roadrisk.llm.labelled import EXAMPLES
 
 # How values of each kind are written. `#` is a digit; the other blanks are filled by `_fill`.
@@ -69,7 +69,8 @@ def seed_examples(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataFram
     """`count` rows of `text` and `spans`, on as many excerpts that hold no digit and no `@`."""
     excerpt = F.substring(readable_text(), 1, _EXCERPT_CHARS).alias("text")
     harmless = docs.select(excerpt).filter(~F.col("text").rlike("[0-9@]"))
-    drawn = harmless.distinct().orderBy(F.xxhash64(F.lit(seed), "text")).limit(count)
+    draw = F.xxhash64(F.lit(seed), "text")
+    drawn = bounded_sample(harmless.distinct(), draw, count, docs.count())
     carriers = [_PLAIN_SENTENCE, *(row.text for row in drawn.collect())]
     chance = random.Random(seed)
     rows = [_example(carriers[n % len(carriers)], chance) for n in range(count)]

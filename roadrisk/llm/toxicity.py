@@ -6,7 +6,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm.corpus import broadcast, doc_id, from_text, in_portions, readable_text, settle
+from roadrisk.llm.corpus import (
+    bounded_sample,
+    broadcast,
+    doc_id,
+    from_text,
+    in_portions,
+    readable_text,
+    settle,
+)
 from roadrisk.llm.kernels import toxic_words
 from roadrisk.llm.kernels.arrays import Batches
 from roadrisk.llm.kernels.crf import Crf
@@ -34,7 +42,7 @@ def fit_toxicity(
     """
     usable = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("is_toxic")).dropna()
     verdicts = usable.groupBy("doc_id").agg(F.max("is_toxic").alias("is_toxic"))
-    chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    chosen = bounded_sample(verdicts, F.xxhash64("doc_id"), max_documents, verdicts.count())
     texts = docs.select(doc_id(), readable_text()).join(F.broadcast(chosen), "doc_id")
     sample = settle(texts.groupBy("text").agg(F.max("is_toxic").alias("is_toxic")))
 
