@@ -42,6 +42,8 @@ LOOK_ALIKES = (
     "<number> <number> <number> <number>",
     "<number> <Word> <Word>",
     "<Word>. <Word> <Word>",
+    "<word>.<word>",
+    "<word>.<domain>",
     "####-##-##",
     "####-####",
     "##/##/####",
