@@ -20,12 +20,12 @@ from roadrisk.sources.folders import Folder
 from roadrisk.sources.scratch import store
 
 CAPTURES = """archive string, offset bigint, version int, url string, ip string, date string,
-    mime string, status string, is_cut_off boolean, payload_digest string, http_head binary,
-    payload binary, problem string"""
+    mime string, status string, is_cut_off boolean, payload_digest string, payload_bytes bigint,
+    http_head binary, payload binary, problem string"""
 
 RECORDS = """record_id string, record_type string, date string, target_uri string,
     ip_address string, content_type string, refers_to string, profile string, truncated string,
-    payload_digest string, http_head binary, payload binary"""
+    payload_digest string, payload_bytes bigint, http_head binary, payload binary"""
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -34,23 +34,40 @@ _GZIP_FRAMING = 31
 
 def convert_archives(spark: SparkSession, arc_dir: str, warc_dir: str) -> DataFrame:
     """Convert a folder of ARC files into a new folder of WARC files, and return their records."""
-    write_warc(mark_revisits(to_warc_records(parse_arc(read_files(spark, arc_dir)))), warc_dir)
+    convert_files(read_files(spark, arc_dir), warc_dir)
     return parse_warc(read_files(spark, warc_dir))
 
 
+def convert_files(
+    files: DataFrame, warc_dir: str, order: Sequence[Column | str] = ("date",), min_bytes: int = 0
+) -> None:
+    """Write ARC files as WARC, with revisits in place of repeated payloads of `min_bytes` or more.
+
+    The files are parsed twice, the first time for digests only, which is cheaper than storing or
+    shuffling their payloads.
+    """
+    index = to_warc_records(parse_arc(files, payloads=False))
+    originals = repeated_payloads(index, order, min_bytes)
+    write_warc(mark_revisits(to_warc_records(parse_arc(files)), originals), warc_dir)
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and `content` of each file. A task holds a file whole, but not unpacked."""
     return spark.read.format("binaryFile").load(folder)
 
 
-def parse_arc(files: DataFrame) -> DataFrame:
+def parse_arc(files: DataFrame, payloads: bool = True) -> DataFrame:
     """The `CAPTURES` in plain or gzipped ARC files of version 1 or 2.
 
     Damage never stops the job: it gives a row that names the `problem`, and reading goes on at the
     next header. A record that ends before its declared length `is_cut_off`. A null or empty file
-    has no records.
+    has no records. Without `payloads` that column is null, and the rest is as usual.
     """
-    return _parse(files, archive_formats.arc_records, CAPTURES)
+
+    def without_payloads(stream: BinaryIO) -> Iterator[Record]:
+        return (record | {"payload": None} for record in archive_formats.arc_records(stream))
+
+    return _parse(files, archive_formats.arc_records if payloads else without_payloads, CAPTURES)
 
 
 def parse_warc(files: DataFrame) -> DataFrame:
@@ -82,34 +99,43 @@ def to_warc_records(captures: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("profile"),
         F.when(F.col("is_cut_off"), "unspecified").alias("truncated"),
         F.when(is_capture, F.col("payload_digest")).alias("payload_digest"),
+        "payload_bytes",
         "http_head",
         "payload",
     )
 
 
-def mark_revisits(
+def repeated_payloads(
     records: DataFrame, order: Sequence[Column | str] = ("date",), min_bytes: int = 0
 ) -> DataFrame:
-    """Of responses with equal payloads of `min_bytes` or more, turn all but the first to revisits.
+    """For each `payload_digest` of several responses, the id of the `first` by `order`, then id.
 
-    A revisit keeps its HTTP head and payload digest, loses its payload, and `refers_to` the first
-    response by `order`, then by id. Only digests are shuffled to find the repeated ones. They are
-    stored, so that Spark knows whether they are few enough to spare the payloads a shuffle.
+    The table is stored, so that Spark knows if it is small enough to spare the payloads a shuffle.
     """
-    eligible = (F.col("record_type") == "response") & (F.length("payload") >= min_bytes)
-    keyed = _record_columns(records).withColumn("same", F.when(eligible, F.col("payload_digest")))
+    responses = records.filter(_is_response() & (F.col("payload_bytes") >= min_bytes))
     first = F.min_by("record_id", F.struct(*order, "record_id")).alias("first")
-    groups = keyed.filter(eligible).groupBy("same").agg(first, F.count("*").alias("n"))
-    repeated = store(groups.filter("n > 1").drop("n"))
+    groups = responses.groupBy("payload_digest").agg(first, F.count("*").alias("copies"))
+    return store(groups.filter("copies > 1").drop("copies"))
+
+
+def mark_revisits(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Turn all responses but the first of each of the `repeated_payloads` into revisits.
+
+    A revisit keeps its HTTP head and payload digest, loses its payload, and `refers_to` the first.
+    """
+    same = F.when(_is_response(), F.col("payload_digest")).otherwise(F.col("record_id"))
+    keyed = _record_columns(records).withColumn("same", same)
     is_revisit = F.col("first") != F.col("record_id")
     changes = {
         "record_type": F.lit("revisit"),
         "refers_to": F.col("first"),
         "profile": F.lit(_IDENTICAL_PAYLOAD),
+        "payload_bytes": F.lit(0),
         "payload": F.lit(b""),
     }
     changed = {name: F.when(is_revisit, to).otherwise(F.col(name)) for name, to in changes.items()}
-    return skewed_join(keyed, repeated, ["same"], "left").withColumns(changed).drop("same", "first")
+    joined = skewed_join(keyed, repeated.toDF("same", "first"), ["same"], "left")
+    return _record_columns(joined.withColumns(changed))
 
 
 def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
@@ -133,6 +159,10 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
             written.take_in(written.child(name), name.removesuffix(".txt") + ".warc.gz")
 
 
+def _is_response() -> Column:
+    return F.col("record_type") == "response"
+
+
 def _record_columns(records: DataFrame) -> DataFrame:
     return records.select(*StructType.fromDDL(RECORDS).names)
 
@@ -156,7 +186,7 @@ def _parse(files: DataFrame, parse: Callable[[BinaryIO], Iterator[Record]], ddl:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 for record in records_in(content.as_py() or b"", parse):
                     held.append(record | {"archive": path})
-                    size += len(record.get("payload", b"")) + 512
+                    size += len(record.get("payload") or b"") + 512
                     if size >= PORTION_BYTES:
                         yield pa.RecordBatch.from_pylist(held, schema)
                         held, size = [], 0

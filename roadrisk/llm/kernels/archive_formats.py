@@ -117,7 +117,8 @@ def _capture(header: dict[str, bytes], block: bytes) -> Record:
 
 def _split(block: bytes, is_http: bool) -> Record:
     head = _HTTP_HEAD.match(block) if is_http else None
-    return {"http_head": head and head[0], "payload": block[head.end() :] if head else block}
+    payload = block[head.end() :] if head else block
+    return {"http_head": head and head[0], "payload": payload, "payload_bytes": len(payload)}
 
 
 def _warc_fields(stream: BinaryIO) -> dict[str, str]:

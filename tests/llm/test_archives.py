@@ -61,6 +61,7 @@ def test_headers_become_warc_fields(spark, version, pack):
         "profile": None,
         "truncated": None,
         "payload_digest": "sha1:" + base64.b32encode(hashlib.sha1(TRICKY).digest()).decode(),
+        "payload_bytes": len(TRICKY),
         "http_head": HEAD,
         "payload": TRICKY,
     }
@@ -116,7 +117,8 @@ def test_a_folder_makes_the_round_trip_with_revisits(spark, tmp_path):
 def test_small_payloads_may_stay_responses(spark):
     pages = (arc_record(1, "http://a.example/", HEAD + body) for body in (b"a", b"a", b"bb", b"bb"))
     records = archives.to_warc_records(archives.parse_arc(files(spark, b"".join(pages))))
-    marked = archives.mark_revisits(records, min_bytes=2).collect()
+    repeated = archives.repeated_payloads(records, min_bytes=2)
+    marked = archives.mark_revisits(records, repeated).collect()
     assert sorted(row.payload for row in marked) == [b"", b"a", b"a", b"bb"]
 
 
