@@ -139,3 +139,15 @@ def overlaps(left: Changes, right: Changes) -> np.ndarray:
         some = on_both_sides[at : at + _SHINGLES_AT_ONCE]
         answers += (left.signs_at(some) @ right.signs_at(some).T).astype(np.int64)
     return answers
+
+
+def lowest_linked_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each linked column of a matrix, the lowest row that links lead to."""
+    count = len(linked)
+    of_rows = np.arange(count, dtype=np.min_scalar_type(count))
+    while True:
+        of_columns = np.where(linked, of_rows[:, None], count).min(axis=0)
+        lower = np.minimum(of_rows, np.where(linked, of_columns, count).min(axis=1))
+        if np.array_equal(lower, of_rows):
+            return of_rows.astype(np.int64), of_columns.astype(np.int64)
+        of_rows = lower[lower]

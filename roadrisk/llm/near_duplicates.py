@@ -7,7 +7,6 @@
    leaves the task, together with how many links each member has.
 """
 
-from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from roadrisk.llm.corpus import row_key, settle
+from roadrisk.llm.corpus import row_key, settle, shuffle_partitions
 from roadrisk.llm.kernels import set_relations
 from roadrisk.llm.kernels.arrays import (
     Batches,
@@ -33,7 +32,6 @@ from roadrisk.llm.kernels.set_relations import Changes
 from roadrisk.llm.kernels.words import Words, mix, shingle_sets
 from roadrisk.llm.shards import SHARD_BYTES, Frequencies, Shards
 from roadrisk.operators.graph.components import connected_components
-from roadrisk.operators.graph.kernels import merging
 from roadrisk.operators.joins import skewed_join
 
 SHINGLE_WORDS = 5
@@ -183,6 +181,8 @@ def _links(families: DataFrame, percent: int) -> DataFrame:
         .repartition("shingle")
         .sortWithinPartitions("shingle", "size", F.desc("reach"))
         .mapInArrow(_meetings, "a bigint, b bigint")
+        # A pair is much work for its few bytes, so Spark must not merge these tasks by size.
+        .repartition(shuffle_partitions(families.sparkSession), "a", "b")
         .distinct()
     )
     by_member = (F.col("members")[name].alias(name) for name in ("changes", "size", "copies"))
@@ -195,25 +195,29 @@ def _links(families: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Batches) -> Batches:
         for batch in batches:
             sides = zip(batch["left"], batch["right"])
-            found = [part for a, b in sides for part in _compared(a.as_py(), b.as_py(), percent)]
-            yield from pa.Table.from_batches(found).combine_chunks().to_batches() if found else ()
+            found = [_compared(a.as_py(), b.as_py(), percent) for a, b in sides]
+            columns = np.hstack([np.empty((3, 0), np.int64), *found])
+            yield pa.record_batch(list(columns), ["member", "piece", "links"])
 
     pairs = within.toDF("left", "right").union(meetings.select("left", "right"))
     return pairs.mapInArrow(compare, "member bigint, piece bigint, links bigint")
 
 
-def _compared(left: dict, right: dict | None, percent: int) -> Iterator[pa.RecordBatch]:
-    """The links between two families, or within the left one if there is no other."""
+def _compared(left: dict, right: dict | None, percent: int) -> np.ndarray:
+    """The columns of `_links` between two families, or within the left one if there is no other."""
     sides = left, right or left
     shared = set_relations.overlaps(*(Changes(side["pivot"], side["changes"]) for side in sides))
     linked = (100 + percent) * shared >= percent * np.add.outer(*(side["size"] for side in sides))
-    ends = np.nonzero(linked if right else np.triu(linked, 1))
-    a, b = (side["family"] + end for side, end in zip(sides, ends))
-    a_copies, b_copies = (np.take(side["copies"], end) for side, end in zip(sides, ends))
-    for pieces in merging.merger(linked.size)(iter([pa.record_batch({"a": a, "b": b})])):
-        at = np.searchsorted(pieces["member"].to_numpy(), np.append(a, b))
-        links = np.bincount(at, np.append(b_copies, a_copies)).astype(np.int64)
-        yield pieces.append_column("links", pa.array(links))
+    if right:
+        counts = linked @ right["copies"], left["copies"] @ linked
+    else:
+        np.fill_diagonal(linked, True)
+        counts = (linked @ left["copies"] - left["copies"],)
+    found = [
+        np.stack([side["family"] + np.arange(links.size), left["family"] + lowest, links])
+        for side, lowest, links in zip(sides, set_relations.lowest_linked_rows(linked), counts)
+    ]
+    return np.hstack(found)[:, np.concatenate(counts) > 0]
 
 
 def _groups(families: DataFrame, links: DataFrame) -> DataFrame:

@@ -22,6 +22,13 @@ def test_odd_rows_equal_all_pairs(tangled, tangled_docs, width, percent, family_
     assert Counter(map(tuple, found.collect())) == Counter(jaccard_groups(tangled, width, percent))
 
 
+def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark):
+    words = " ".join(f"w{n}" for n in range(60))
+    docs = spark.range(9000).selectExpr("id AS doc_id", f"concat('{words} ', id % 3000) AS text")
+    groups = jaccard_join(docs).groupBy("component_id", "n_links").count()
+    assert groups.collect() == [(0, 8999, 9000)]
+
+
 def test_exactly_the_threshold_links(spark):
     sizes = {1: 100, 2: 80, 3: 63}
     rows = [(doc_id, " ".join(map(str, range(size + 4)))) for doc_id, size in sizes.items()]
