@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.columns import ColumnOrName, as_column
 
 _DECIMAL = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
+_NEGLIGIBLE = 1e-9
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
@@ -32,6 +33,16 @@ def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """A quotient of whole numbers, rounded towards 0 without passing through floating point."""
+    return F.call_function("div", numerator, denominator)
+
+
+def without_noise(value: Column) -> Column:
+    """A value, or 0 if it is so small that only rounding can have made it."""
+    return F.when(F.abs(value) <= _NEGLIGIBLE, 0.0).otherwise(value)
+
+
 def whole_units(value: ColumnOrName, units_per_one: float) -> Column:
     """A value as a whole number of small units, so that sums and ties of it are exact."""
     return F.floor(as_column(value) * units_per_one + 0.5)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators import cleaning, clusters, hotspot_views, hotspots, ingest, places
+from roadrisk.operators.significance import local_concentration
 from roadrisk.plans.dataset import Dataset
 from roadrisk.sources import csv_files
 from roadrisk.sources.inputs import Inputs
@@ -41,6 +42,11 @@ def hotspot_coverage(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     return hotspots.hotspot_coverage(cell_stats(spark, inputs), Inputs.of(inputs).rules)
 
 
+def hotspot_significance(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Test which cells lie in a significant concentration of reports, to check the thresholds."""
+    return local_concentration(cell_stats(spark, inputs), Inputs.of(inputs).rules)
+
+
 def combined_feed_hotspots(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the hotspots of all four report feeds, deduplicating across them."""
     data = Dataset(spark, inputs)
