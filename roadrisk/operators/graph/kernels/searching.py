@@ -35,12 +35,14 @@ class Method:
         trace: report with each label its leg: the nodes and costs back to a seed of this pass.
         tally: of a search that ends in this region, report only how many nodes it watched apart
             from its seeds, as the `tie` of a row without a node.
+        indirect: close the edges that lead from a node with a toll straight to a target.
     """
 
     bottleneck: bool = False
     stretch: float = 1.0
     trace: bool = False
     tally: bool = False
+    indirect: bool = False
 
     def run(self, rows: pa.Table, arcs: pa.Table) -> pa.Table:
         """Spread the starting labels, and report those at targets, watched nodes and exits.
@@ -62,6 +64,8 @@ class _Chunk:
         self.seeds, self.seed_slots = rows.filter(rows["starts"]), slots[values(rows, "starts")]
         self.targets = slots[values(rows, "wanted")]
         self.labels = Labels(heads.num_rows * piece.size)
+        self.is_target = np.zeros(self.labels.cost.size, bool)
+        self.is_target[self.targets] = True
         self.arcs = {name: values(piece.arcs, name) for name in ("cost", "tie", "level")}
         self.budget, self.ceiling = values(heads, "bound"), values(heads, "ceiling")
         tolls = values(rows, "toll")
@@ -78,8 +82,8 @@ class _Chunk:
         listed = np.flatnonzero(exits | piece.reached_by("watched"))
         search, at = np.nonzero(labels.cost.reshape(-1, piece.size)[:, listed] <= bound[:, None])
         passed = search * piece.size + listed[at]
-        found = np.concatenate([self.targets, passed[~np.isin(passed, self.targets)]])
-        found = found[np.isfinite(labels.cost[found]) | np.isin(found, self.targets)]
+        found = np.concatenate([self.targets, passed[~self.is_target[passed]]])
+        found = found[np.isfinite(labels.cost[found]) | self.is_target[found]]
         search, node = np.divmod(found, piece.size)
         leaves = exits[node] & (labels.cost[found] <= np.nan_to_num(bound)[search])
         legs = self._legs(found) if self.method.trace else pa.nulls(found.size)
@@ -87,7 +91,7 @@ class _Chunk:
         heads = self.heads.select(["objective", "search", "ceiling"])
         columns = [*heads.take(search).columns, bound[search], piece.ids[node]]
         columns += [labels.cost[found], labels.tie[found], legs, leaves]
-        table = pa.table([*columns, np.isin(found, self.targets)], schema=FOUND)
+        table = pa.table([*columns, self.is_target[found]], schema=FOUND)
         if not self.method.tally:
             return table
         goes_on = np.isin(search, search[leaves])
@@ -109,6 +113,8 @@ class _Chunk:
         cost = combine(self.labels.cost[near], self.arcs["cost"][arc])
         if self.tolls is not None:
             cost += self.tolls[far]
+            if self.method.indirect:
+                cost[(self.tolls[near] > 0) & self.is_target[far]] = np.inf
         if np.isfinite(self.ceiling).any():
             cost[self.arcs["level"][arc] > self.ceiling[near // self.piece.size]] = np.inf
         return cost, self.labels.tie[near] + self.arcs["tie"][arc]

@@ -66,6 +66,7 @@ def spread(
     watch: str = "false",
     method: Method = Method(),
     components: Callable[[], DataFrame] | None = None,
+    race: bool = False,
 ) -> DataFrame:
     """Run searches to the end, and return `cost` and `tie` by search and `node_id`.
 
@@ -82,6 +83,8 @@ def spread(
         watch: a condition on arcs. The nodes that such arcs lead to are watched.
         components: gives each node's weak component, and is called only if targets stay missing.
             It also asks for scouts, and promises that a search is numbered by its one seed's node.
+        race: the searches of one number, one under each objective, seek the same answer. All stop
+            once one of them has ended, and only the labels of that one are final.
     """
     weigh = partial(_weigh, objectives=objectives, watch=watch)
     missing = F.col("wanted") & (F.coalesce("cost", F.lit(math.inf)) == math.inf)
@@ -98,6 +101,8 @@ def spread(
         if not leaving:
             break
         method = replace(method, tally=False)
+        if race:
+            found = _undecided(found, len(objectives))
         suspect = F.col("sighted") & in_doubt & ~_is_scout()
         lost = F.approx_count_distinct(F.when(missing, F.xxhash64(*SEARCH)))
         state, (suspects, lost) = store_with(
@@ -164,6 +169,12 @@ def _weigh(arcs: DataFrame, objectives: Sequence[Objective], watch: str) -> Data
     )
 
 
+def _undecided(found: DataFrame, rivals: int) -> DataFrame:
+    """The rows of the races in which all rivals go on."""
+    going_on = found.filter("exits").select(SEARCH).distinct().groupBy("search").count()
+    return skewed_join(found, going_on.filter(F.col("count") == rivals), ["search"], "left_semi")
+
+
 def _merge(state: DataFrame, found: DataFrame, in_doubt: Column | None) -> DataFrame:
     """The landmarks and rim labels of the searches that go on. A new best at a rim `starts`.
 

@@ -1,7 +1,7 @@
 """Order-based operators that stay parallel however large the table or one of its groups is."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from roadrisk.sources.scratch import materialize, materialize_with
 
 ROWS_PER_TASK = 2_000_000
 
-# A 32-bit sequence number has 2**16 blocks of 2**16 values, which bounds both windows below.
+# A 32-bit sequence number has 2**16 blocks of 2**16 values, which bounds the windows below.
 _BLOCK_BITS = 16
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -42,6 +42,28 @@ def with_next(rows: DataFrame, key: str, carry: Sequence[str]) -> DataFrame:
     )
 
 
+def with_running_totals(rows: DataFrame, key: str, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add the sum of each named amount over the rows of the same `key` up to a row's own `seq`.
+
+    The blocks of a long sequence are summed in parallel, each starting from the totals before it.
+    """
+    rows = rows.withColumns({**amounts, "block": F.shiftright("seq", _BLOCK_BITS)})
+    earlier = Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(key, "block")
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .withColumns({name: F.sum(name).over(earlier) for name in amounts})
+        .dropna(how="all", subset=list(amounts))
+    )
+    in_block = Window.partitionBy(key, "block").orderBy(F.asc_nulls_first("seq"))
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(in_block) for name in amounts})
+        .filter(F.isnotnull("seq"))
+        .drop("block")
+    )
+
+
 def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without moving them to one task.
 

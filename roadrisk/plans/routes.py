@@ -6,9 +6,11 @@ from roadrisk.operators import hotspot_views, map_extract
 from roadrisk.operators.routing import (
     alternatives,
     baselines,
+    closures,
     coverage,
     detours,
     estimates,
+    matrix,
     routes,
     tradeoffs,
 )
@@ -48,9 +50,10 @@ def route_metrics(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 def route_danger_bins(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Place the mean danger of both routes of every routed trip on the hotspots' histogram."""
     data = Dataset(spark, inputs)
-    routed = routes.trip_metrics(*data.routing_inputs()).filter("found")
-    dangers = routed.select("trip_id", "objective", "mean_danger")
-    return hotspot_views.place_on_histogram(dangers, hotspot_views.danger_histogram(data.hotspots))
+    network, trips = data.routing_inputs()
+    dangers = routes.trip_dangers(routes.measured_routes(network, trips), trips)
+    routed = store(dangers.filter("found").drop("found"))
+    return hotspot_views.place_on_histogram(routed, data.hotspots)
 
 
 def compare_routes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
@@ -131,6 +134,22 @@ def distance_to_hotspot(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     return coverage.distance_to_hotspot(data.network, data["road_nodes"])
 
 
+def closure_detours(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Find the detour that closing each hotspot street for repair would force, if there is one."""
+    return closures.closure_detours(Dataset(spark, inputs).network)
+
+
+def place_route_matrix(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Tabulate the least distance and danger between the centres of all connected places."""
+    data = Dataset(spark, inputs)
+    network, places = side_by_side(
+        spark,
+        lambda: data.network,
+        lambda: matrix.snap_places(data["place_boundaries"], data.node_index),
+    )
+    return matrix.route_matrix(network, places)
+
+
 def routes_on_built_network(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Build each place's graph from the map extract, and cost the trips that stay in the place."""
     data = Dataset(spark, inputs)

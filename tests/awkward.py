@@ -40,7 +40,7 @@ def tables():
         "road_nodes": nodes,
         "road_edges": edges,
         "trips": _trips(rng, nodes),
-        "driven_paths": _drives(rng, edges, lattices),
+        "driven_paths": _drives(rng, edges, lattices) + _patchy_drive(lattices),
         "map_nodes": map_nodes,
         "way_nodes": way_nodes,
         "place_boundaries": _places(rng),
@@ -214,6 +214,11 @@ def _drives(rng, edges, lattices):
     return rng.sample(positions, len(positions))
 
 
+def _patchy_drive(lattices):
+    stops = [node for lattice in lattices for node in list(lattice.values())[::23]]
+    return [(100, 50_000 * number, node[0], None) for number, node in enumerate(stops)]
+
+
 def _map_extract(rng):
     ids, lattices = _lattices(rng, BLOCK / 2)
     points = [

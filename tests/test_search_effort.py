@@ -1,11 +1,12 @@
 """How far searches stray on a long street grid that is cut into many regions."""
 
 from dataclasses import replace
+from itertools import combinations
 
 import pytest
 
 from roadrisk.operators.graph.regions import Regions, Tiling
-from roadrisk.operators.routing import alternatives, estimates, tradeoffs
+from roadrisk.operators.routing import alternatives, closures, estimates, mending, tradeoffs
 from roadrisk.operators.routing.network import SHORTEST, RoadNetwork
 from tests.support import assert_same_rows, rows
 
@@ -47,6 +48,10 @@ def grid(spark):
 
 @pytest.fixture
 def passes(grid, monkeypatch):
+    return watch_passes(grid, monkeypatch)
+
+
+def watch_passes(network, monkeypatch):
     """For each pass so far, the objective, search and node of every label that started it."""
     started = []
 
@@ -55,7 +60,7 @@ def passes(grid, monkeypatch):
             started.append(rows(labels.filter("starts").select("objective", "search", "node_id")))
             return super().visit(labels, *more)
 
-    monkeypatch.setattr(grid, "regions", Watched(**vars(grid.regions)))
+    monkeypatch.setattr(network, "regions", Watched(**vars(network.regions)))
     return started
 
 
@@ -89,6 +94,31 @@ def test_a_walled_in_destination_does_not_flood_the_grid(grid, passes):
     assert farthest_column(passes) < COLUMNS / 2
 
 
+def test_closing_the_only_road_into_an_estate_does_not_flood_the_grid(spark, grid, monkeypatch):
+    gate, estate = node(3, 20), (WALLED_IN, -5, -6)
+    ring = [each for u, v in combinations(estate, 2) for each in both_ways(u, v)]
+    ring = spark.createDataFrame(ring, EDGES)
+    network = RoadNetwork(grid.edges.select(ring.columns).union(ring), TILING)
+    started = watch_passes(network, monkeypatch)
+    found = closures.closure_detours(network).select("edge_u", "edge_v", "found")
+    assert_same_rows(found, [(gate, WALLED_IN, False), (WALLED_IN, gate, False)])
+    assert farthest_column(started) == 20
+
+
+def test_a_drive_is_numbered_across_far_apart_sequence_numbers(spark, grid):
+    far = 2**20
+    drive = [(-far, 0), (0, 0), (1, 10**9), (far, 0), (2 * far, 3), (3 * far, ISLAND), (4 * far, 7)]
+    paths = [(1, *position) for position in [*drive, (4 * far + 1, 9)] * 2]
+    moves = mending.recorded_moves(
+        spark.createDataFrame(paths, "trip_id long, seq int, node_id long"),
+        grid.edges.selectExpr("edge_u AS node_id").distinct(),
+    )
+    first = [(0, 0, -far), (0, 1, None), (0, 2, None), (0, 3, 2 * far)]
+    later = [(1, ISLAND, 3 * far), (2, 7, 4 * far), (2, 8, None), (2, 9, 4 * far + 1)]
+    expected = [(1, number, *step) for number, step in enumerate(first + later)]
+    assert_same_rows(mending.complete_paths(grid, moves), expected)
+
+
 def test_a_depots_targets_are_shared_by_several_tasks(grid, monkeypatch):
     from_depot = trips(grid, *[(node(4, 12), node(r, c)) for r in range(ROWS) for c in range(40)])
     expected = rows(grid.routes(from_depot, [SHORTEST]))
