@@ -2,6 +2,7 @@
 
 import posixpath
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from roadrisk.operators.routing.network import RoadNetwork
 from roadrisk.operators.routing.trips import snap_trips
 from roadrisk.operators.spatial.nearest import NodeIndex
 from roadrisk.session import side_by_side
+from roadrisk.sources.folders import Folder
 from roadrisk.sources.inputs import Inputs
 from roadrisk.sources.scratch import scratch_folder
 from roadrisk.sources.tables import write_stage
@@ -24,19 +26,25 @@ class Dataset:
         self.spark = spark
         self.inputs = Inputs.of(inputs)
         self.rules = self.inputs.rules
-        self._out_dir = out_dir
+        self._out_dir, self._choosing = out_dir, Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.inputs.read(self.spark, name)
 
-    @cached_property
+    @property
     def out_dir(self) -> str:
-        """The folder for the job's outputs."""
-        return str(self._out_dir or scratch_folder(self.spark, "output"))
+        """The folder for the job's outputs. Steps that run side by side get the same one."""
+        with self._choosing:
+            self._out_dir = self._out_dir or scratch_folder(self.spark, "output")
+        return str(self._out_dir)
 
     def output(self, name: str) -> str:
-        """The path of one of the job's outputs."""
-        return posixpath.join(self.out_dir, name)
+        """The path of one of the job's outputs. It must lie apart from the user's own files."""
+        path = posixpath.join(self.out_dir, name)
+        for own in filter(None, (self.inputs.reports_csv, self.inputs.requests_json)):
+            if Folder(self.spark, path).overlaps(Folder(self.spark, own)):
+                raise ValueError(f"writing to {path} would change the input {own}")
+        return path
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store an output table in place of an earlier one, and return it as stored."""

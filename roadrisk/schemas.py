@@ -34,6 +34,7 @@ TABLES = {
     "way_nodes": WAY_NODE,
     "place_boundaries": PLACE,
 }
+ROAD_TABLES = ("road_edges", "road_nodes")
 
 # Key columns of the derived tables.
 SITE_KEY = ["fine_lat_idx", "fine_lon_idx"]

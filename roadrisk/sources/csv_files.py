@@ -61,4 +61,4 @@ def read_damaged_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Headers may be missing or repeated, as in files that were cut up or glued together.
     """
-    return parse_report_lines(spark.read.text(path).select(F.col("value").alias("line")))
+    return parse_report_lines(spark.read.text(path, recursiveFileLookup=True).toDF("line"))

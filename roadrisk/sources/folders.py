@@ -27,6 +27,11 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._to_path(self.child(name)))
 
+    def overlaps(self, other: "Folder") -> bool:
+        """Whether the two are the same folder, or one lies inside the other."""
+        outer, inner = sorted((self._address(), other._address()), key=len)
+        return inner.startswith(outer)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self.has(""):
@@ -59,3 +64,6 @@ class Folder:
         self._files.mkdirs(self._to_path(self.path))
         if not self._files.rename(self._to_path(source), self._to_path(self.child(name))):
             raise OSError(f"cannot move {source} to {self.child(name)}")
+
+    def _address(self) -> str:
+        return posixpath.join(self._files.makeQualified(self._to_path(self.path)).toString(), "")

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadrisk.schemas import ROAD_TABLES, TABLES
 from roadrisk.settings import DEFAULT_RULES, PORTAL_SOURCE, SPEED_MPS, RiskRules
 from roadrisk.sources.csv_files import read_reports_csv
 from roadrisk.sources.json_files import read_service_requests
-from roadrisk.sources.tables import input_path, read_input
+from roadrisk.sources.tables import input_path
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,8 @@ class Inputs:
         line_breaks: whether their fields may hold line breaks. If not, large files are split.
         requests_json: JSON files to read in place of the table `service_requests`.
         json_arrays: whether each of them is one array, as a portal sends it, and not JSON Lines.
+        network: a folder that holds `road_nodes` and `road_edges` in place of `folder`.
+        trips: a Parquet table to read in place of `trips`.
     """
 
     folder: str
@@ -33,6 +36,8 @@ class Inputs:
     line_breaks: bool = False
     requests_json: str | None = None
     json_arrays: bool = False
+    network: str | None = None
+    trips: str | None = None
 
     @classmethod
     def of(cls, given: "Inputs | str") -> "Inputs":
@@ -41,7 +46,13 @@ class Inputs:
 
     def path(self, name: str) -> str:
         """Where an input table is read from."""
-        files = {"raw_reports": self.reports_csv, "service_requests": self.requests_json}
+        if self.network and name in ROAD_TABLES:
+            return input_path(self.network, name)
+        files = {
+            "raw_reports": self.reports_csv,
+            "service_requests": self.requests_json,
+            "trips": self.trips,
+        }
         return files.get(name) or input_path(self.folder, name)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
@@ -50,4 +61,4 @@ class Inputs:
             return read_reports_csv(spark, self.reports_csv, self.line_breaks)
         if name == "service_requests" and self.requests_json:
             return read_service_requests(spark, self.requests_json, self.json_arrays)
-        return read_input(spark, self.folder, name)
+        return spark.read.schema(TABLES[name]).parquet(self.path(name))

@@ -17,7 +17,17 @@ def write_service_requests(requests: DataFrame, path: str) -> None:
 
 def read_service_requests(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
     """Read the five text fields from JSON Lines or, with `arrays`, from one array per file."""
-    return spark.read.schema(schemas.REQUEST).json(path, multiLine=arrays)
+    if arrays:
+        return read_request_files(spark, path).select(F.inline("requests"))
+    return spark.read.schema(schemas.REQUEST).json(path, recursiveFileLookup=True)
+
+
+def read_request_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-empty `file` under a folder with its `requests`; null unless it is a whole array."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    # Filters cannot be pushed through a generator, where each would parse the file again.
+    requests = F.explode(F.array(parse_request_array(F.col("content").cast("string"))))
+    return files.select(F.col("path").alias("file"), requests.alias("requests"))
 
 
 def parse_request_array(body: ColumnOrName) -> Column:

@@ -111,9 +111,10 @@ def dijkstra(edges, origin, extend, start=0):
 class Roads:
     """The scored network of a data folder, in millimetres and billionths, and its snapped trips."""
 
-    def __init__(self, data_dir):
+    def __init__(self, data_dir, scored=None):
         columns = ["edge_u", "edge_v", "length_m", "danger_weight", "in_hotspot"]
-        self.scored = rows(stated(data_dir, "scored_edges").select(columns))
+        scored = stated(data_dir, "scored_edges") if scored is None else scored
+        self.scored = rows(scored.select(columns))
         self.edges, self.reversed = defaultdict(list), defaultdict(list)
         for u, v, length, danger, hot in self.scored:
             self.edges[u].append((v, round(length * 1e3), round(danger * 1e9), hot))
