@@ -14,6 +14,7 @@ from roadrisk.operators.routing import (
     routes,
     tradeoffs,
 )
+from roadrisk.operators.routing.network import RoadNetwork
 from roadrisk.plans.dataset import Dataset
 from roadrisk.session import side_by_side
 from roadrisk.sources import geojson
@@ -136,7 +137,8 @@ def distance_to_hotspot(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 
 def closure_detours(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Find the detour that closing each hotspot street for repair would force, if there is one."""
-    return closures.closure_detours(Dataset(spark, inputs).network)
+    edges = Dataset(spark, inputs).scored_edges
+    return closures.closure_detours(RoadNetwork(edges, closures.CLOSURE_TILING))
 
 
 def place_route_matrix(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
