@@ -22,6 +22,9 @@ _REPORT_FIELDS = r'^(?:(?:"[^"]*+")*+[^,]*+,?){7}'
 # A file whose fields may hold line breaks is read by one task, so files are kept short.
 _ROWS_PER_FILE = 2_000_000
 
+# The endings by which Spark recognises a compressed file.
+_COMPRESSED_NAME = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 def write_reports_csv(reports: DataFrame, path: str) -> None:
     """Export exactly the seven report columns with a header, replacing an earlier export."""
@@ -59,6 +62,14 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def read_damaged_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files line by line, so that a stray quote cannot swallow the lines after it.
 
-    Headers may be missing or repeated, as in files that were cut up or glued together.
+    Headers may be missing or repeated, as in files that were cut up or glued together. A
+    compressed file is read as far as it can be unpacked, and Spark logs that it left the rest.
+    A plain file has no such damage, so an error in reading one still stops the job.
     """
-    return parse_report_lines(spark.read.text(path, recursiveFileLookup=True).toDF("line"))
+
+    def lines(compressed: bool) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=compressed)
+        is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+        return reader.text(path).filter(is_compressed == compressed).toDF("line")
+
+    return parse_report_lines(lines(compressed=False).union(lines(compressed=True)))
