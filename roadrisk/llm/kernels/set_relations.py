@@ -3,10 +3,15 @@
 After Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join",
 VLDB 2017. A set lists only the shingles that occur in another row too, the rarest first; its
 `size` counts the others as well.
+
+Two sets share at least what their pivots share, less what each lacks of its own pivot. Put into
+the condition for a link, that bound falls apart into one term for each set, its `demand`: two sets
+surely link if their demands add up to at most (100 + percent) times the overlap of their pivots.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import compress
 from typing import Any
 
 import numpy as np
@@ -16,6 +21,7 @@ from roadrisk.llm.kernels.arrays import find, offsets_of, portions, ranges, row_
 Member = dict[str, Any]
 
 _OPEN_FAMILIES = 8
+_FEWEST_VOTES = 5
 _CHANGES_PER_FAMILY = 1 << 17
 _PAIRS_AT_ONCE = 1 << 20
 _SHINGLES_AT_ONCE = 2048
@@ -28,12 +34,17 @@ def prefix_lengths(listed: np.ndarray, sizes: np.ndarray, percent: int) -> np.nd
 
 @dataclass
 class Family:
-    """Highly similar sets, each kept as its `changes` against the sorted `pivot`."""
+    """Highly similar sets, each kept as its `changes` against the sorted `pivot`.
+
+    It `is_tight` if its members lie so near the pivot that any two such sets surely link.
+    """
 
     pivot: np.ndarray
     members: list[Member] = field(default_factory=list)
     prefixes: list[np.ndarray] = field(default_factory=list)
+    listed: list[int] = field(default_factory=list)
     change_count: int = 0
+    is_tight: bool = False
 
     def admit(self, member: Member, shingles: np.ndarray, percent: int) -> bool:
         """Take a set in, if it shares at least half of the two sets' shingles with the pivot."""
@@ -46,9 +57,42 @@ class Family:
         reach = (shingles.size - positions) * (100 + percent) // percent - size
         self.prefixes.append(np.stack([shingles[positions], np.full_like(reach, size), reach]))
         self.members.append(member | {"changes": changes.tobytes()})
+        self.listed.append(shingles.size)
         self.change_count += changes.size
         return True
 
+    def demands(self, percent: int) -> list[int]:
+        """Each member's demand, which grows with its size and with what it lacks of the pivot."""
+        return [
+            (100 + percent) * ((self.pivot.size + len(member["changes"]) // 8 - listed) // 2)
+            + percent * member["size"]
+            for member, listed in zip(self.members, self.listed)
+        ]
+
+    def centred(self, percent: int) -> list["Family"]:
+        """The family around the shingles that most members hold, a tight majority set apart.
+
+        The vote undoes scattered edits, so families of one text's near copies arrive at the same
+        pivot, whichever tasks they are formed in.
+        """
+        if len(self.members) < _FEWEST_VOTES:
+            return [self]
+        changes = [np.frombuffer(member["changes"], np.int64) for member in self.members]
+        shingles, votes = np.unique(np.concatenate(changes), return_counts=True)
+        outvoted = shingles[2 * votes > len(changes)]
+        pivot, *changes = (np.setxor1d(own, outvoted, True) for own in (self.pivot, *changes))
+        members = [old | {"changes": new.tobytes()} for old, new in zip(self.members, changes)]
+        columns = members, self.prefixes, self.listed
+        whole = Family(pivot, *columns)
+        near = 2 * np.array(whole.demands(percent)) <= (100 + percent) * pivot.size
+        if 2 * near.sum() < near.size:
+            return [whole]
+        return [
+            Family(pivot, *(list(compress(column, chosen)) for column in columns), is_tight=tight)
+            for chosen, tight in ((near, True), (~near, False))
+            if chosen.any()
+        ]
+
     def index_entries(self) -> np.ndarray:
         """Each shingle of the members' prefixes, with their least size and greatest reach there."""
         entries = np.concatenate(self.prefixes, axis=1)
@@ -60,6 +104,13 @@ class Family:
 
 def form_families(sets: Iterable[Member], percent: int, family_size: int) -> Iterator[Family]:
     """Gather sets that come sorted by `kin`. Any grouping is right; a good one saves work."""
+    for family in _around_first_members(sets, percent, family_size):
+        yield from family.centred(percent)
+
+
+def _around_first_members(
+    sets: Iterable[Member], percent: int, family_size: int
+) -> Iterator[Family]:
     kin, families = None, []
     for member in sets:
         if member["kin"] != kin:

@@ -2,18 +2,22 @@
 
 1. Shingles are counted over the corpus. A text with too many of its own can link to nothing.
 2. Equal sets are merged, and highly similar ones gathered into families of bounded size.
-3. The families' prefixes are indexed; lists are probed block by block, skipping by position.
-4. Families that meet are compared through their pivots, and only a spanning set of their links
-   leaves the task, together with how many links each member has.
+3. Tight families around the same pivot form one clan, of any size, in which all sets link. Every
+   other family is a clan by itself.
+4. The clans' prefixes are indexed; lists are probed block by block, skipping by position.
+5. Where the pivots of two clans prove that all of their sets link, the links are only counted.
+6. Other families that meet are compared through their pivots, and only a spanning set of their
+   links leaves the task, together with how many links each member has.
 """
 
+from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -22,6 +26,7 @@ from roadrisk.llm.corpus import row_key, settle, shuffle_partitions
 from roadrisk.llm.kernels import set_relations
 from roadrisk.llm.kernels.arrays import (
     Batches,
+    find,
     offsets_of,
     pack,
     row_of_each,
@@ -45,6 +50,8 @@ _SETS = """doc_id bigint, row_key string, n_shingles bigint, signature binary, k
 _MEMBERS = """array<struct<signature: binary, first_id: bigint, copies: bigint, size: bigint,
     changes: binary>>"""
 _ENTRIES = "array<struct<shingle: bigint, size: bigint, reach: bigint>>"
+_FAMILIES = f"""family bigint, pivot binary, is_tight boolean, demand bigint, members {_MEMBERS},
+    entries {_ENTRIES}"""
 
 
 def jaccard_join(
@@ -61,8 +68,9 @@ def jaccard_join(
 
     Each row gives `doc_id`, `n_shingles`, the lowest id that links lead to as `component_id`, the
     number of other rows it links to as `n_links`, and its `row_key`. Repeated rows link to each
-    other. A null id names no component. Copies cost no more than other rows; the work on a group
-    of near copies grows with the square of its size, and is spread over tasks family by family.
+    other. A null id names no component. Copies cost no more than other rows, and neither do near
+    copies so close to one text that they must all link. The work on looser near copies grows with
+    their number times the size of their group, and is spread over tasks family by family.
     """
 
     def shingles(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +114,7 @@ def _sets(
     """Each row's 128-bit `signature`, and if it can link at all, its shared `shingles`.
 
     `kin` and `branch` are two MinHashes of those, by which similar sets come to lie together.
+    `kin` passes over a set's much rarer shingles, so that an edit does not part it from its like.
     """
     sizes, owners, frequencies = np.diff(offsets), row_of_each(offsets), lookup(shingles)
     shared = np.bincount(owners[frequencies > 1], minlength=sizes.size)
@@ -114,9 +123,12 @@ def _sets(
     listed = listed[np.argsort(owners[listed] << 32 | frequencies[listed], kind="stable")]
     sums = np.zeros((2, sizes.size), np.uint64)
     minima = np.full((2, sizes.size), np.iinfo(np.int64).max)
-    for total, least, hashes in zip(sums, minima, (shingles, mix(shingles))):
+    lists = offsets_of(shared * can_link)
+    middles = listed[((lists[:-1] + lists[1:]) // 2)[owners[listed]]]
+    usual = listed[2 * frequencies[listed] >= frequencies[middles]]
+    for total, least, hashes, some in zip(sums, minima, (shingles, mix(shingles)), (usual, listed)):
         np.add.at(total, owners, hashes)
-        np.minimum.at(least, owners[listed], hashes[listed].view(np.int64))
+        np.minimum.at(least, owners[some], hashes[some].view(np.int64))
     return pa.table(
         {
             "doc_id": rows["doc_id"],
@@ -125,13 +137,17 @@ def _sets(
             "signature": pack(sums.T, np.arange(offsets.size)),
             "kin": minima[0],
             "branch": minima[1],
-            "shingles": pack(shingles[listed], offsets_of(shared * can_link)),
+            "shingles": pack(shingles[listed], lists),
         }
     )
 
 
 def _families(sets: DataFrame, percent: int, family_size: int) -> DataFrame:
-    """The distinct sets that can link, in families. Members are numbered from `family` on."""
+    """The distinct sets that can link, in families. Members are numbered from `family` on.
+
+    The `clan` of a tight family is a negative fingerprint of its `pivot` and highest `demand`.
+    That of any other is its own number.
+    """
     members_type = to_arrow_type(DataType.fromDDL(_MEMBERS))
 
     def gather(batches: Batches) -> Batches:
@@ -146,6 +162,8 @@ def _families(sets: DataFrame, percent: int, family_size: int) -> DataFrame:
                 {
                     "family": numbers[:-1],
                     "pivot": [family.pivot.tobytes() for family in some],
+                    "is_tight": [family.is_tight for family in some],
+                    "demand": [max(family.demands(percent)) for family in some],
                     "members": pa.array([family.members for family in some], members_type),
                     "entries": struct_lists(offsets_of([e.shape[1] for e in entries]), **fields),
                 }
@@ -158,39 +176,113 @@ def _families(sets: DataFrame, percent: int, family_size: int) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *alike)
     )
     arranged = distinct.hint("rebalance", "kin").sortWithinPartitions("kin", "branch", "signature")
-    schema = f"family bigint, pivot binary, members {_MEMBERS}, entries {_ENTRIES}"
-    return arranged.mapInArrow(gather, schema)
+    clan = F.when(F.col("is_tight"), F.xxhash64("pivot", "demand").bitwiseOR(-(2**63)))
+    families = arranged.mapInArrow(gather, _FAMILIES)
+    return families.withColumn("clan", F.coalesce(clan, "family")).drop("is_tight")
 
 
 def _meetings(entries: Batches) -> Batches:
-    """The pairs of families whose index entries meet."""
+    """The pairs of clans whose index entries meet."""
     for lists in whole_keys(entries, "shingle", _ENTRIES_AT_ONCE):
-        ids, families = np.unique(lists["family"].to_numpy(), return_inverse=True)
+        ids, clans = np.unique(lists["clan"].to_numpy(), return_inverse=True)
         columns = (lists[name].to_numpy() for name in ("shingle", "size", "reach"))
         pairs = np.empty(0, np.int64)
         for met in set_relations.meeting_entries(*columns):
-            low, high = np.sort(families[met], axis=0)
+            low, high = np.sort(clans[met], axis=0)
             pairs = np.union1d(pairs, low * ids.size + high)
         yield pa.record_batch({"a": ids[pairs // ids.size], "b": ids[pairs % ids.size]})
 
 
 def _links(families: DataFrame, percent: int) -> DataFrame:
     """Rows of a linked `member`, a `piece` that it is connected to, and a part of its `links`."""
-    meetings = (
-        families.select("family", F.inline("entries"))
+    clans, meetings = _clans(families), settle(_meeting_clans(families))
+    sure = settle(_surely_linked(meetings.filter(_is_tight("a")), clans, percent))
+    in_doubt = meetings.join(sure.select("a", "b"), ["a", "b"], "anti")
+    compared = _compared_links(families, _family_pairs(in_doubt, families), percent)
+    return compared.union(_proven_links(families, clans, sure))
+
+
+def _is_tight(clan: str) -> Column:
+    return F.col(clan) < 0
+
+
+def _by_clan(table: DataFrame, key: list[str], **merges: Callable[[str], Column]) -> DataFrame:
+    """Merge the rows of each tight clan by `key`. Any other is one family, and is not shuffled."""
+    merged = (merge(name).alias(name) for name, merge in merges.items())
+    tight = table.filter(_is_tight("clan")).groupBy("clan", *key).agg(*merged)
+    return tight.union(table.filter(~_is_tight("clan")).select(tight.columns))
+
+
+def _clans(families: DataFrame) -> DataFrame:
+    """Each `clan` with its `pivot`, highest `demand`, first `family` and number of `rows`."""
+    rows = F.aggregate("members.copies", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    counted = families.withColumn("rows", rows)
+    return _by_clan(counted, [], pivot=F.first, demand=F.max, family=F.min, rows=F.sum)
+
+
+def _meeting_clans(families: DataFrame) -> DataFrame:
+    """The clans `a` < `b` between which there may be a link."""
+    entries = families.select("clan", F.inline("entries"))
+    return (
+        _by_clan(entries, ["shingle"], size=F.min, reach=F.max)
         .repartition("shingle")
         .sortWithinPartitions("shingle", "size", F.desc("reach"))
         .mapInArrow(_meetings, "a bigint, b bigint")
-        # A pair is much work for its few bytes, so Spark must not merge these tasks by size.
-        .repartition(shuffle_partitions(families.sparkSession), "a", "b")
         .distinct()
     )
+
+
+def _surely_linked(meetings: DataFrame, clans: DataFrame, percent: int) -> DataFrame:
+    """The meetings in which all link to all, with the `family` and `rows` of both ends."""
+
+    @F.arrow_udf("bigint")
+    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
+        pivots = ((np.frombuffer(each.as_py(), np.int64) for each in end) for end in (left, right))
+        return pa.array([(find(a, b) >= 0).sum() for a, b in zip(*pivots)], pa.int64())
+
+    for end in "ab":
+        renamed = clans.toDF(end, *(f"{end}_{name}" for name in clans.columns[1:]))
+        meetings = skewed_join(meetings, renamed, [end])
+    supply = (100 + percent) * overlap("a_pivot", "b_pivot")
+    sure = meetings.filter(F.col("a_demand") + F.col("b_demand") <= supply)
+    return sure.select("a", "a_family", "a_rows", "b", "b_family", "b_rows")
+
+
+def _proven_links(families: DataFrame, clans: DataFrame, sure: DataFrame) -> DataFrame:
+    """The `_links` within tight clans and in `sure` meetings: one row per member and meeting."""
+    within = clans.filter(_is_tight("clan")).select("clan", "family", "rows")
+    across = sure.selectExpr("stack(2, a, a_family, b_rows, b, b_family, a_rows)")
+    totals = F.min("family").alias("piece"), F.sum("rows").alias("rows")
+    linked = skewed_join(families, within.union(across).groupBy("clan").agg(*totals), ["clan"])
+    members = linked.select("clan", "family", "piece", "rows", F.posexplode("members.copies"))
+    own = F.when(_is_tight("clan"), F.col("col")).otherwise(0)
+    counts = members.select(F.col("family") + F.col("pos"), "piece", F.col("rows") - own)
+    return counts.union(sure.select("a_family", "b_family", F.lit(0)))
+
+
+def _family_pairs(meetings: DataFrame, families: DataFrame) -> DataFrame:
+    """Meetings of clans as meetings of their families."""
+    tight = families.filter(_is_tight("clan")).select("clan", "family")
+    for end in "ab":
+        meetings = (
+            meetings.join(tight.toDF(end, "family"), end, "left")
+            .withColumn(end, F.coalesce("family", end))
+            .drop("family")
+            # A pair is much work for its few bytes, so Spark must not merge these tasks by size.
+            .repartition(shuffle_partitions(families.sparkSession), "a", "b")
+        )
+    return meetings
+
+
+def _compared_links(families: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+    """The `_links` between families that meet, and within those that are not tight."""
     by_member = (F.col("members")[name].alias(name) for name in ("changes", "size", "copies"))
     whole = F.struct("family", "pivot", *by_member)
     for end, side in (("a", "left"), ("b", "right")):
         sides = families.select(F.col("family").alias(end), whole.alias(side))
         meetings = skewed_join(meetings, sides, [end])
-    within = families.filter(F.size("members") > 1).select(whole.alias("left"), F.lit(None))
+    loose = families.filter(~_is_tight("clan") & (F.size("members") > 1))
+    within = loose.select(whole.alias("left"), F.lit(None))
 
     def compare(batches: Batches) -> Batches:
         for batch in batches:

@@ -1,14 +1,15 @@
+import random
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from roadrisk.llm import jobs
+from roadrisk.llm import jobs, near_duplicates
 from roadrisk.llm.kernels.set_relations import Changes, meeting_entries, overlaps
 from roadrisk.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from tests.llm.brute_force import jaccard_groups
-from tests.llm.corpora import as_documents
+from tests.llm.corpora import as_documents, edited, prose
 
 
 def test_the_job_equals_all_pairs(spark, sample_dir, sample_texts):
@@ -29,6 +30,33 @@ def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark
     assert groups.collect() == [(0, 8999, 9000)]
 
 
+def test_close_copies_of_one_text_are_linked_without_comparing_them(spark, monkeypatch):
+    family_pairs, compared = near_duplicates._family_pairs, []
+
+    def watched(*tables):
+        compared.append(family_pairs(*tables))
+        return compared[-1]
+
+    monkeypatch.setattr(near_duplicates, "_family_pairs", watched)
+    words = "transform(sequence(0, 199), n -> if(n = id % 200, concat('x', id), concat('w', n)))"
+    docs = spark.range(6000).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    groups = jaccard_join(docs, family_size=50).groupBy("component_id", "n_links").count()
+    assert groups.collect() == [(0, 5999, 6000)]
+    # The 120 families make over 7,000 pairs.
+    assert compared[0].count() < 20
+
+
+def test_tight_and_loose_copies_of_related_texts_equal_all_pairs(spark):
+    chance = random.Random(3)
+    original = prose(chance, 130)
+    versions = [edited(chance, original, edits) for edits in (0, 1, 3, 6)]
+    edits = [0, 0, *[1] * 50, *[2] * 8, 3, 4, 9]
+    texts = [" ".join(edited(chance, version, n)) for version in versions for n in edits]
+    rows = list(enumerate(texts + texts[::9]))
+    found = jaccard_join(as_documents(spark, rows), family_size=12).drop("row_key")
+    assert Counter(map(tuple, found.collect())) == Counter(jaccard_groups(rows))
+
+
 def test_exactly_the_threshold_links(spark):
     sizes = {1: 100, 2: 80, 3: 63}
     rows = [(doc_id, " ".join(map(str, range(size + 4)))) for doc_id, size in sizes.items()]
