@@ -3,7 +3,7 @@
 from roadrisk.operators.graph.regions import Tiling
 from roadrisk.operators.routing.network import SHORTEST, RoadNetwork
 from tests.support import assert_same_rows, rows
-from tests.test_search_effort import EDGES, both_ways, trips
+from tests.test_search_effort import EDGES, both_ways, edge, trips, watch_passes
 
 STREET = 300
 
@@ -31,3 +31,16 @@ def test_a_busy_region_is_not_copied_row_by_row(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert most_rows_shuffled(spark, "busy region") <= 2 * len(street())
     assert_same_rows(found.select("origin_node", "tie"), [(u, u) for u in range(STREET)])
+
+
+def test_many_trips_leave_the_hopeless_ones_unsearched(spark, monkeypatch):
+    island, no_way_in, no_edge = -1, -3, -9
+    edges = [*street(100), *both_ways(island, island - 1), edge(no_way_in, 20)]
+    tiling = Tiling(max_edges=100, grid_bits=20, searches_per_lane=4)
+    network = RoadNetwork(spark.createDataFrame(edges, EDGES), tiling)
+    started = watch_passes(network, monkeypatch)
+    routed = [(1, 3, 2), (no_way_in, 21, 2), (island, island - 1, 1), (no_edge, no_edge, 0)]
+    pairs = [*[each[:2] for each in routed], (50, island), (51, no_way_in), (52, no_edge)]
+    found = network.costs(trips(network, *pairs), [SHORTEST])
+    assert_same_rows(found.select("origin_node", "dest_node", "tie"), routed)
+    assert {search for _, search, _ in started[0]} == {origin for origin, *_ in routed}
