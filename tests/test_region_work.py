@@ -1,5 +1,12 @@
 """What many searches in one region cost in copies, in labels and in memory."""
 
+import math
+
+import pyarrow as pa
+import pytest
+
+from roadrisk.operators.graph.kernels import relaxing
+from roadrisk.operators.graph.kernels.searching import Method
 from roadrisk.operators.graph.regions import Tiling
 from roadrisk.operators.routing.network import SHORTEST, RoadNetwork
 from tests.support import assert_same_rows, rows
@@ -44,3 +51,50 @@ def test_many_trips_leave_the_hopeless_ones_unsearched(spark, monkeypatch):
     found = network.costs(trips(network, *pairs), [SHORTEST])
     assert_same_rows(found.select("origin_node", "dest_node", "tie"), routed)
     assert {search for _, search, _ in started[0]} == {origin for origin, *_ in routed}
+
+
+@pytest.fixture
+def search_street():
+    """Runs searches through a region that is one street, and gives each target's cost."""
+    plain = {"cell": 0, "exits": False, "watched": False, "cost": 1.0, "tie": 1, "level": 0.0}
+    arcs = pa.Table.from_pylist([{"node_id": u, "other_id": v, **plain} for u, v, *_ in street()])
+    label = {"objective": "any", "cost": 0.0, "tie": 0, "bound": math.inf, "ceiling": math.inf}
+
+    def search(pairs):
+        labels = [
+            {"search": origin, "node_id": at, "starts": starts, "wanted": not starts}
+            | {"toll": 0.0 if starts else 5.0, "target_count": 1, **label}
+            for origin, dest in pairs
+            for at, starts in ((origin, True), (dest, False))
+        ]
+        found = Method(trace=True).run(pa.Table.from_pylist(labels), arcs)
+        return rows(found.select(["search", "cost", "leg"]))
+
+    return search
+
+
+def test_chunks_of_searches_share_their_memory_but_no_labels(search_street, monkeypatch):
+    sizes, allocate = [], relaxing.Labels.__init__
+
+    def counted(labels, slots):
+        sizes.append(slots)
+        allocate(labels, slots)
+
+    monkeypatch.setattr(relaxing, "_SLOTS_PER_CHUNK", 2 * STREET)
+    monkeypatch.setattr(relaxing.Labels, "__init__", counted)
+    found = search_street([(u, u + 3) for u in range(99)])
+    legs = [((u + 3, 8.0), (u + 2, 2.0), (u + 1, 1.0), (u, 0.0)) for u in range(99)]
+    assert found == [(u, 8.0, leg) for u, leg in enumerate(legs)]
+    assert sizes == [2 * STREET]
+
+
+def test_a_town_without_a_way_out_is_not_searched_for_a_far_target(search_street, monkeypatch):
+    spread, expand = [], relaxing.Fan.expand
+
+    def counted(fan, slots):
+        spread.extend(slots)
+        return expand(fan, slots)
+
+    monkeypatch.setattr(relaxing.Fan, "expand", counted)
+    assert search_street([(7, 10 * STREET)]) == []
+    assert len(spread) == 1
