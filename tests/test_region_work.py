@@ -1,11 +1,12 @@
 """What many searches in one region cost in copies, in labels and in memory."""
 
 import math
+from operator import length_hint
 
 import pyarrow as pa
 import pytest
 
-from roadrisk.operators.graph.kernels import relaxing
+from roadrisk.operators.graph.kernels import packing, relaxing
 from roadrisk.operators.graph.kernels.searching import Method
 from roadrisk.operators.graph.regions import Tiling
 from roadrisk.operators.routing.network import SHORTEST, RoadNetwork
@@ -40,6 +41,33 @@ def test_a_busy_region_is_not_copied_row_by_row(spark):
     assert_same_rows(found.select("origin_node", "tie"), [(u, u) for u in range(STREET)])
 
 
+@pytest.mark.parametrize("origins", [1, 100])
+def test_arcs_are_packed_before_their_first_shuffle(spark, origins):
+    session = spark.newSession()
+    network = RoadNetwork(session.createDataFrame(street(), EDGES), Tiling(searches_per_lane=4))
+    pairs = trips(network, *[(origin, 0) for origin in range(origins)])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{origins} origins")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = network.costs(pairs, [SHORTEST])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_rows_shuffled(spark, f"{origins} origins") < len(street())
+    assert_same_rows(found.select("origin_node", "tie"), [(u, u) for u in range(origins)])
+
+
+def test_packing_holds_few_arcs_at_a_time_and_loses_none():
+    arcs = pa.Table.from_pylist([{"region": n % 3, "cell": 0, "node_id": n} for n in range(100)])
+    batches = iter(arcs.to_batches(10))
+    packs = packing.pack(batches, ["region"], at_a_time=30)
+    first = next(packs)
+    assert length_hint(batches) == 7
+    packed = pa.Table.from_batches([first, *packs])
+    for region in range(3):
+        own = packing.unpack(packed.filter(packed["region"].to_numpy() == region))
+        assert own["node_id"].to_pylist() == list(range(region, 100, 3))
+
+
 def test_many_trips_leave_the_hopeless_ones_unsearched(spark, monkeypatch):
     island, no_way_in, no_edge = -1, -3, -9
     edges = [*street(100), *both_ways(island, island - 1), edge(no_way_in, 20)]
