@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from roadrisk.operators import cleaning, ingest, ordering, profiling, scoring
 from roadrisk.operators.graph.regions import Regions, Tiling
 from roadrisk.operators.joins import skewed_join
-from roadrisk.sources.scratch import store
+from roadrisk.operators.spatial import nearest
+from roadrisk.sources.scratch import store, store_with
 from roadrisk.sources.tables import read_input
 from tests.support import assert_same_rows, stated
 
@@ -77,6 +78,22 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, plan_of):
     assert "skew=true" in plan_of(totals)
 
 
+def test_points_repeated_for_their_voxels_are_not_broadcast(spark, monkeypatch, plan_of):
+    session = spark.newSession()
+    nodes = session.range(3000).selectExpr("id AS node_id", "id % 60 / 1e3 lat", "id / 6e4 lon")
+    index, plans = nearest.NodeIndex(nodes), []
+
+    def watched(table, measure):
+        if table.sparkSession is session:
+            plans.append(plan_of(table).split("\n\n")[0])
+        return store_with(table, measure)
+
+    monkeypatch.setattr(nearest, "store_with", watched)
+    points = store(nodes.filter("node_id < 5").withColumnRenamed("node_id", "at"))
+    assert_same_rows(index.snap(points).select("at", "node_id"), [(n, n) for n in range(5)])
+    assert "Generate" in plans[0] and "BroadcastExchange" not in plans[0]
+
+
 def test_regions_stay_small_around_a_hub(spark):
     nodes = spark.range(3000).selectExpr("id AS node_id", "id % 60 / 1e3 lat", "id / 6e4 lon")
     edges = spark.range(1, 3000).selectExpr("stack(2, id - 1, id, 0L, id) AS (edge_u, edge_v)")
