@@ -1,5 +1,10 @@
 """What one routing task holds must not follow the number of trips or the size of the network."""
 
+import pytest
+
+from roadrisk.operators.graph import search
+from roadrisk.operators.graph.regions import Tiling
+from roadrisk.operators.joins import skewed_join
 from roadrisk.operators.routing.network import SHORTEST, RoadNetwork
 from roadrisk.sources.scratch import store
 from tests.support import assert_same_rows
@@ -7,9 +12,29 @@ from tests.test_region_work import street
 from tests.test_search_effort import EDGES, trips
 
 
+@pytest.fixture(scope="module")
+def cut_street(spark):
+    edges = spark.newSession().createDataFrame(street(100), EDGES)
+    return RoadNetwork(edges, Tiling(max_edges=100, grid_bits=20))
+
+
 def test_trips_are_not_broadcast_to_meet_their_costs(spark, capsys):
     network = RoadNetwork(spark.createDataFrame(street(10), EDGES))
     found = network.costs(store(trips(network, (0, 3), (9, 4))), [SHORTEST])
     found.explain()
     assert "BroadcastExchange" not in capsys.readouterr().out
     assert_same_rows(found.select("trip_id", "tie"), [(0, 3), (1, 5)])
+
+
+def test_only_routes_that_leave_their_region_are_pieced_together(cut_street, monkeypatch):
+    searches = set()
+
+    def watched(steps, table, on, how="inner"):
+        if table.sparkSession is cut_street.edges.sparkSession and "leg" in table.columns:
+            searches.update(row.search for row in table.collect())
+        return skewed_join(steps, table, on, how)
+
+    monkeypatch.setattr(search, "skewed_join", watched)
+    found = cut_street.routes(trips(cut_street, (2, 4), (15, 35)), [SHORTEST])
+    assert_same_rows(found.select("trip_id", "node_ids"), [(0, [2, 3, 4]), (1, [*range(15, 36)])])
+    assert searches == {15}
