@@ -1,5 +1,7 @@
 """What one routing task holds must not follow the number of trips or the size of the network."""
 
+import re
+
 import pytest
 
 from roadrisk.operators.graph import search
@@ -38,3 +40,10 @@ def test_only_routes_that_leave_their_region_are_pieced_together(cut_street, mon
     found = cut_street.routes(trips(cut_street, (2, 4), (15, 35)), [SHORTEST])
     assert_same_rows(found.select("trip_id", "node_ids"), [(0, [2, 3, 4]), (1, [*range(15, 36)])])
     assert searches == {15}
+
+
+def test_a_task_stores_the_arcs_of_few_regions(spark):
+    tiling = Tiling(max_edges=100, grid_bits=20)
+    files = RoadNetwork(spark.createDataFrame(street(400), EDGES), tiling).regions.arcs.inputFiles()
+    writers = [re.search(r"/part-(\d+)", file)[1] for file in files]
+    assert len(files) > 12 and max(map(writers.count, writers)) <= 4
