@@ -1,6 +1,7 @@
 """What one routing task holds must not follow the number of trips or the size of the network."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -8,7 +9,7 @@ from roadrisk.operators.graph import search
 from roadrisk.operators.graph.regions import Tiling
 from roadrisk.operators.joins import skewed_join
 from roadrisk.operators.routing.network import SHORTEST, RoadNetwork
-from roadrisk.sources.scratch import store
+from roadrisk.sources.scratch import store, store_with
 from tests.support import assert_same_rows
 from tests.test_region_work import street
 from tests.test_search_effort import EDGES, trips
@@ -47,3 +48,26 @@ def test_a_task_stores_the_arcs_of_few_regions(spark):
     files = RoadNetwork(spark.createDataFrame(street(400), EDGES), tiling).regions.arcs.inputFiles()
     writers = [re.search(r"/part-(\d+)", file)[1] for file in files]
     assert len(files) > 12 and max(map(writers.count, writers)) <= 4
+
+
+def test_many_rim_labels_are_merged_by_several_tasks_and_then_dropped(cut_street, monkeypatch):
+    session, files = cut_street.edges.sparkSession, []
+
+    def watched(table, measure):
+        stored, value = store_with(table, measure)
+        if table.sparkSession is session:
+            files.append(len(stored.inputFiles()))
+        return stored, value
+
+    monkeypatch.setattr(search, "store_with", watched)
+    tiling = replace(cut_street.regions.tiling, labels_per_task=2)
+    searches = session.range(10, 20).selectExpr("'shortest' AS objective", "id AS search")
+    labels = search.spread(
+        replace(cut_street.regions, tiling=tiling),
+        [SHORTEST],
+        searches.selectExpr("*", "search AS node_id", "1L AS target_count"),
+        targets=searches.selectExpr("*", "35L AS node_id"),
+    )
+    expected = [(origin, 35, 35 - origin) for origin in range(10, 20)]
+    assert_same_rows(labels.select("search", "node_id", "tie"), expected)
+    assert files[0] > 1
