@@ -8,11 +8,12 @@ import pytest
 from roadrisk.operators.graph import search
 from roadrisk.operators.graph.regions import Tiling
 from roadrisk.operators.joins import skewed_join
+from roadrisk.operators.routing import detours
 from roadrisk.operators.routing.network import SHORTEST, RoadNetwork
 from roadrisk.sources.scratch import store, store_with
 from tests.support import assert_same_rows
 from tests.test_region_work import street
-from tests.test_search_effort import EDGES, trips
+from tests.test_search_effort import EDGES, edge, trips, watch_passes
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,16 @@ def test_many_rim_labels_are_merged_by_several_tasks_and_then_dropped(cut_street
     expected = [(origin, 35, 35 - origin) for origin in range(10, 20)]
     assert_same_rows(labels.select("search", "node_id", "tie"), expected)
     assert files[0] > 1
+
+
+def test_a_detour_within_one_region_sends_no_labels_to_others(spark, monkeypatch):
+    # Two rough short cuts: one from 2 to 6 in the first region, one from 15 to 35 out of it.
+    edges = [*street(60), edge(2, 6, 9.0, 300.0), edge(2, 4, 4.0, 120.0)]
+    edges += [edge(15, 35, 9.0, 1500.0), edge(20, 30, 4.0, 500.0)]
+    network = RoadNetwork(spark.createDataFrame(edges, EDGES), Tiling(max_edges=100, grid_bits=20))
+    started = watch_passes(network, monkeypatch)
+    found = detours.safest_within_detour(network, trips(network, (2, 6), (15, 35)))
+    assert_same_rows(found, [(0, True, 300.0, 4.1, 342.0), (1, True, 1500.0, 4.5, 1610.0)])
+    labels = [label for each in started for label in each]
+    [local] = {number for objective, number, at in labels if (objective, at) == ("detour", 2)}
+    assert {at for _, number, at in labels if number == local} == {2, 6}
