@@ -69,7 +69,7 @@ def test_many_rim_labels_are_merged_by_several_tasks_and_then_dropped(cut_street
         searches.selectExpr("*", "search AS node_id", "1L AS target_count"),
         targets=searches.selectExpr("*", "35L AS node_id"),
     )
-    expected = [(origin, 35, 35 - origin) for origin in range(10, 20)]
+    expected = [(origin, at, at - origin) for origin in range(10, 20) for at in (origin, 35)]
     assert_same_rows(labels.select("search", "node_id", "tie"), expected)
     assert files[0] > 1
 
