@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadrisk.operators.graph.regions import Tiling
 from roadrisk.operators.joins import dealt_join
 from roadrisk.operators.routing import routes
-from roadrisk.operators.routing.network import RoadNetwork
+from roadrisk.operators.routing.network import PAIR, RoadNetwork
 from roadrisk.sources.scratch import store
 from tests.support import assert_same_rows
 from tests.test_region_work import street
@@ -22,7 +22,7 @@ OBJECTIVES = ("shortest", "safe")
 
 @pytest.fixture(scope="module")
 def network(spark):
-    edges = spark.createDataFrame(street(NODES), EDGES)
+    edges = spark.newSession().createDataFrame(street(NODES), EDGES)
     return RoadNetwork(edges, Tiling(rows_per_task=ROWS_PER_TASK))
 
 
@@ -58,3 +58,17 @@ def test_an_edge_that_all_routes_use_is_looked_up_by_several_tasks(spark):
     assert_same_rows(joined, [(7, route, 70) for route in range(8 * ROWS_PER_TASK)])
     loads = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(load["count"] for load in loads) < 2 * ROWS_PER_TASK
+
+
+def test_both_routes_of_a_pair_meet_before_they_are_compared(network, monkeypatch):
+    compare, places = routes._compare_pairs, set()
+
+    def watched(measured, speed_mps):
+        if measured.sparkSession is network.edges.sparkSession:
+            places.update(measured.select(*PAIR, F.spark_partition_id()).collect())
+        return compare(measured, speed_mps)
+
+    monkeypatch.setattr(routes, "_compare_pairs", watched)
+    summary = routes.benefit_summary(network, trips(network, *ENDS))
+    assert_same_rows(summary, [(4, len(ENDS), 0, 0.0, 0.0, 0.0, 0.0)])
+    assert len(places) == len(ENDS) and len({task for *_, task in places}) > 8
