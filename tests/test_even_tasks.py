@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadrisk.operators.graph.regions import Tiling
+from roadrisk.operators.hotspot_views import place_on_histogram
 from roadrisk.operators.joins import dealt_join
 from roadrisk.operators.routing import routes
 from roadrisk.operators.routing.network import PAIR, RoadNetwork
@@ -72,3 +73,14 @@ def test_both_routes_of_a_pair_meet_before_they_are_compared(network, monkeypatc
     summary = routes.benefit_summary(network, trips(network, *ENDS))
     assert_same_rows(summary, [(4, len(ENDS), 0, 0.0, 0.0, 0.0, 0.0)])
     assert len(places) == len(ENDS) and len({task for *_, task in places}) > 8
+
+
+def test_routes_are_not_shuffled_by_their_bin(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    hotspots = session.range(1, 4).selectExpr("id / 4 AS cell_danger_score")
+    means = session.range(2).selectExpr("id", "id * 500000000 AS danger_units", "id AS edge_count")
+    placed = place_on_histogram(means, hotspots)
+    placed.explain()
+    assert "SortMergeJoin [bin" not in capsys.readouterr().out
+    assert_same_rows(placed, [(0, -1, 0, 0), (1, 17, 1, 1)])
