@@ -1,5 +1,6 @@
 """Steps that unfold routes, trips or cells into many rows must share them out by their number."""
 
+import json
 import uuid
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ from roadrisk.operators.hotspot_views import place_on_histogram
 from roadrisk.operators.joins import dealt_join
 from roadrisk.operators.routing import routes
 from roadrisk.operators.routing.network import PAIR, RoadNetwork
+from roadrisk.sources import geojson
 from roadrisk.sources.scratch import store
 from tests.support import assert_same_rows
 from tests.test_region_work import street
@@ -84,3 +86,16 @@ def test_routes_are_not_shuffled_by_their_bin(spark, capsys):
     placed.explain()
     assert "SortMergeJoin [bin" not in capsys.readouterr().out
     assert_same_rows(placed, [(0, -1, 0, 0), (1, 17, 1, 1)])
+
+
+def test_a_task_gathers_the_points_of_few_lines(spark):
+    points = spark.range(400 * HOPS).selectExpr(
+        "id % 400 AS trip_id", "'safe' AS layer", "id DIV 400 AS seq", "double(id) AS lon"
+    )
+    points = points.withColumns(dict.fromkeys(["lat", "length_m", "mean_danger"], F.lit(0.0)))
+    features = geojson.trip_features(points, ROWS_PER_TASK)
+    found = features.withColumn("task", F.spark_partition_id()).collect()
+    lines = {row.trip_id: json.loads(row.feature)["geometry"]["coordinates"] for row in found}
+    assert lines == {at: [[at + 400 * seq, 0] for seq in range(HOPS)] for at in range(400)}
+    tasks = [row.task for row in found]
+    assert max(map(tasks.count, tasks)) * HOPS < 2 * ROWS_PER_TASK
