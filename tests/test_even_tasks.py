@@ -99,3 +99,17 @@ def test_a_task_gathers_the_points_of_few_lines(spark):
     assert lines == {at: [[at + 400 * seq, 0] for seq in range(HOPS)] for at in range(400)}
     tasks = [row.task for row in found]
     assert max(map(tasks.count, tasks)) * HOPS < 2 * ROWS_PER_TASK
+
+
+def test_the_lines_of_trips_with_the_same_ends_are_drawn_by_several_tasks(spark, network):
+    snapped = trips(network, *[(0, HOPS)] * 200)
+    ends = [f"0D AS {end}_{axis}" for end in ("origin", "dest") for axis in ("lat", "lon")]
+    nodes = snapped.sparkSession.createDataFrame(
+        [(at, 0.0, float(at)) for at in range(NODES)], "node_id long, lat double, lon double"
+    )
+    with no_task_sends(spark, 5 * ROWS_PER_TASK):
+        points = routes.map_layers(network, snapped, snapped.selectExpr("trip_id", *ends), nodes)
+        found = points.toArrow().select(["trip_id", "layer", "seq", "lon"])
+    layers = [(name, seq, float(seq)) for name in OBJECTIVES for seq in range(HOPS + 1)]
+    layers += [(name, 0, 0.0) for name in ("origin", "destination", "centre")]
+    assert_same_rows(found, [(at, *point) for at in range(200) for point in layers])
