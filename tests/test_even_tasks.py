@@ -113,3 +113,12 @@ def test_the_lines_of_trips_with_the_same_ends_are_drawn_by_several_tasks(spark,
     layers = [(name, seq, float(seq)) for name in OBJECTIVES for seq in range(HOPS + 1)]
     layers += [(name, 0, 0.0) for name in ("origin", "destination", "centre")]
     assert_same_rows(found, [(at, *point) for at in range(200) for point in layers])
+
+
+def test_the_tiles_of_a_wide_network_are_tried_by_several_tasks(spark):
+    edges = spark.createDataFrame(street(400), EDGES)
+    with no_task_sends(spark, 3 * ROWS_PER_TASK):
+        regions = RoadNetwork(edges, Tiling(grid_bits=20, rows_per_task=80)).regions
+    at_once = RoadNetwork(edges, Tiling(grid_bits=20)).regions
+    assert_same_rows(regions.arcs, at_once.arcs)
+    assert_same_rows(regions.members, at_once.members)
