@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
@@ -122,3 +123,13 @@ def test_the_tiles_of_a_wide_network_are_tried_by_several_tasks(spark):
     at_once = RoadNetwork(edges, Tiling(grid_bits=20)).regions
     assert_same_rows(regions.arcs, at_once.arcs)
     assert_same_rows(regions.members, at_once.members)
+
+
+def test_a_task_counts_the_traffic_of_few_routes(spark, network):
+    used = Counter()
+    for origin, dest in ENDS:
+        step = 1 if origin < dest else -1
+        used.update((at, at + step) for at in range(origin, dest, step))
+    with no_task_sends(spark, 3 * ROWS_PER_TASK):
+        found = routes.traffic_shift(network, trips(network, *ENDS))
+        assert_same_rows(found, [(*hop, count, count, 0) for hop, count in used.items()])
