@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from roadrisk.operators.graph.regions import Tiling
 from roadrisk.operators.hotspot_views import place_on_histogram
 from roadrisk.operators.joins import dealt_join
-from roadrisk.operators.routing import routes
+from roadrisk.operators.routing import estimates, routes
 from roadrisk.operators.routing.network import PAIR, RoadNetwork
+from roadrisk.operators.spatial.nearest import NodeIndex
 from roadrisk.sources import geojson
 from roadrisk.sources.scratch import store
 from tests.support import assert_same_rows
@@ -133,3 +134,22 @@ def test_a_task_counts_the_traffic_of_few_routes(spark, network):
     with no_task_sends(spark, 3 * ROWS_PER_TASK):
         found = routes.traffic_shift(network, trips(network, *ENDS))
         assert_same_rows(found, [(*hop, count, count, 0) for hop, count in used.items()])
+
+
+def test_a_task_lists_the_legs_of_few_trips(spark):
+    short = RoadNetwork(spark.createDataFrame(street(50), EDGES), Tiling(rows_per_task=1000))
+    ends = [(origin, dest) for origin in range(50) for dest in range(50)]
+    with no_task_sends(spark, 3 * len(ends)):
+        found = estimates.approx_distances(short, trips(short, *ends)).collect()
+    assert len(found) == len(ends)
+    for trip_id, is_found, estimate in found:
+        exact = 111.0 * abs(ends[trip_id][0] - ends[trip_id][1])
+        assert is_found and exact <= estimate <= 1.25 * exact
+
+
+def test_a_task_lists_the_voxels_around_few_points(spark):
+    nodes = spark.range(100).selectExpr("id AS node_id", "1D AS lat", "id / 1e3 AS lon")
+    points = spark.range(900).selectExpr("id", "1D AS lat", "(id - 4) / 9e3 AS lon")
+    with no_task_sends(spark, 3 * ROWS_PER_TASK):
+        found = NodeIndex(nodes).snap(points, ROWS_PER_TASK)
+        assert_same_rows(found.select("id", "node_id"), [(at, at // 9) for at in range(900)])
