@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from roadrisk.operators.graph import search
 from roadrisk.operators.graph.regions import Tiling
 from roadrisk.operators.hotspot_views import place_on_histogram
 from roadrisk.operators.joins import dealt_join
@@ -153,3 +154,21 @@ def test_a_task_lists_the_voxels_around_few_points(spark):
     with no_task_sends(spark, 3 * ROWS_PER_TASK):
         found = NodeIndex(nodes).snap(points, ROWS_PER_TASK)
         assert_same_rows(found.select("id", "node_id"), [(at, at // 9) for at in range(900)])
+
+
+def test_a_task_ranks_the_trails_of_few_trips(network, monkeypatch):
+    piece_together, loads = search._trails, []
+
+    def watched(*arguments):
+        trails = piece_together(*arguments)
+        if trails.sparkSession is network.edges.sparkSession:
+            sizes = trails.groupBy(F.spark_partition_id()).agg(F.sum(F.size("trail")))
+            loads.extend(size for _, size in sizes.collect())
+        return trails
+
+    monkeypatch.setattr(search, "_trails", watched)
+    ends = [(at, at + HOPS) for at in range(200)]
+    found = routes.safest_routes(network, trips(network, *ends))
+    expected = [(origin, [*range(origin, dest + 1)]) for origin, dest in ends]
+    assert_same_rows(found.select("trip_id", "node_ids"), expected)
+    assert max(loads) < 2 * ROWS_PER_TASK
