@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from roadrisk.operators import cleaning, ingest, ordering, profiling, scoring
+from roadrisk.operators import bursts, cleaning, ingest, ordering, profiling, scoring
 from roadrisk.operators.graph.regions import Regions, Tiling
 from roadrisk.operators.joins import skewed_join
 from roadrisk.operators.spatial import nearest
@@ -66,6 +66,14 @@ def test_a_page_is_parsed_once(spark, folders, plan_of):
     assert plan_of(ingest.page_reports(ingest.decode_pages(pages))).count("from_json") == 1
 
 
+def test_bursts_are_found_in_one_pass_over_the_days(spark, folders, plan_of):
+    days = store(bursts.report_days(read_input(spark, folders["awkward"], "raw_reports")))
+    found = bursts.find_bursts(days)
+    tree = plan_of(found).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1 and "Join" not in tree
+    assert_same_rows(found, stated(folders["awkward"], "report_bursts"))
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
